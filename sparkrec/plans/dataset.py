@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import title_key
 from ..operators import catalog as cat
-from ..operators import prepare
+from ..session import ship_package
+from ..operators import content, fuzzy, prepare, profiles, title_recs
 from ..sources import ratings as rsrc
 from ..sources.tables import read_table
 
@@ -23,6 +24,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def table(self, name: str, with_order: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, with_order=with_order)
@@ -63,7 +65,10 @@ class Dataset:
 
     @cached_property
     def catalog_build(self) -> cat.CatalogBuild:
-        return cat.build_catalog(self.raw_meta, self.raw_credits, self.raw_keywords)
+        """The fused catalog, persisted: every catalog job reads it several times."""
+        build = cat.build_catalog(self.raw_meta, self.raw_credits, self.raw_keywords)
+        build.fused = build.fused.persist()
+        return build
 
     @cached_property
     def catalog_full(self) -> DataFrame:
@@ -100,3 +105,39 @@ class Dataset:
     @cached_property
     def labels(self) -> DataFrame:
         return self.table("overview_labels")
+
+    # content index and title resolution
+    @cached_property
+    def content_index(self) -> content.ContentIndex:
+        return content.fit_content_index(self.documents)
+
+    @cached_property
+    def resolved_requests(self) -> DataFrame:
+        return title_recs.resolve_requests(self.distinct_requests, self.title_index)
+
+    @cached_property
+    def seeds(self) -> DataFrame:
+        """Distinct catalog films matched exactly by some request."""
+        return self.resolved_requests.filter(F.col("matched")).select(F.col("content_id").alias("seed_id")).distinct()
+
+    @cached_property
+    def fuzzy_matches(self) -> DataFrame:
+        return fuzzy.close_matches(title_recs.unmatched_queries(self.resolved_requests), self.title_index)
+
+    @cached_property
+    def title_choices(self) -> DataFrame:
+        return title_recs.choose_seeds(self.resolved_requests, self.fuzzy_matches)
+
+    # taste profiles
+    @cached_property
+    def user_history(self) -> DataFrame:
+        return profiles.user_history(self.valid, self.links, self.catalog)
+
+    @cached_property
+    def history_rows(self) -> DataFrame:
+        """User history joined to the catalog, persisted for the breakdowns."""
+        return profiles.with_films(self.user_history, self.catalog).persist()
+
+    @cached_property
+    def profile_history(self) -> DataFrame:
+        return profiles.profile_history(self.profiles, self.catalog)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import popularity as pop
-from ..operators import prepare, stats
+from ..operators import content, prepare, profiles, stats, title_recs
 from ..sources import ratings as rsrc
 from .dataset import Dataset
 
@@ -176,3 +176,119 @@ def trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.trending(Dataset(spark, data_dir).catalog, approximate=True)
+
+
+# ---------------------------------------------------------------- content index
+def build_content_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weights (content_id, term, weight) of the catalog documents."""
+    return Dataset(spark, data_dir).content_index.weights
+
+
+def content_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).content_index.vocab
+
+
+def index_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).content_index.statistics()
+
+
+def stream_free_resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of request resolution (exact normalised title)."""
+    return Dataset(spark, data_dir).resolved_requests
+
+
+def content_neighbours(spark: SparkSession, data_dir: str, k: int = content.TOP_K) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return content.neighbours(ds.content_index, ds.seeds, k)
+
+
+def approx_content_neighbours(spark: SparkSession, data_dir: str, k: int = content.TOP_K) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return content.approximate_neighbours(ds.content_index, ds.seeds, k)
+
+
+def match_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    pairs = content.neighbours(ds.content_index, ds.seeds)
+    return content.explanations(pairs, ds.documents)
+
+
+def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).fuzzy_matches
+
+
+def recommend_by_title(spark: SparkSession, data_dir: str, k: int = content.TOP_K) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    choices = ds.title_choices
+    seeds = choices.filter(F.col("seed_id").isNotNull()).select("seed_id").distinct()
+    lists = content.neighbours(ds.content_index, seeds, k)
+    explained = content.explanations(lists, ds.documents)
+    return title_recs.recommend_by_title(choices, lists, explained, ds.catalog, cat.trending(ds.catalog))
+
+
+def content_to_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return title_recs.content_to_movie_ids(ds.catalog, ds.links)
+
+
+# ---------------------------------------------------------------- taste profiles
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).user_history
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).profile_history
+
+
+def taste_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.taste_summary(Dataset(spark, data_dir).history_rows, "user_id")
+
+
+def profile_taste_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return profiles.taste_summary(profiles.with_films(ds.profile_history, ds.catalog), "profile_id")
+
+
+def genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.genre_affinity(Dataset(spark, data_dir).history_rows)
+
+
+def decade_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.decade_affinity(Dataset(spark, data_dir).history_rows)
+
+
+def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.top_directors(Dataset(spark, data_dir).history_rows)
+
+
+def top_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.top_actors(Dataset(spark, data_dir).history_rows)
+
+
+def history_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.rating_histogram(Dataset(spark, data_dir).history_rows)
+
+
+def history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.history_listing(Dataset(spark, data_dir).history_rows)
+
+
+def user_taste_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summary for every known user; with ``out_dir`` the breakdown tables are written too."""
+    ds = Dataset(spark, data_dir)
+    rows = ds.history_rows
+    summary = profiles.user_report(ds.valid, profiles.taste_summary(rows, "user_id"))
+    if out_dir:
+        side = {
+            "genre_affinity": profiles.genre_affinity(rows),
+            "decade_affinity": profiles.decade_affinity(rows),
+            "top_directors": profiles.top_directors(rows),
+            "top_actors": profiles.top_actors(rows),
+            "history_rating_histogram": profiles.rating_histogram(rows),
+            "history_listing": profiles.history_listing(rows),
+        }
+        for name, df in side.items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
+        return spark.read.parquet(f"{out_dir}/summary")
+    return summary

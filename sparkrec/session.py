@@ -62,3 +62,25 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED_FLAG = "spark.sparkrec.packageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``sparkrec`` package importable by Python workers, once per context.
+
+    Executors run the library's pandas UDFs; when the package is not installed
+    on them, a zip of it is added with ``addPyFile`` (the programmatic
+    ``--py-files``).
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_FLAG, "false") == "true" or getattr(sc, "_sparkrec_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="sparkrec-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "sparkrec"), "zip", os.path.dirname(package_dir), "sparkrec")
+    sc.addPyFile(archive)
+    sc._sparkrec_shipped = True
