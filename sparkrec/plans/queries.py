@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import popularity as pop
-from ..operators import content, prepare, profiles, stats, title_recs
+from ..operators import content, evaluate, factors, neighbours, prepare, profiles, split, stats, title_recs
 from ..sources import ratings as rsrc
+from . import training, tuning
 from .dataset import Dataset
 
 
@@ -292,3 +293,90 @@ def user_taste_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
         return spark.read.parquet(f"{out_dir}/summary")
     return summary
+
+
+# ---------------------------------------------------------------- splits and models
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.random_split(Dataset(spark, data_dir).prepared)
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.temporal_split(Dataset(spark, data_dir).prepared)
+
+
+def _temporal_parts(spark: SparkSession, data_dir: str):
+    parts = split.temporal_split(Dataset(spark, data_dir).prepared).persist()
+    train = parts.filter(F.col("part") == "train").drop("part")
+    test = parts.filter(F.col("part") == "test").drop("part")
+    return train, test
+
+
+def bias_only_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = _temporal_parts(spark, data_dir)
+    model = factors.fit_biases(train)
+    return model.bias_rows(train.count())
+
+
+def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = _temporal_parts(spark, data_dir)
+    scored = factors.predict(test, factors.fit_biases(train))
+    return scored.select("user_id", "movie_id", "rating", "prediction")
+
+
+def rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.rating_error(score_pairs(spark, data_dir))
+
+
+def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.precision_recall_at_k(score_pairs(spark, data_dir))
+
+
+def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model as rows; stages persist under the shared checkpoint folder."""
+    return training.training_job(spark, data_dir).model().rows()
+
+
+def evaluate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = training.training_job(spark, data_dir)
+    return job.run().select("n_train", "n_test", "k", "threshold", "rmse", "mae", "precision_at_k", "recall_at_k")
+
+
+def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.grid_search(Dataset(spark, data_dir).prepared)
+
+
+# ---------------------------------------------------------------- neighbours
+def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return neighbours.unseen_candidates(ds.valid, ds.movies, ds.valid)
+
+
+def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    job = training.training_job(spark, data_dir)
+    model = job.model()
+    seen = job.prepared()
+    recs = neighbours.recommend_all(model, seen.select("user_id"), ds.movies, seen, k)
+    out = recs.join(ds.movies.select("movie_id", "title", "genres"), "movie_id", "left")
+    return out.select("user_id", "rank", "movie_id", "title", "genres", F.round("prediction", 3).alias("predicted_rating"))
+
+
+def similar_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    model = training.training_job(spark, data_dir).model()
+    seeds = ds.distinct_requests.filter(F.col("user_id").isNotNull()).select("user_id")
+    sims = neighbours.similar(model.users, "user_id", seeds, k)
+    return sims.select(
+        F.col("seed").alias("seed_user_id"), "rank", F.col("other").alias("user_id"), F.round("similarity", 4).alias("similarity")
+    )
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    model = training.training_job(spark, data_dir).model()
+    sims = neighbours.similar(model.items, "movie_id", model.items.select("movie_id"), k)
+    out = sims.join(ds.movies.select(F.col("movie_id").alias("other"), "title", "genres"), "other", "left")
+    return out.select(
+        F.col("seed").alias("seed_movie_id"), "rank", F.col("other").alias("movie_id"), "title", "genres",
+        F.round("similarity", 4).alias("similarity"),
+    )
