@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import popularity as pop
-from ..operators import content, evaluate, factors, neighbours, prepare, profiles, split, stats, title_recs
+from ..operators import content, evaluate, factors, hybrid, neighbours, prepare, profiles, sentiment, split, stats, title_recs
 from ..sources import ratings as rsrc
 from . import training, tuning
 from .dataset import Dataset
@@ -380,3 +380,28 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
         F.col("seed").alias("seed_movie_id"), "rank", F.col("other").alias("movie_id"), "title", "genres",
         F.round("similarity", 4).alias("similarity"),
     )
+
+
+# ---------------------------------------------------------------- sentiment and hybrid
+def _sentiment(ds: Dataset) -> sentiment.SentimentModel:
+    return sentiment.fit_sentiment(ds.labels, ds.catalog)
+
+
+def score_catalog_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return _sentiment(ds).score(ds.catalog)
+
+
+def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sentiment(Dataset(spark, data_dir)).report
+
+
+def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    model = training.training_job(spark, data_dir).model()
+    scores = _sentiment(ds).score(ds.catalog).persist()
+    exact = ds.resolved_requests.filter(F.col("matched")).select("request_id", "user_id", F.col("content_id").alias("seed_id"))
+    seeds = exact.select("seed_id").distinct()
+    cands = content.neighbours(ds.content_index, seeds, hybrid.CANDIDATES)
+    id_map = title_recs.content_to_movie_ids(ds.catalog, ds.links)
+    return hybrid.hybrid_rank(exact, cands, id_map, model, scores, ds.catalog)
