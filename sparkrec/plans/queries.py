@@ -13,7 +13,10 @@ from ..operators import catalog as cat
 from ..operators import popularity as pop
 from ..operators import content, evaluate, factors, hybrid, neighbours, prepare, profiles, sentiment, split, stats, title_recs
 from ..sources import ratings as rsrc
-from . import training, tuning
+from ..session import scratch_path
+from ..sources.tables import table_path
+from ..streaming import jobs as stream_jobs
+from . import refresh, training, tuning
 from .dataset import Dataset
 
 
@@ -193,7 +196,7 @@ def index_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).content_index.statistics()
 
 
-def stream_free_resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of request resolution (exact normalised title)."""
     return Dataset(spark, data_dir).resolved_requests
 
@@ -405,3 +408,31 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = content.neighbours(ds.content_index, seeds, hybrid.CANDIDATES)
     id_map = title_recs.content_to_movie_ids(ds.catalog, ds.links)
     return hybrid.hybrid_rank(exact, cands, id_map, model, scores, ds.catalog)
+
+
+# ---------------------------------------------------------------- streaming
+def _target(spark: SparkSession, name: str) -> stream_jobs.StreamTarget:
+    return stream_jobs.StreamTarget(scratch_path(spark, name))
+
+
+def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.rating_upserts(spark, table_path(data_dir, "rating_log"), _target(spark, "rating-upserts"))
+
+
+def stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.monthly_volume(spark, table_path(data_dir, "rating_log"), _target(spark, "monthly-volume"))
+
+
+def stream_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.movie_popularity(spark, table_path(data_dir, "rating_log"), _target(spark, "movie-popularity"))
+
+
+def stream_resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return stream_jobs.resolve_requests(spark, table_path(data_dir, "rec_requests"), ds.title_index, _target(spark, "resolve-requests"))
+
+
+# ---------------------------------------------------------------- whole refresh
+def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild every artifact under ``out_dir`` (a fresh folder under the checkpoint root by default)."""
+    return refresh.full_refresh(spark, data_dir, out_dir or scratch_path(spark, "refresh"))

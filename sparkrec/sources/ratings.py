@@ -17,9 +17,10 @@ REASONS = ["null_user", "null_movie", "null_rating", "null_ts", "rating_nan", "r
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def epoch_seconds_to_ntz(col_name: str) -> Column:
+def epoch_seconds_to_ntz(col: str | Column) -> Column:
     """Epoch seconds as a UTC wall-clock ``timestamp_ntz``, whatever the session zone."""
-    return F.expr(f"timestampadd(SECOND, `{col_name}`, {EPOCH_NTZ})")
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("SECOND", c, F.expr(EPOCH_NTZ))
 
 
 def validation_reason(rating_min: float = RATING_MIN, rating_max: float = RATING_MAX) -> Column:
