@@ -45,3 +45,33 @@ def precision_recall_at_k(scored: DataFrame, k: int = K, threshold: float = THRE
         F.count(F.lit(1)).alias("n_users"),
     )
     return out
+
+
+def rating_error_sql(scored_sql: str) -> str:
+    return f"""
+WITH s AS ({scored_sql})
+SELECT count(*) AS n_pairs, sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse,
+       avg(abs(prediction - rating)) AS mae FROM s
+"""
+
+
+def precision_recall_sql(scored_sql: str, k: int = K, threshold: float = THRESHOLD) -> str:
+    return f"""
+WITH s AS ({scored_sql}),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, movie_id, rating DESC) AS pos FROM s),
+u AS (SELECT user_id, count(*) FILTER (WHERE rating >= {threshold}) AS relevant,
+             count(*) FILTER (WHERE rating >= {threshold} AND pos <= {k}) AS hits FROM r GROUP BY user_id)
+SELECT coalesce(avg(hits / {float(k)}), 0.0) AS precision_at_k,
+       coalesce(avg(CASE WHEN relevant > 0 THEN hits / relevant::DOUBLE ELSE 0.0 END), 0.0) AS recall_at_k,
+       count(*) AS n_users FROM u
+"""
+
+
+def _bias_scored_sql() -> str:
+    from .factors import SCORE_PAIRS_SQL
+
+    return SCORE_PAIRS_SQL
+
+
+RATING_ERROR_SQL = rating_error_sql(_bias_scored_sql())
+PRECISION_RECALL_SQL = precision_recall_sql(_bias_scored_sql())

@@ -80,8 +80,9 @@ CHECKPOINT_EVERY = 5
 def fit_biases(train: DataFrame, reg: float = REG, passes: int = BIAS_PASSES) -> FactorModel:
     """Global mean and alternating user and film biases (no factors).
 
-    Each pass's bias tables are persisted; every ``CHECKPOINT_EVERY`` passes
-    they are checkpointed to the shared checkpoint folder to cut lineage.
+    Passes are chained lazily and run as one job per ``CHECKPOINT_EVERY``
+    passes; at each cut the user biases are persisted and checkpointed to the
+    shared checkpoint folder, which bounds the lineage a lost executor replays.
     """
     t = train.select("user_id", "movie_id", "rating").persist()
     mu_row = t.agg(F.avg("rating").alias("mu")).first()
@@ -89,19 +90,23 @@ def fit_biases(train: DataFrame, reg: float = REG, passes: int = BIAS_PASSES) ->
     users = t.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings")).withColumn("bias", F.lit(0.0))
     items = None
     shrink = 1.0 + reg
-    held = []
+    held: list[DataFrame] = []
     for p in range(passes):
-        cut = (p + 1) % CHECKPOINT_EVERY == 0
         ub = broadcast_if_small(users.select("user_id", F.col("bias").alias("b_u")))
-        items = _settle(t.join(ub, "user_id").groupBy("movie_id").agg(
+        items = t.join(ub, "user_id").groupBy("movie_id").agg(
             (F.sum(F.col("rating") - F.lit(mu) - F.col("b_u")) / (F.count(F.lit(1)) * F.lit(shrink))).alias("bias"),
             F.count(F.lit(1)).alias("n_ratings"),
-        ), cut, held)
+        )
+        if p == passes - 1:
+            items = items.persist()
+            held.append(items)
         ib = broadcast_if_small(items.select("movie_id", F.col("bias").alias("b_i")))
-        users = _settle(t.join(ib, "movie_id").groupBy("user_id").agg(
+        users = t.join(ib, "movie_id").groupBy("user_id").agg(
             (F.sum(F.col("rating") - F.lit(mu) - F.col("b_i")) / (F.count(F.lit(1)) * F.lit(shrink))).alias("bias"),
             F.count(F.lit(1)).alias("n_ratings"),
-        ), cut, held)
+        )
+        if (p + 1) % CHECKPOINT_EVERY == 0 or p == passes - 1:
+            users = _cut(users, held)
     if items is None:
         items = t.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings")).withColumn("bias", F.lit(0.0))
     none = F.lit(None).cast("array<double>")
@@ -112,17 +117,11 @@ def fit_biases(train: DataFrame, reg: float = REG, passes: int = BIAS_PASSES) ->
     )
 
 
-def _settle(df: DataFrame, cut: bool, held: list) -> DataFrame:
-    """Materialise one pass: checkpoint (lineage cut) or persist."""
-    if cut:
-        out = df.checkpoint()
-        for old in held:
-            old.unpersist()
-        held.clear()
-        return out
-    out = df.persist()
-    out.count()
-    held.append(out)
+def _cut(df: DataFrame, held: list) -> DataFrame:
+    """Persist, then checkpoint (the checkpoint write reads the cache instead of recomputing)."""
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
     return out
 
 
@@ -197,3 +196,50 @@ def _choose_shrink(held: DataFrame, mu: float, users: DataFrame, items: DataFram
 def id_dictionary(df: DataFrame, col: str) -> DataFrame:
     """(id, idx): distinct ids numbered from 0 in ascending order."""
     return dense_index(df, col, "idx").withColumnRenamed(col, "id")
+
+
+def bias_model_sql(train_sql: str, reg: float = REG, passes: int = BIAS_PASSES) -> str:
+    """The alternating bias passes written out as one SQL statement (DuckDB dialect)."""
+    shrink = repr(1.0 + reg)
+    ctes = [
+        f"t AS ({train_sql})",
+        "mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM t)",
+        "u0 AS (SELECT user_id, 0.0::DOUBLE AS b FROM t GROUP BY user_id)",
+    ]
+    for p in range(1, passes + 1):
+        ctes.append(
+            f"i{p} AS (SELECT t.movie_id, sum(t.rating - mu.mu - u.b) / (count(*) * {shrink}) AS b, count(*) AS n "
+            f"FROM t JOIN u{p - 1} u ON t.user_id = u.user_id CROSS JOIN mu GROUP BY t.movie_id)"
+        )
+        ctes.append(
+            f"u{p} AS (SELECT t.user_id, sum(t.rating - mu.mu - i.b) / (count(*) * {shrink}) AS b, count(*) AS n "
+            f"FROM t JOIN i{p} i ON t.movie_id = i.movie_id CROSS JOIN mu GROUP BY t.user_id)"
+        )
+    body = (
+        "SELECT 'global' AS entity, CAST(NULL AS BIGINT) AS id, mu AS bias, n AS n_ratings FROM mu "
+        f"UNION ALL SELECT 'user', user_id, b, n FROM u{passes} UNION ALL SELECT 'movie', movie_id, b, n FROM i{passes}"
+    )
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+def scored_pairs_sql(model_sql: str, test_sql: str) -> str:
+    """Clipped bias-model predictions of test rows, in SQL."""
+    return f"""
+WITH model AS ({model_sql}), test AS ({test_sql}),
+g AS (SELECT bias AS mu FROM model WHERE entity = 'global'),
+u AS (SELECT id, bias FROM model WHERE entity = 'user'),
+i AS (SELECT id, bias FROM model WHERE entity = 'movie')
+SELECT test.user_id, test.movie_id, test.rating,
+       least(greatest(g.mu + coalesce(u.bias, 0) + coalesce(i.bias, 0), 0.5), 5.0) AS prediction
+FROM test CROSS JOIN g LEFT JOIN u ON test.user_id = u.id LEFT JOIN i ON test.movie_id = i.id
+"""
+
+
+def _temporal_part_sql(part: str) -> str:
+    from .split import TEMPORAL_SPLIT_SQL
+
+    return f"SELECT user_id, movie_id, rating, rated_at FROM ({TEMPORAL_SPLIT_SQL}) WHERE part = '{part}'"
+
+
+BIAS_ONLY_MODEL_SQL = bias_model_sql(_temporal_part_sql("train"))
+SCORE_PAIRS_SQL = scored_pairs_sql(BIAS_ONLY_MODEL_SQL, _temporal_part_sql("test"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.ratings import VALID_RATINGS_SQL
+
 MIN_USER_RATINGS = 20
 MIN_MOVIE_RATINGS = 10
 
@@ -71,3 +73,31 @@ def preparation_report(valid: DataFrame, prepared: DataFrame) -> DataFrame:
 def enrich_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Left join adding title and genres; films missing from the list give nulls."""
     return ratings.join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
+
+
+# Prepared ratings in SQL: users with >= 20 rows, then films with >= 10 rows of that result.
+PREPARED_RATINGS_SQL = """
+WITH valid AS ({valid}),
+users AS (SELECT * FROM valid WHERE user_id IN (SELECT user_id FROM valid GROUP BY user_id HAVING count(*) >= 20))
+SELECT user_id, movie_id, rating, rated_at FROM users
+WHERE movie_id IN (SELECT movie_id FROM users GROUP BY movie_id HAVING count(*) >= 10)
+"""
+
+ENRICHED_RATINGS_SQL = """
+WITH valid AS ({valid})
+SELECT v.user_id, v.movie_id, v.rating, v.rated_at, m.title, m.genres
+FROM valid v LEFT JOIN movies m ON v.movie_id = m.movie_id
+"""
+
+RATING_SPARSITY_SQL = """
+WITH valid AS ({valid}),
+c AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies, count(*) AS n_ratings FROM valid)
+SELECT n_users, n_movies, n_ratings, n_users * n_movies AS total_cells,
+       CASE WHEN n_users * n_movies > 0 THEN 1 - n_ratings / (n_users * n_movies)::DOUBLE END AS sparsity,
+       CASE WHEN n_users * n_movies > 0 THEN 100 * n_ratings / (n_users * n_movies)::DOUBLE END AS density_pct
+FROM c
+"""
+
+PREPARED_RATINGS_SQL = PREPARED_RATINGS_SQL.format(valid=VALID_RATINGS_SQL)
+ENRICHED_RATINGS_SQL = ENRICHED_RATINGS_SQL.format(valid=VALID_RATINGS_SQL)
+RATING_SPARSITY_SQL = RATING_SPARSITY_SQL.format(valid=VALID_RATINGS_SQL)

@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .prepare import PREPARED_RATINGS_SQL
 from .ranking import split_at
 
 ROW_COLS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -48,3 +49,15 @@ def fold_column(df: DataFrame, n_folds: int = 3, seed: int = 42, cols: list[str]
     """Adds ``fold`` in 0..n_folds-1 from a seeded hash of the row values."""
     cols = cols or ROW_COLS
     return df.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(n_folds)).cast("int"))
+
+
+# Temporal split in SQL; {prepared} is the prepared-ratings statement.
+TEMPORAL_SPLIT_SQL = """
+WITH p AS ({prepared}), n AS (SELECT count(*) AS n FROM p),
+r AS (SELECT p.*, row_number() OVER (ORDER BY rated_at, user_id, movie_id, rating) AS pos FROM p)
+SELECT user_id, movie_id, rating, rated_at,
+       CASE WHEN pos <= (n.n * 4) // 5 THEN 'train' ELSE 'test' END AS part
+FROM r, n
+"""
+
+TEMPORAL_SPLIT_SQL = TEMPORAL_SPLIT_SQL.format(prepared=PREPARED_RATINGS_SQL)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.ratings import VALID_RATINGS_SQL
 from .common import top_k_per_group
 
 
@@ -146,3 +147,69 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         ).filter(F.col("n_nulls") > 0)
         out = stacked if out is None else out.unionByName(stacked)
     return out
+
+
+# SQL statements of the profiling jobs; {valid} is the valid-ratings statement.
+RATING_SUMMARY_SQL = """
+WITH valid AS ({valid})
+SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       CAST(min(rated_at) AS DATE) AS first_date, CAST(max(rated_at) AS DATE) AS last_date
+FROM valid
+"""
+
+RATING_DISTRIBUTION_SQL = "WITH valid AS ({valid}) SELECT rating, count(*) AS n_ratings FROM valid GROUP BY rating"
+
+MONTHLY_VOLUME_SQL = """
+WITH valid AS ({valid})
+SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_ratings FROM valid GROUP BY 1
+"""
+
+MOST_ACTIVE_USER_SQL = """
+WITH valid AS ({valid})
+SELECT user_id, count(*) AS n_ratings FROM valid GROUP BY user_id ORDER BY n_ratings DESC, user_id LIMIT 1
+"""
+
+ACTIVITY_HISTOGRAM_SQL = """
+WITH valid AS ({valid}),
+c AS (SELECT {key}, count(*) AS c FROM valid GROUP BY {key}),
+s AS (SELECT min(c) AS lo, max(c) AS hi, (max(c) - min(c)) / 100.0 AS w, avg(c) AS mean_count,
+             median(c) AS median_count FROM c),
+b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE least(CAST(floor((c.c - s.lo) / s.w) AS BIGINT) + 1, 100) END AS bin
+      FROM c, s),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 101))
+SELECT bins.bin, s.lo + (bins.bin - 1) * s.w AS bin_lo, s.lo + (bins.bin - 1) * s.w + s.w AS bin_hi,
+       (SELECT count(*) FROM b WHERE b.bin = bins.bin) AS {count_name},
+       CAST(s.mean_count AS DOUBLE) AS mean_count, CAST(s.median_count AS DOUBLE) AS median_count
+FROM bins, s ORDER BY bins.bin
+"""
+
+MOVIE_GENRE_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies),
+c AS (SELECT genre, count(*) AS n_movies FROM p GROUP BY genre)
+SELECT CAST(row_number() OVER (ORDER BY n_movies DESC, genre) AS INTEGER) AS rank, genre, n_movies
+FROM c ORDER BY n_movies DESC, genre LIMIT 18
+"""
+
+EXPORT_NULL_PROFILE_SQL = """
+WITH m AS (SELECT 'film_meta' AS table_name, count(*) AS n_rows, 11 AS n_columns,
+  [count(*) - count(id), count(*) - count(imdb_id), count(*) - count(title), count(*) - count(overview),
+   count(*) - count(genres), count(*) - count(original_language), count(*) - count(release_date),
+   count(*) - count(runtime), count(*) - count(popularity), count(*) - count(vote_average),
+   count(*) - count(vote_count)] AS nulls,
+  ['id', 'imdb_id', 'title', 'overview', 'genres', 'original_language', 'release_date', 'runtime',
+   'popularity', 'vote_average', 'vote_count'] AS cols FROM film_meta
+UNION ALL SELECT 'film_credits', count(*), 3, [count(*) - count(id), count(*) - count("cast"), count(*) - count(crew)],
+  ['id', 'cast', 'crew'] FROM film_credits
+UNION ALL SELECT 'film_keywords', count(*), 2, [count(*) - count(id), count(*) - count(keywords)],
+  ['id', 'keywords'] FROM film_keywords),
+u AS (SELECT table_name, n_rows, n_columns, unnest(cols) AS column_name, unnest(nulls) AS n_nulls FROM m)
+SELECT table_name, column_name, n_nulls, n_rows, CAST(n_columns AS INTEGER) AS n_columns FROM u WHERE n_nulls > 0
+"""
+
+RATING_SUMMARY_SQL = RATING_SUMMARY_SQL.format(valid=VALID_RATINGS_SQL)
+RATING_DISTRIBUTION_SQL = RATING_DISTRIBUTION_SQL.format(valid=VALID_RATINGS_SQL)
+MONTHLY_VOLUME_SQL = MONTHLY_VOLUME_SQL.format(valid=VALID_RATINGS_SQL)
+MOST_ACTIVE_USER_SQL = MOST_ACTIVE_USER_SQL.format(valid=VALID_RATINGS_SQL)
+USER_ACTIVITY_HISTOGRAM_SQL = ACTIVITY_HISTOGRAM_SQL.format(valid=VALID_RATINGS_SQL, key="user_id", count_name="n_users")
+MOVIE_ACTIVITY_HISTOGRAM_SQL = ACTIVITY_HISTOGRAM_SQL.format(valid=VALID_RATINGS_SQL, key="movie_id", count_name="n_movies")

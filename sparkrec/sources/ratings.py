@@ -61,3 +61,26 @@ def write_rating_tables(raw: DataFrame, ratings_path: str, quarantine_path: str)
     """Write the valid ratings and the quarantine as Parquet tables."""
     valid_ratings(raw).write.mode("overwrite").parquet(ratings_path)
     quarantined_ratings(raw).write.mode("overwrite").parquet(quarantine_path)
+
+
+# Valid rows of the rating log in SQL (DuckDB dialect), shared by the SQL statements of the rating jobs.
+VALID_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(ts * 1000000) AS rated_at, ingested_at
+FROM rating_log
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+  AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
+"""
+
+LOAD_RATING_LOG_SQL = VALID_RATINGS_SQL
+
+RATING_VALIDATION_REPORT_SQL = """
+SELECT reason, count(*) AS n_rows FROM (
+  SELECT CASE WHEN user_id IS NULL THEN 'null_user'
+              WHEN movie_id IS NULL THEN 'null_movie'
+              WHEN rating IS NULL THEN 'null_rating'
+              WHEN ts IS NULL THEN 'null_ts'
+              WHEN isnan(rating) THEN 'rating_nan'
+              WHEN rating < 0.5 OR rating > 5.0 THEN 'rating_out_of_range'
+              ELSE 'valid' END AS reason
+  FROM rating_log) GROUP BY reason
+"""

@@ -127,3 +127,24 @@ def resolve_requests(
 
     run_to_end(resolved.writeStream.outputMode("append").foreachBatch(sink), target.checkpoint)
     return spark.read.parquet(f"{target.table}/changes").drop("batch")
+
+
+def _stream_sql():
+    from ..sources.ratings import VALID_RATINGS_SQL
+
+    upserts = f"""
+WITH v AS (SELECT user_id, movie_id, rating, ts, ingested_at FROM rating_log
+           WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+             AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, ingested_at DESC, rating DESC) AS pos,
+             count(*) OVER (PARTITION BY user_id, movie_id) AS n_events FROM v)
+SELECT user_id, movie_id, rating, make_timestamp(ts * 1000000) AS rated_at, n_events FROM r WHERE pos = 1
+"""
+    popularity = f"""
+WITH valid AS ({VALID_RATINGS_SQL})
+SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM valid GROUP BY movie_id
+"""
+    return upserts, popularity
+
+
+RATING_UPSERTS_SQL, MOVIE_POPULARITY_SQL = _stream_sql()
