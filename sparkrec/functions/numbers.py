@@ -18,17 +18,20 @@ DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2})?$"
 
 
 def finite_number(col: Column) -> Column:
-    """The value as a double when the text is a finite decimal number, else null."""
+    """The value as a double when the text is a finite decimal number, else null.
+
+    The pattern admits only plain decimals, so the cast cannot yield NaN; an
+    exponent too large for a double (infinity) is the one remaining case.
+    """
     text = strip_ws(col)
-    value = text.try_cast("double")
-    ok = text.rlike(DECIMAL) & value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(ok, value)
+    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def integer_part(col: Column) -> Column:
     """Integer part (towards zero) of a finite decimal text, else null."""
     value = finite_number(col)
-    return F.when(value.isNotNull() & (F.abs(value) < F.lit(9.2e18)), value.cast("long"))
+    return F.when(F.abs(value) < F.lit(9.2e18), value.cast("long"))
 
 
 def number_or_zero(col: Column) -> Column:

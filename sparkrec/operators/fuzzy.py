@@ -15,7 +15,7 @@ with every title:
    their first |x| - t(x) + 1 entries.  Candidate pairs are therefore an
    equi-join on prefix entries, and no true match is lost.
 
-Survivors are scored exactly by an Arrow-batched pandas UDF.
+Survivors are scored exactly in Arrow batches (``mapInPandas``).
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ import difflib
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .common import top_k_per_group
 
@@ -38,9 +37,34 @@ def ratio(candidate: str, query: str) -> float:
     return difflib.SequenceMatcher(None, candidate, query, autojunk=False).ratio()
 
 
-@F.pandas_udf(T.DoubleType())
-def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([ratio(x, y) for x, y in zip(a, b)], dtype="float64")
+def _verify(cutoff: float):
+    """mapInPandas body: exact ratio of candidate pairs, keeping those at or above ``cutoff``.
+
+    Pairs arrive sorted by query, so one matcher per query keeps its index of
+    the query; the matcher's two cheap upper bounds reject most pairs before
+    the exact ratio is computed.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            keep, ratios = [], []
+            query, matcher = None, None
+            for idx, (a, b) in enumerate(zip(pdf["candidate_key"], pdf["query_key"])):
+                if b != query:
+                    matcher = difflib.SequenceMatcher(None, "", b, autojunk=False)
+                    query = b
+                matcher.set_seq1(a)
+                if matcher.real_quick_ratio() < cutoff or matcher.quick_ratio() < cutoff:
+                    continue
+                r = matcher.ratio()
+                if r >= cutoff:
+                    keep.append(idx)
+                    ratios.append(r)
+            out = pdf.iloc[keep][["query_key", "candidate_key"]].copy()
+            out["ratio"] = pd.Series(ratios, index=out.index, dtype="float64")
+            yield out
+
+    return run
 
 
 def _tagged_chars(df: DataFrame, text: str) -> DataFrame:
@@ -77,7 +101,9 @@ def close_matches(queries: DataFrame, titles: DataFrame, n: int = MAX_SUGGESTION
     pairs = pq.join(pt, "entry").select("query_key", "candidate_key").distinct()
     la, lb = F.length("candidate_key"), F.length("query_key")
     pairs = pairs.filter(F.lit(2.0) * F.least(la, lb) >= F.lit(cutoff) * (la + lb))
-    scored = pairs.withColumn("ratio", _ratio_udf("candidate_key", "query_key")).filter(F.col("ratio") >= cutoff)
+    scored = pairs.sortWithinPartitions("query_key").mapInPandas(
+        _verify(cutoff), "query_key string, candidate_key string, ratio double"
+    )
     ranked = top_k_per_group(scored, ["query_key"], [F.desc("ratio"), F.desc("candidate_key")], n)
     return ranked.join(t, "candidate_key").select(
         "query_key", F.col("rank").cast("int").alias("rank"), "candidate_key", "content_id", "ratio"

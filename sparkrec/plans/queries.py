@@ -436,3 +436,8 @@ def stream_resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild every artifact under ``out_dir`` (a fresh folder under the checkpoint root by default)."""
     return refresh.full_refresh(spark, data_dir, out_dir or scratch_path(spark, "refresh"))
+
+
+def score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of the hybrid answers' contributions with their relative sizes."""
+    return hybrid.relative_sizes(hybrid_recommendations(spark, data_dir))
