@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.literals import decode_entries, first_director, names_of
 from ..functions.numbers import integer_part, number_or_zero, release_year
 from ..functions.text import joined_tokens, name_token, strip_ws, title_key, word_count
-from .common import top_k_per_group
+from .common import python_parallelism, top_k_per_group
 
 TOP_CAST = 3
 
@@ -31,10 +31,15 @@ CATALOG_COLUMNS = [
 
 
 def _first_per(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """The first row (file order) per ``key`` with ``cols`` and its order."""
+    """The first row (file order) per ``key`` with ``cols`` and its order.
+
+    The result is spread over a fixed multiple of the cores, because the
+    literal decoding that follows is CPU-bound Python and byte-sized AQE
+    partitions would pack it into a few tasks.
+    """
     payload = F.struct(*cols, "src_file", "src_row")
     first = df.groupBy(key).agg(F.min_by(payload, F.struct("src_file", "src_row")).alias("_f"))
-    return first.select(key, "_f.*")
+    return first.select(key, "_f.*").repartition(python_parallelism(df), key)
 
 
 def counting_meta(raw_meta: DataFrame) -> DataFrame:

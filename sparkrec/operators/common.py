@@ -37,3 +37,13 @@ def literal_rows(rows: list[dict], columns: list[str]) -> Column:
     """An array-of-struct literal built from a small, bounded list of rows."""
     structs = [F.struct(*[F.lit(r[c]).alias(c) for c in columns]) for r in rows]
     return F.array(*structs)
+
+
+def python_parallelism(df: DataFrame, factor: int = 4) -> int:
+    """Task count for a CPU-heavy Python stage: a multiple of the cluster's cores.
+
+    AQE sizes partitions by bytes, which packs small but compute-heavy inputs
+    (candidate pairs, factor blocks) into a few tasks; Python stages are
+    repartitioned explicitly to this count instead.
+    """
+    return max(1, df.sparkSession.sparkContext.defaultParallelism * factor)

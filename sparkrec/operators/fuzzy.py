@@ -2,34 +2,42 @@
 
 ratio(a, b) = 2M / (len(a) + len(b)), M the characters of the matching
 blocks (longest common substring, earliest in a then in b, recursively on
-both sides).  Two lossless filters keep the join from pairing every query
-with every title:
-
-1. Length: M <= min(la, lb), so ratio >= c needs 2 min / (la + lb) >= c.
-2. Prefix filter over character multisets: M is at most the multiset
-   overlap O of the two strings, so ratio >= c needs O >= c (la + lb) / 2,
-   which for any partner of x of admissible length is at least
-   t(x) = ceil(c' |x|) with c' = c / (2 - c).  Writing every string as its
-   characters tagged with their occurrence number and sorting them rarest
-   first, two strings with overlap >= t must share a tagged character within
-   their first |x| - t(x) + 1 entries.  Candidate pairs are therefore an
-   equi-join on prefix entries, and no true match is lost.
-
-Survivors are scored exactly in Arrow batches (``mapInPandas``).
+both sides).  Candidate pairs come from lossless blocking, and every bound
+below is an upper bound of M, so no pair with ratio >= cutoff is lost:
+
+1. Length: M <= min(la, lb).  Admissible partner lengths of a string of
+   length l lie in [c' l, l / c'] with c' = c / (2 - c).
+2. Prefix filter over character multisets: M is at most the multiset overlap
+   O, so ratio >= c needs O >= t(x) = ceil(c' |x|) for every admissible
+   partner.  Tagging characters with their occurrence number and sorting
+   them rarest first, two such strings share an entry within their first
+   |x| - t(x) + 1 entries, so pairs are an equi-join on prefix entries.
+   When the per-entry counts show this join would not prune (small
+   alphabets, low cutoffs), pairs come from an equi-join on admissible
+   lengths instead.
+3. Longest common subsequence: the matching blocks form a common
+   subsequence, so M <= LCS(a, b).  The LCS length is computed bit-parallel
+   (one 64-bit word per query, vectorised over that query's candidates in
+   NumPy) and rejects most pairs before the exact ratio.
+
+Verification runs in Arrow batches with ``mapInPandas``, one reused matcher
+per query, exactly as ``difflib`` defines the ratio (no junk heuristic).
 """
 
 from __future__ import annotations
 
 import difflib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import top_k_per_group
+from .common import python_parallelism, top_k_per_group
 
 CUTOFF = 0.6
 MAX_SUGGESTIONS = 5
+WORD_BITS = 64
 
 
 def ratio(candidate: str, query: str) -> float:
@@ -37,32 +45,78 @@ def ratio(candidate: str, query: str) -> float:
     return difflib.SequenceMatcher(None, candidate, query, autojunk=False).ratio()
 
 
-def _verify(cutoff: float):
-    """mapInPandas body: exact ratio of candidate pairs, keeping those at or above ``cutoff``.
+class CandidateCodes:
+    """Distinct candidate strings of a batch as a padded code-point matrix with compact ids."""
+
+    def __init__(self, candidates: np.ndarray):
+        self.strings, self.inverse = np.unique(candidates.astype(str), return_inverse=True)
+        width = max(1, max((len(c) for c in self.strings), default=1))
+        points = np.asarray(self.strings, dtype=f"<U{width}").view(np.uint32).reshape(len(self.strings), width)
+        self.alphabet = np.unique(points)
+        self.grid = np.searchsorted(self.alphabet, points)
+        self.lengths = np.char.str_len(self.strings).astype(np.int64)
+
+    def lcs(self, query: str, rows: np.ndarray) -> np.ndarray:
+        """LCS length of ``query`` (at most 64 characters) with the candidates ``rows``, bit-parallel."""
+        masks = np.zeros(len(self.alphabet), dtype=np.uint64)
+        for pos, ch in enumerate(query):
+            at = np.searchsorted(self.alphabet, ord(ch))
+            if at < len(self.alphabet) and self.alphabet[at] == ord(ch):
+                masks[at] |= np.uint64(1) << np.uint64(pos)
+        if ord("\0") == self.alphabet[0]:
+            masks[0] = 0
+        grid = self.grid[rows]
+        v = np.full(len(rows), np.uint64(0xFFFFFFFFFFFFFFFF), dtype=np.uint64)
+        with np.errstate(over="ignore"):
+            for step in range(grid.shape[1]):
+                m = masks[grid[:, step]]
+                v = (v + (v & m)) | (v & ~m)
+        lb = len(query)
+        low = np.uint64((1 << lb) - 1) if lb < WORD_BITS else np.uint64(0xFFFFFFFFFFFFFFFF)
+        return lb - np.bitwise_count(v & low).astype(np.int64)
+
+
+def lcs_lengths(query: str, candidates: list[str]) -> np.ndarray:
+    """LCS length of ``query`` with each candidate (bit-parallel, query of at most 64 characters)."""
+    codes = CandidateCodes(np.asarray(candidates, dtype=object))
+    return codes.lcs(query, codes.inverse)
 
-    Pairs arrive sorted by query, so one matcher per query keeps its index of
-    the query; the matcher's two cheap upper bounds reject most pairs before
-    the exact ratio is computed.
-    """
+
+def _verify(cutoff: float):
+    """mapInPandas body: exact ratios of candidate pairs at or above ``cutoff``."""
 
     def run(batches):
         for pdf in batches:
-            keep, ratios = [], []
-            query, matcher = None, None
-            for idx, (a, b) in enumerate(zip(pdf["candidate_key"], pdf["query_key"])):
-                if b != query:
-                    matcher = difflib.SequenceMatcher(None, "", b, autojunk=False)
-                    query = b
-                matcher.set_seq1(a)
-                if matcher.real_quick_ratio() < cutoff or matcher.quick_ratio() < cutoff:
-                    continue
-                r = matcher.ratio()
-                if r >= cutoff:
-                    keep.append(idx)
-                    ratios.append(r)
-            out = pdf.iloc[keep][["query_key", "candidate_key"]].copy()
-            out["ratio"] = pd.Series(ratios, index=out.index, dtype="float64")
-            yield out
+            if pdf.empty:
+                continue
+            codes = CandidateCodes(pdf["candidate_key"].to_numpy())
+            queries = pdf["query_key"].to_numpy()
+            out_q, out_c, out_r = [], [], []
+            starts = np.flatnonzero(np.r_[True, queries[1:] != queries[:-1]])
+            bounds = np.r_[starts, len(queries)]
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                query = queries[lo]
+                rows = codes.inverse[lo:hi]
+                lb = len(query)
+                if lb <= WORD_BITS:
+                    ok = 2.0 * codes.lcs(query, rows) >= cutoff * (codes.lengths[rows] + lb)
+                    rows = rows[ok]
+                matcher = difflib.SequenceMatcher(None, "", query, autojunk=False)
+                for cand in codes.strings[rows]:
+                    matcher.set_seq1(cand)
+                    if matcher.quick_ratio() < cutoff:
+                        continue
+                    r = matcher.ratio()
+                    if r >= cutoff:
+                        out_q.append(query)
+                        out_c.append(str(cand))
+                        out_r.append(r)
+            if out_q:
+                yield pd.DataFrame({
+                    "query_key": pd.Series(out_q, dtype="object"),
+                    "candidate_key": pd.Series(out_c, dtype="object"),
+                    "ratio": pd.Series(out_r, dtype="float64"),
+                })
 
     return run
 
@@ -77,12 +131,42 @@ def _tagged_chars(df: DataFrame, text: str) -> DataFrame:
 def _prefixes(tagged: DataFrame, freq: DataFrame, text: str, cutoff: float) -> DataFrame:
     """The first |x| - t(x) + 1 entries of each string in rarest-first order."""
     c_prime = cutoff / (2.0 - cutoff)
-    ranked = tagged.join(freq, "entry")
     length = F.length(F.col(text))
-    need = F.ceil(length * F.lit(c_prime) - F.lit(1e-9))
-    keep = length - need + 1
+    keep = length - F.ceil(length * F.lit(c_prime) - F.lit(1e-9)) + 1
     order = F.row_number().over(Window.partitionBy(text).orderBy("n", "entry"))
-    return ranked.withColumn("_o", order).filter(F.col("_o") <= keep).select(text, "entry")
+    return tagged.join(freq, "entry").withColumn("_o", order).filter(F.col("_o") <= keep).select(text, "entry")
+
+
+def _length_band_pairs(q: DataFrame, t: DataFrame, cutoff: float) -> DataFrame:
+    """Every (query, candidate) pair of admissible lengths, each emitted once."""
+    c_prime = cutoff / (2.0 - cutoff)
+    lb = F.length("query_key")
+    lo = F.greatest(F.lit(1), F.ceil(lb * F.lit(c_prime) - F.lit(1e-9)))
+    hi = F.floor(lb / F.lit(c_prime) + F.lit(1e-9))
+    wanted = q.select("query_key", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("len"))
+    by_len = t.select("candidate_key", F.length("candidate_key").alias("len"))
+    return wanted.join(by_len, "len").select("query_key", "candidate_key")
+
+
+def candidate_pairs(q: DataFrame, t: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """Lossless candidate pairs: prefix-filter join, or the length band when that prunes better."""
+    tq = _tagged_chars(q, "query_key")
+    tt = _tagged_chars(t.select("candidate_key"), "candidate_key")
+    freq = tq.select("entry").unionByName(tt.select("entry")).groupBy("entry").agg(F.count(F.lit(1)).alias("n"))
+    pq = _prefixes(tq, freq, "query_key", cutoff)
+    pt = _prefixes(tt, freq, "candidate_key", cutoff)
+    # Output of the prefix join from per-entry counts (one row per distinct entry).
+    per_entry = pq.groupBy("entry").agg(F.count(F.lit(1)).alias("a")).join(
+        pt.groupBy("entry").agg(F.count(F.lit(1)).alias("b")), "entry"
+    )
+    est = per_entry.agg(F.sum(F.col("a") * F.col("b")).alias("rows")).first()["rows"] or 0
+    band = _length_band_pairs(q, t, cutoff)
+    n_band = band.count()
+    if est < n_band:
+        pairs = pq.join(pt, "entry").select("query_key", "candidate_key").distinct()
+        la, lb = F.length("candidate_key"), F.length("query_key")
+        return pairs.filter(F.lit(2.0) * F.least(la, lb) >= F.lit(cutoff) * (la + lb))
+    return band
 
 
 def close_matches(queries: DataFrame, titles: DataFrame, n: int = MAX_SUGGESTIONS, cutoff: float = CUTOFF) -> DataFrame:
@@ -93,17 +177,9 @@ def close_matches(queries: DataFrame, titles: DataFrame, n: int = MAX_SUGGESTION
     """
     q = queries.select("query_key").filter(F.col("query_key") != "").distinct()
     t = titles.select(F.col("title_key").alias("candidate_key"), "content_id").filter(F.col("candidate_key") != "")
-    tq = _tagged_chars(q, "query_key")
-    tt = _tagged_chars(t.select("candidate_key"), "candidate_key")
-    freq = tq.select("entry").unionByName(tt.select("entry")).groupBy("entry").agg(F.count(F.lit(1)).alias("n"))
-    pq = _prefixes(tq, freq, "query_key", cutoff)
-    pt = _prefixes(tt, freq, "candidate_key", cutoff)
-    pairs = pq.join(pt, "entry").select("query_key", "candidate_key").distinct()
-    la, lb = F.length("candidate_key"), F.length("query_key")
-    pairs = pairs.filter(F.lit(2.0) * F.least(la, lb) >= F.lit(cutoff) * (la + lb))
-    scored = pairs.sortWithinPartitions("query_key").mapInPandas(
-        _verify(cutoff), "query_key string, candidate_key string, ratio double"
-    )
+    pairs = candidate_pairs(q, t, cutoff)
+    spread = pairs.repartition(python_parallelism(pairs), "query_key").sortWithinPartitions("query_key")
+    scored = spread.mapInPandas(_verify(cutoff), "query_key string, candidate_key string, ratio double")
     ranked = top_k_per_group(scored, ["query_key"], [F.desc("ratio"), F.desc("candidate_key")], n)
     return ranked.join(t, "candidate_key").select(
         "query_key", F.col("rank").cast("int").alias("rank"), "candidate_key", "content_id", "ratio"

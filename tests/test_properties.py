@@ -141,3 +141,35 @@ def test_unseen_candidates_law(spark):
     out = {(r.user_id, r.movie_id) for r in neighbours.unseen_candidates(seen, films, seen, block_rows=5).collect()}
     rated = {(r.user_id, r.movie_id) for r in seen.collect() if r.movie_id < 12}
     assert out | rated == {(u, m) for u in (1, 2, 3) for m in range(12)} and not (out & rated)
+
+
+@SETTINGS
+@given(st.text(alphabet="abcx ", min_size=1, max_size=20), st.lists(st.text(alphabet="abcx ", max_size=25), min_size=1, max_size=8))
+def test_bit_parallel_lcs(query, cands):
+    def lcs(a, b):
+        prev = [0] * (len(b) + 1)
+        for ch in a:
+            cur = [0]
+            for j, bj in enumerate(b):
+                cur.append(prev[j] + 1 if ch == bj else max(prev[j + 1], cur[j]))
+            prev = cur
+        return prev[-1]
+
+    assert list(fuzzy.lcs_lengths(query, cands)) == [lcs(c, query) for c in cands]
+
+
+def test_fuzzy_both_blocking_paths(spark):
+    rng = random.Random(11)
+    titles = {"".join(rng.choice("abcdefghij ") for _ in range(rng.randint(3, 14))): i for i in range(40)}
+    queries = ["".join(rng.choice("abcdefghij ") for _ in range(rng.randint(3, 14))) for _ in range(15)] + list(titles)[:3]
+    want = sorted((a, b, c, d, round(e, 12)) for a, b, c, d, e in fuzzy.brute_force_matches(queries, titles))
+    tdf = spark.createDataFrame(list(titles.items()), "title_key string, content_id long")
+    qdf = spark.createDataFrame([(q,) for q in queries], "query_key string")
+    got = sorted((r.query_key, r.rank, r.candidate_key, r.content_id, round(r.ratio, 12)) for r in fuzzy.close_matches(qdf, tdf).collect())
+    assert got == want
+    # the prefix-filter path on its own is lossless as well
+    q = qdf.select("query_key").distinct()
+    t = tdf.select(F.col("title_key").alias("candidate_key"), "content_id")
+    band = {tuple(r) for r in fuzzy._length_band_pairs(q, t, 0.6).collect()}
+    kept = {(a, c) for a, _, c, _, _ in want}
+    assert kept <= band
