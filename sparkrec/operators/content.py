@@ -113,21 +113,38 @@ def fit_content_index(
     return ContentIndex(documents, vocab, tfidf_weights(counts, vocab).persist(), n_docs)
 
 
-def neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K) -> DataFrame:
+BLOCK_DOCS = 512
+# The term join is used while it emits fewer rows than this share of seeds x films.
+TERM_JOIN_SHARE = 0.05
+
+
+def neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K, method: str = "auto") -> DataFrame:
     """(seed_id, rank, content_id, score): the k most similar other films per seed.
 
-    Films sharing no term score 0 and fill short lists in content_id order;
-    the k + 1 smallest ids (a bounded list) are the only fill candidates needed.
+    Two exact plans compute the positive scores.  The term join pairs the
+    seeds' postings with all postings of the same term; its output is
+    sum over terms of (seeds with the term) x (films with the term), which
+    per-term counts give before anything runs.  When that is a large share
+    of seeds x films (common terms), seed blocks meet film blocks instead and
+    each pairing is scored with one gather-and-sum in NumPy, keeping k per
+    seed and block.  Films sharing no term score 0 and fill short lists in
+    content_id order; the k + 1 smallest ids (a bounded list) are the only
+    fill candidates needed.
     """
     seed_ids = seeds.select(F.col("seed_id").cast("long")).distinct()
     w = index.weights
     seed_w = w.join(seed_ids, w.content_id == seed_ids.seed_id, "inner").select(
         "seed_id", "term", F.col("weight").alias("ws")
     )
-    pairs = seed_w.join(w, "term").filter(F.col("content_id") != F.col("seed_id"))
-    scores = pairs.groupBy("seed_id", "content_id").agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
+    if method == "auto":
+        method = _choose_method(index, seed_w)
     order = [F.desc("_s"), F.asc("content_id")]
-    best = top_k_per_group(scores.withColumn("_s", F.round("score", SCORE_DIGITS)), ["seed_id"], order, k).drop("rank")
+    if method == "terms":
+        pairs = seed_w.join(w, "term").filter(F.col("content_id") != F.col("seed_id"))
+        scores = pairs.groupBy("seed_id", "content_id").agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
+        best = top_k_per_group(scores.withColumn("_s", F.round("score", SCORE_DIGITS)), ["seed_id"], order, k).drop("rank")
+    else:
+        best = _blocked_scores(index, seed_ids, k).withColumn("_s", F.round("score", SCORE_DIGITS))
 
     fill_ids = [r["content_id"] for r in index.documents.select("content_id").orderBy("content_id").limit(k + 1).collect()]
     fill = seed_ids.select(
@@ -141,6 +158,78 @@ def neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K) -> DataFra
     return ranked.select("seed_id", F.col("rank").cast("int").alias("rank"), "content_id", "score")
 
 
+def _choose_method(index: ContentIndex, seed_w: DataFrame) -> str:
+    per_term = seed_w.groupBy("term").agg(F.count(F.lit(1)).alias("s"))
+    est = per_term.join(broadcast_if_small(index.vocab.select("term", "df")), "term").agg(
+        F.sum(F.col("s") * F.col("df")).alias("rows"), F.countDistinct("term").alias("t")
+    ).first()["rows"] or 0
+    n_seeds = seed_w.select("seed_id").distinct().count()
+    return "terms" if est <= TERM_JOIN_SHARE * n_seeds * max(index.n_documents, 1) else "blocks"
+
+
+def _blocked_scores(index: ContentIndex, seed_ids: DataFrame, k: int) -> DataFrame:
+    """(seed_id, content_id, score) for up to k positive-score films per seed and film block."""
+    import math
+
+    import numpy as np
+    import pandas as pd
+
+    from .common import python_parallelism
+
+    ids = broadcast_if_small(index.vocab.select("term", "term_id"))
+    docs = index.weights.join(ids, "term").groupBy("content_id").agg(
+        F.collect_list("term_id").alias("tids"), F.collect_list("weight").alias("ws")
+    )
+    n_db = max(1, math.ceil(index.n_documents / BLOCK_DOCS))
+    sd = docs.join(seed_ids.withColumnRenamed("seed_id", "content_id"), "content_id", "left_semi")
+    n_sb = max(1, math.ceil(sd.count() / BLOCK_DOCS))
+    blk = lambda n: F.pmod(F.xxhash64("content_id"), F.lit(n)).cast("int")
+    dblocks = docs.withColumn("db", blk(n_db)).groupBy("db").agg(
+        F.collect_list("content_id").alias("d_ids"), F.collect_list("tids").alias("d_t"), F.collect_list("ws").alias("d_w")
+    )
+    sblocks = sd.withColumn("sb", blk(n_sb)).groupBy("sb").agg(
+        F.collect_list("content_id").alias("s_ids"), F.collect_list("tids").alias("s_t"), F.collect_list("ws").alias("s_w")
+    )
+    pairs = sblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_db - 1))).alias("db")).join(dblocks, "db")
+    pairs = pairs.repartition(min(n_sb * n_db, python_parallelism(pairs)), "sb", "db")
+
+    def score(batches):
+        for pdf in batches:
+            out_s, out_d, out_v = [], [], []
+            for row in pdf.itertuples(index=False):
+                d_ids = np.asarray(row.d_ids, dtype=np.int64)
+                lengths = np.fromiter((len(t) for t in row.d_t), dtype=np.int64, count=len(row.d_t))
+                flat_t = np.concatenate([np.asarray(t, dtype=np.int64) for t in row.d_t]) if len(row.d_t) else np.zeros(0, np.int64)
+                flat_w = np.concatenate([np.asarray(x, dtype=np.float64) for x in row.d_w]) if len(row.d_w) else np.zeros(0)
+                local, col = np.unique(flat_t, return_inverse=True)
+                dense = np.zeros((len(d_ids), len(local) + 1))
+                dense[np.repeat(np.arange(len(d_ids)), lengths), col] = flat_w
+                for sid, st, sw in zip(row.s_ids, row.s_t, row.s_w):
+                    st = np.asarray(st, dtype=np.int64)
+                    pos = np.searchsorted(local, st)
+                    pos[pos >= len(local)] = len(local)
+                    hit = np.zeros(len(st), dtype=bool)
+                    ok = pos < len(local)
+                    hit[ok] = local[pos[ok]] == st[ok]
+                    pos[~hit] = len(local)
+                    sc = dense[:, pos] @ np.asarray(sw, dtype=np.float64)
+                    sc[d_ids == sid] = 0.0
+                    pos_idx = np.flatnonzero(sc > 0)
+                    if len(pos_idx) == 0:
+                        continue
+                    order = np.lexsort((d_ids[pos_idx], -np.round(sc[pos_idx], SCORE_DIGITS)))[:k]
+                    chosen = pos_idx[order]
+                    out_s.append(np.full(len(chosen), sid, dtype=np.int64))
+                    out_d.append(d_ids[chosen])
+                    out_v.append(sc[chosen])
+            if out_s:
+                yield pd.DataFrame({"seed_id": np.concatenate(out_s), "content_id": np.concatenate(out_d), "score": np.concatenate(out_v)})
+
+    cands = pairs.mapInPandas(score, "seed_id long, content_id long, score double")
+    ranked = top_k_per_group(cands.withColumn("_s", F.round("score", SCORE_DIGITS)), ["seed_id"], [F.desc("_s"), F.asc("content_id")], k)
+    return ranked.select("seed_id", "content_id", "score")
+
+
 def explanations(pairs: DataFrame, documents: DataFrame, top_terms: int = 6) -> DataFrame:
     """(seed_id, content_id, matched_on): longest shared white-space tokens of both documents."""
     seed_doc = documents.select(F.col("content_id").alias("seed_id"), ws_tokens(F.col("document")).alias("a"))

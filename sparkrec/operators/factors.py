@@ -167,6 +167,10 @@ def fit_factor_model(
     users = base.users.drop("factors").join(user_ids, "user_id").join(uf, "u", "left").drop("u")
     items = base.items.drop("factors").join(item_ids, "movie_id").join(itf, "i", "left").drop("i")
 
+    # ids whose rows all fell in the held-out tenth get a zero vector (no latent term)
+    zeros = F.array_repeat(F.lit(0.0), n_factors)
+    users = users.withColumn("pf", F.coalesce("pf", zeros))
+    items = items.withColumn("qf", F.coalesce("qf", zeros))
     held = resid.filter(F.col("_hold")).select("user_id", "movie_id", "rating")
     alpha = _choose_shrink(held, base.mu, users, items)
     scale = lambda c: F.when(F.col(c).isNotNull(), F.transform(F.col(c), lambda x: x * F.lit(alpha)))

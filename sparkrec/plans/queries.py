@@ -20,10 +20,24 @@ from . import refresh, training, tuning
 from .dataset import Dataset
 
 
+def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The job's output folder: ``out_dir`` or a fresh folder under the checkpoint root."""
+    return (out_dir or scratch_path(spark, job)).rstrip("/")
+
+
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- rating log
-def load_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows of the rating log; invalid rows are the quarantine."""
-    return Dataset(spark, data_dir).valid
+def load_rating_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the valid ratings and the quarantine (with reasons); returns the ratings table."""
+    ds = Dataset(spark, data_dir)
+    out = _out(spark, out_dir, "ratings")
+    rsrc.write_rating_tables(ds.rating_log, f"{out}/ratings", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/ratings")
 
 
 def quarantined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +48,26 @@ def rating_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rsrc.validation_report(Dataset(spark, data_dir).rating_log)
 
 
-def load_movie_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_movie_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the film list with its genres split on '|'."""
     movies = Dataset(spark, data_dir).movies
-    return movies.select("movie_id", "title", "genres", F.split("genres", r"\|", -1).alias("genres_list"))
+    table = movies.select("movie_id", "title", "genres", F.split("genres", r"\|", -1).alias("genres_list"))
+    return _written(spark, table, f"{_out(spark, out_dir, 'movies')}/movies")
 
 
-def load_movie_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).links.select("movie_id", "imdb_id", "tmdb_id")
+def load_movie_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the id bridge; null catalog ids stay null."""
+    links = Dataset(spark, data_dir).links.select("movie_id", "imdb_id", "tmdb_id")
+    return _written(spark, links, f"{_out(spark, out_dir, 'links')}/links")
 
 
-def prepare_training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).prepared
+def prepare_training_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the prepared ratings and their report (kept share and sparsity)."""
+    ds = Dataset(spark, data_dir)
+    out = _out(spark, out_dir, "prepared")
+    table = _written(spark, ds.prepared, f"{out}/prepared")
+    prepare.preparation_report(ds.valid, table).write.mode("overwrite").parquet(f"{out}/report")
+    return table
 
 
 def preparation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +159,15 @@ def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.null_profile({n: ds.table(n) for n in ("film_meta", "film_credits", "film_keywords")})
 
 
-def build_film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).catalog
+def build_film_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the catalog and the cleaning report (dropped rows per export and reason)."""
+    ds = Dataset(spark, data_dir)
+    out = _out(spark, out_dir, "catalog")
+    table = _written(spark, ds.catalog, f"{out}/catalog")
+    cat.cleaning_report(ds.raw_meta, ds.raw_credits, ds.raw_keywords, ds.catalog_build).write.mode("overwrite").parquet(
+        f"{out}/cleaning_report"
+    )
+    return table
 
 
 def catalog_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +213,13 @@ def approx_trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- content index
-def build_content_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF weights (content_id, term, weight) of the catalog documents."""
-    return Dataset(spark, data_dir).content_index.weights
+def build_content_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes vocabulary, weights and title index; returns the weights (content_id, term, weight)."""
+    ds = Dataset(spark, data_dir)
+    out = _out(spark, out_dir, "content-index")
+    ds.content_index.write(out)
+    ds.title_index.write.mode("overwrite").parquet(f"{out}/titles")
+    return spark.read.parquet(f"{out}/weights")
 
 
 def content_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +255,12 @@ def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).fuzzy_matches
 
 
-def recommend_by_title(spark: SparkSession, data_dir: str, k: int = content.TOP_K) -> DataFrame:
+def recommend_by_title(spark: SparkSession, data_dir: str, k: int = content.TOP_K, out_dir: str | None = None) -> DataFrame:
+    """Writes one answer list per request (exact, fuzzy or trending)."""
+    return _written(spark, _recommend_by_title(spark, data_dir, k), f"{_out(spark, out_dir, 'title-answers')}/answers")
+
+
+def _recommend_by_title(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     ds = Dataset(spark, data_dir)
     choices = ds.title_choices
     seeds = choices.filter(F.col("seed_id").isNotNull()).select("seed_id").distinct()
@@ -278,10 +317,11 @@ def history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_taste_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Summary for every known user; with ``out_dir`` the breakdown tables are written too."""
+    """Writes the summary of every known user and the six breakdown tables; returns the summary."""
     ds = Dataset(spark, data_dir)
     rows = ds.history_rows
     summary = profiles.user_report(ds.valid, profiles.taste_summary(rows, "user_id"))
+    out_dir = _out(spark, out_dir, "taste-report")
     if out_dir:
         side = {
             "genre_affinity": profiles.genre_affinity(rows),
@@ -354,7 +394,13 @@ def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.unseen_candidates(ds.valid, ds.movies, ds.valid)
 
 
-def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_for_all_users(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Writes the k best unseen films per user."""
+    recs = _recommend_for_all_users(spark, data_dir, k)
+    return _written(spark, recs, f"{_out(spark, out_dir, 'user-recommendations')}/recommendations")
+
+
+def _recommend_for_all_users(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     ds = Dataset(spark, data_dir)
     job = training.training_job(spark, data_dir)
     model = job.model()
@@ -390,16 +436,25 @@ def _sentiment(ds: Dataset) -> sentiment.SentimentModel:
     return sentiment.fit_sentiment(ds.labels, ds.catalog)
 
 
-def score_catalog_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_catalog_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the scored catalog and the held-out accuracy report."""
     ds = Dataset(spark, data_dir)
-    return _sentiment(ds).score(ds.catalog)
+    model = _sentiment(ds)
+    out = _out(spark, out_dir, "sentiment")
+    model.report.write.mode("overwrite").parquet(f"{out}/report")
+    return _written(spark, model.score(ds.catalog), f"{out}/scores")
 
 
 def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sentiment(Dataset(spark, data_dir)).report
 
 
-def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes five explained answers per exactly matched request."""
+    return _written(spark, _hybrid(spark, data_dir), f"{_out(spark, out_dir, 'hybrid')}/answers")
+
+
+def _hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     model = training.training_job(spark, data_dir).model()
     scores = _sentiment(ds).score(ds.catalog).persist()
@@ -440,4 +495,4 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the hybrid answers' contributions with their relative sizes."""
-    return hybrid.relative_sizes(hybrid_recommendations(spark, data_dir))
+    return hybrid.relative_sizes(_hybrid(spark, data_dir))

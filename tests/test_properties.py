@@ -173,3 +173,16 @@ def test_fuzzy_both_blocking_paths(spark):
     band = {tuple(r) for r in fuzzy._length_band_pairs(q, t, 0.6).collect()}
     kept = {(a, c) for a, _, c, _, _ in want}
     assert kept <= band
+
+
+def test_content_neighbour_plans_agree(spark, odd, monkeypatch):
+    from sparkrec.operators import content
+    from sparkrec.plans.dataset import Dataset
+
+    monkeypatch.setattr(content, "BLOCK_DOCS", 64)
+    ds = Dataset(spark, odd)
+    index = content.fit_content_index(ds.documents)
+    seeds = ds.seeds
+    a = sorted((r.seed_id, r.rank, r.content_id, round(r.score, 9)) for r in content.neighbours(index, seeds, 10, "terms").collect())
+    b = sorted((r.seed_id, r.rank, r.content_id, round(r.score, 9)) for r in content.neighbours(index, seeds, 10, "blocks").collect())
+    assert a == b and len(a) > 0
