@@ -122,11 +122,13 @@ class Dataset:
 
     @cached_property
     def fuzzy_matches(self) -> DataFrame:
-        return fuzzy.close_matches(title_recs.unmatched_queries(self.resolved_requests), self.title_index)
+        """Close titles of unmatched requests, persisted: several jobs read them."""
+        return fuzzy.close_matches(title_recs.unmatched_queries(self.resolved_requests), self.title_index).persist()
 
     @cached_property
     def title_choices(self) -> DataFrame:
-        return title_recs.choose_seeds(self.resolved_requests, self.fuzzy_matches)
+        """Match type and seed per request, persisted: answers read it twice."""
+        return title_recs.choose_seeds(self.resolved_requests, self.fuzzy_matches).persist()
 
     # taste profiles
     @cached_property

@@ -264,7 +264,7 @@ def _recommend_by_title(spark: SparkSession, data_dir: str, k: int) -> DataFrame
     ds = Dataset(spark, data_dir)
     choices = ds.title_choices
     seeds = choices.filter(F.col("seed_id").isNotNull()).select("seed_id").distinct()
-    lists = content.neighbours(ds.content_index, seeds, k)
+    lists = content.neighbours(ds.content_index, seeds, k).persist()
     explained = content.explanations(lists, ds.documents)
     return title_recs.recommend_by_title(choices, lists, explained, ds.catalog, cat.trending(ds.catalog))
 
@@ -460,7 +460,7 @@ def _hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _sentiment(ds).score(ds.catalog).persist()
     exact = ds.resolved_requests.filter(F.col("matched")).select("request_id", "user_id", F.col("content_id").alias("seed_id"))
     seeds = exact.select("seed_id").distinct()
-    cands = content.neighbours(ds.content_index, seeds, hybrid.CANDIDATES)
+    cands = content.neighbours(ds.content_index, seeds, hybrid.CANDIDATES).persist()
     id_map = title_recs.content_to_movie_ids(ds.catalog, ds.links)
     return hybrid.hybrid_rank(exact, cands, id_map, model, scores, ds.catalog)
 

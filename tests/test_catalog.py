@@ -45,3 +45,19 @@ def test_content_neighbours_laws(spark, odd):
     per_seed = nb.groupBy("seed_id").agg(F.count("*").alias("n"), F.max("rank").alias("m")).collect()
     n_docs = q.item_documents(spark, odd).count()
     assert all(r.n == min(10, n_docs - 1) == r.m for r in per_seed)
+
+
+def test_approximate_neighbours_recall(spark, sf001):
+    from sparkrec.operators import content
+
+    ds = Dataset(spark, sf001)
+    exact = content.neighbours(ds.content_index, ds.seeds, 10, "terms").filter("score > 0").collect()
+    approx = q.approx_content_neighbours(spark, sf001).collect()
+    found = {(r.seed_id, r.content_id) for r in approx}
+    per_seed = {}
+    for r in exact:
+        hit, total = per_seed.get(r.seed_id, (0, 0))
+        per_seed[r.seed_id] = (hit + ((r.seed_id, r.content_id) in found), total + 1)
+    recall = sum(h / t for h, t in per_seed.values()) / len(per_seed)
+    assert recall >= 0.9
+    assert all(r.seed_id != r.content_id for r in approx)
