@@ -247,7 +247,7 @@ def explanations(pairs: DataFrame, documents: DataFrame, top_terms: int = 6) ->
     )
 
 
-def approximate_neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K, seed_terms: int = 24) -> DataFrame:
+def approximate_neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K, seed_terms: int = 48) -> DataFrame:
     """Neighbours from candidates sharing one of the seed's ``seed_terms`` heaviest terms.
 
     Candidate generation probes only the seed's strongest postings; every
