@@ -99,10 +99,17 @@ class ContentIndex:
         )
 
     def write(self, path: str) -> None:
-        """Persist vocabulary and weights as Parquet tables under ``path``."""
+        """Persist documents, vocabulary and weights as Parquet tables under ``path``."""
+        self.documents.write.mode("overwrite").parquet(f"{path}/documents")
         self.vocab.write.mode("overwrite").parquet(f"{path}/vocab")
         self.weights.write.mode("overwrite").parquet(f"{path}/weights")
 
+    @classmethod
+    def read(cls, spark, path: str) -> "ContentIndex":
+        """Reload an index written by ``write``."""
+        docs = spark.read.parquet(f"{path}/documents")
+        return cls(docs, spark.read.parquet(f"{path}/vocab"), spark.read.parquet(f"{path}/weights"), docs.count())
+
 
 def fit_content_index(
     documents: DataFrame, stop_words: list[str] | None = None, min_df: int = MIN_DF, max_features: int | None = MAX_FEATURES

@@ -136,18 +136,23 @@ def predict(pairs: DataFrame, model: FactorModel, out: str = "prediction") -> Da
     return joined.withColumn(out, clipped).drop("_bu", "_pu", "_bi", "_qi")
 
 
-def fit_factor_model(
-    train: DataFrame, n_factors: int = N_FACTORS, iterations: int = ITERATIONS, reg: float = REG,
-    seed: int = 42, bias_passes: int = BIAS_PASSES, base: FactorModel | None = None,
-) -> FactorModel:
-    """Biases on all training rows, ALS factors on their residuals, shrink chosen on a held-out tenth.
+@dataclass
+class Residuals:
+    """Training rows prepared for the latent stage: dense ids, bias residuals, a held-out flag."""
 
-    ``base`` may pass an already fitted bias model of the same rows and reg.
-    """
+    base: FactorModel
+    user_ids: DataFrame
+    item_ids: DataFrame
+    rows: DataFrame  # user_id, movie_id, rating, u, i, _res, _hold
+
+
+def residuals(train: DataFrame, reg: float = REG, seed: int = 42, bias_passes: int = BIAS_PASSES,
+              base: FactorModel | None = None) -> Residuals:
+    """Biases, id dictionaries and residuals of the training rows (persisted for reuse)."""
     base = base or fit_biases(train, reg=reg, passes=bias_passes)
     t = train.select("user_id", "movie_id", "rating")
-    user_ids = dense_index(t, "user_id", "u")
-    item_ids = dense_index(t, "movie_id", "i")
+    user_ids = dense_index(t, "user_id", "u").persist()
+    item_ids = dense_index(t, "movie_id", "i").persist()
     ub = base.users.select("user_id", F.col("bias").alias("_bu"))
     ib = base.items.select("movie_id", F.col("bias").alias("_bi"))
     resid = t.join(ub, "user_id").join(broadcast_if_small(ib), "movie_id").withColumn(
@@ -155,6 +160,20 @@ def fit_factor_model(
     )
     resid = resid.join(user_ids, "user_id").join(broadcast_if_small(item_ids), "movie_id")
     resid = resid.withColumn("_hold", F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id", "rating"), F.lit(10)) == 0)
+    return Residuals(base, user_ids, item_ids, resid.persist())
+
+
+def fit_factor_model(
+    train: DataFrame, n_factors: int = N_FACTORS, iterations: int = ITERATIONS, reg: float = REG,
+    seed: int = 42, bias_passes: int = BIAS_PASSES, base: FactorModel | None = None, prepared: Residuals | None = None,
+) -> FactorModel:
+    """Biases on all training rows, ALS factors on their residuals, shrink chosen on a held-out tenth.
+
+    ``base`` may pass an already fitted bias model of the same rows and reg, and
+    ``prepared`` the residuals of the same rows (both are reused by grid search).
+    """
+    prep = prepared or residuals(train, reg, seed, bias_passes, base)
+    base, resid = prep.base, prep.rows
     fit_rows = resid.filter(~F.col("_hold"))
     als = ALS(
         rank=n_factors, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="_res",
@@ -164,8 +183,8 @@ def fit_factor_model(
     fitted = als.fit(fit_rows.select("u", "i", "_res"))
     uf = fitted.userFactors.select(F.col("id").alias("u"), F.col("features").cast("array<double>").alias("pf"))
     itf = fitted.itemFactors.select(F.col("id").alias("i"), F.col("features").cast("array<double>").alias("qf"))
-    users = base.users.drop("factors").join(user_ids, "user_id").join(uf, "u", "left").drop("u")
-    items = base.items.drop("factors").join(item_ids, "movie_id").join(itf, "i", "left").drop("i")
+    users = base.users.drop("factors").join(prep.user_ids, "user_id").join(uf, "u", "left").drop("u")
+    items = base.items.drop("factors").join(prep.item_ids, "movie_id").join(itf, "i", "left").drop("i")
 
     # ids whose rows all fell in the held-out tenth get a zero vector (no latent term)
     zeros = F.array_repeat(F.lit(0.0), n_factors)
