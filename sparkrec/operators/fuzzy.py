@@ -187,7 +187,7 @@ def close_matches(queries: DataFrame, titles: DataFrame, n: int = MAX_SUGGESTION
 
 
 def brute_force_matches(query_keys: list[str], title_keys: dict[str, int], n: int = MAX_SUGGESTIONS, cutoff: float = CUTOFF):
-    """Reference result over plain Python lists, for checking the blocked join."""
+    """Brute-force result over plain Python lists, for checking the blocked join."""
     out = []
     for qk in sorted(set(k for k in query_keys if k)):
         scored = [(ratio(c, qk), c) for c in title_keys if c]
