@@ -31,6 +31,7 @@ RATING_MIN, RATING_MAX = 0.5, 5.0
 N_FACTORS, ITERATIONS, REG = 150, 30, 0.02
 BIAS_PASSES = 10
 SHRINK_GRID = (0.0, 0.25, 0.5, 0.75, 1.0)
+ROWS_PER_BLOCK = 500
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -175,9 +176,13 @@ def fit_factor_model(
     prep = prepared or residuals(train, reg, seed, bias_passes, base)
     base, resid = prep.base, prep.rows
     fit_rows = resid.filter(~F.col("_hold"))
+    # one ALS block per core (a single wave of tasks), but no more blocks than the data fills
+    n_rows = fit_rows.count()
+    blocks = max(2, min(train.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_BLOCK))
     als = ALS(
         rank=n_factors, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="_res",
         nonnegative=False, implicitPrefs=False, coldStartStrategy="nan", seed=seed,
+        numUserBlocks=blocks, numItemBlocks=blocks,
         intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK",
     )
     fitted = als.fit(fit_rows.select("u", "i", "_res"))
