@@ -52,7 +52,7 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] = differs if name == "digest" else new[1:] | differs
         first = np.flatnonzero(new)
         sizes = pa.array(np.add.reduceat(table["size"].to_numpy(), first))
-        merged = table.take(pa.array(first)).set_column(table.schema.get_field_index("size"), "size", sizes)
+        merged = table.take(pa.array(first)).set_column(table.schema.get_field_index("size"), table.schema.field("size"), sizes)
         merged = merged.combine_chunks().to_batches()[0]
         yield merged.slice(0, merged.num_rows - 1)
         held = merged.slice(merged.num_rows - 1)
