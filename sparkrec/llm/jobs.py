@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from sparkrec.llm.exact_dedup import exact_duplicates
 from sparkrec.llm.packing import pack_documents
+from sparkrec.llm.quality import grade_documents, train_quality
 from sparkrec.llm.sentence_pieces import decode_ids, encode_texts
 from sparkrec.llm.sharding import assign_shards
 from sparkrec.llm.simhash_dedup import near_duplicates
 from sparkrec.llm.topk_search import exact_top_k
+from sparkrec.llm.toxicity import score_toxicity, train_toxicity
+from sparkrec.llm.training_sample import held_out
 
 SHARDS = 40
 NEIGHBOURS = 5
@@ -26,6 +29,8 @@ QUERY_STEP = 50
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
+TOXIC_FROM = 0.5
+GOOD_GRADE, GOOD_FROM = 1, 0.5
 
 
 def tokenizer_path(name: str) -> str:
@@ -71,3 +76,18 @@ def pack_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near-duplicates."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of every document to be toxic, learned outside a held-out fifth of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels")))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it is good enough to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    graded = grade_documents(docs, train_quality(docs, read_table(spark, data_dir, "labels"), "quality"), GOOD_GRADE)
+    return graded.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "expected_grade", "tail_probability",
+                         (F.col("tail_probability") >= GOOD_FROM).alias("kept"))
