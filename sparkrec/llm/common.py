@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkrec.session import scratch_path
 
+#: Stands for a missing document id where rows are ordered or joined by id.
+NO_ID = (1 << 63) - 1
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back.
@@ -24,10 +27,5 @@ def text_of(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"], F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z only; every other character stays as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm.exact_dedup import exact_duplicates
+from sparkrec.llm.license_scan import LEAST_COVER, scan_licenses
+from sparkrec.llm.line_dedup import remove_shared_passages
 from sparkrec.llm.packing import pack_documents
-from sparkrec.llm.quality import grade_documents, train_quality
+from sparkrec.llm.quality import grades, train_quality
 from sparkrec.llm.sentence_pieces import decode_ids, encode_texts
 from sparkrec.llm.sharding import assign_shards
 from sparkrec.llm.simhash_dedup import near_duplicates
 from sparkrec.llm.topk_search import exact_top_k
-from sparkrec.llm.toxicity import score_toxicity, train_toxicity
+from sparkrec.llm.toxicity import toxicity, train_toxicity
 from sparkrec.llm.training_sample import held_out
 
 SHARDS = 40
@@ -81,13 +83,29 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of every document to be toxic, learned outside a held-out fifth of the labels."""
     docs = read_table(spark, data_dir, "documents")
-    scores = score_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels")))
+    scores = docs.select("doc_id", toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels"))).alias("score"))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected quality grade of every document, and whether it is good enough to keep."""
     docs = read_table(spark, data_dir, "documents")
-    graded = grade_documents(docs, train_quality(docs, read_table(spark, data_dir, "labels"), "quality"), GOOD_GRADE)
-    return graded.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "expected_grade", "tail_probability",
-                         (F.col("tail_probability") >= GOOD_FROM).alias("kept"))
+    grade = grades(docs, train_quality(docs, read_table(spark, data_dir, "labels"), "quality"), GOOD_GRADE)
+    return docs.select("doc_id", grade.alias("grade")).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "grade.*").withColumn("kept", (F.col("tail_probability") >= GOOD_FROM))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the multi-line passages that earlier documents hold."""
+    return remove_shared_passages(read_table(spark, data_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document, with the best covered share of a template as score."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    starts, named = F.col("mentions.first_word"), F.array_distinct("mentions.label")
+    covered = F.filter("spans", lambda span: span["covered"] >= LEAST_COVER)
+    score = F.greatest(F.coalesce(F.array_max("spans.covered"), F.lit(0.0)), F.when(F.size("mentions") > 0, 1.0).otherwise(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("mentions").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.transform(covered, lambda span: span["label"]))), ",").alias("labels"), score.alias("score"))

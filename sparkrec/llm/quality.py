@@ -11,12 +11,11 @@ texts compare.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.chunk_table import TABLE_CHUNKS, text_groups
@@ -101,19 +100,20 @@ def train_quality(docs: DataFrame, ratings: DataFrame, grade: str) -> GradeModel
     return fit_cumulative_link(*features_of(docs, chosen, text_features))
 
 
-def grade_documents(docs: DataFrame, model: GradeModel, wanted: int) -> DataFrame:
-    """``docs`` with ``expected_grade`` and ``tail_probability``, the chance of at least ``wanted``.
+def grades(docs: DataFrame, model: GradeModel, wanted: int) -> Column:
+    """Struct of ``expected_grade`` and ``tail_probability``, the chance of at least ``wanted``, for each row of ``docs``.
 
-    Input columns of these names are replaced; all other columns and rows stay
-    as they are.  Null and empty texts have no evidence against them and are
-    graded at the origin of the scale, which lies between the grades.
+    Null and empty texts have no evidence for or against them and get what the
+    thresholds alone say of the scale's origin; repeated rows are graded one
+    by one.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
     cut = int(np.searchsorted(model.grades, wanted))
+    shapes = Shapes()
 
     @F.arrow_udf("struct<expected_grade: double, tail_probability: double>")
     def grade(texts: pa.Array) -> pa.Array:
-        model, shapes, scale = sent.value, Shapes(), []
+        model, scale = sent.value, []
         for _, part in text_groups(pa.record_batch([texts], names=["text"])):
             scale += [float(model.weights[f].mean()) if len(f) else 0.0 for f in (text_features(t, shapes) for t in part)]
         above = model.above(np.array(scale))
@@ -121,5 +121,4 @@ def grade_documents(docs: DataFrame, model: GradeModel, wanted: int) -> DataFram
         tail = np.hstack([np.ones((len(scale), 1)), above, np.zeros((len(scale), 1))])[:, min(cut, above.shape[1] + 1)]
         return pa.StructArray.from_arrays([pa.array(expected), pa.array(tail)], names=["expected_grade", "tail_probability"])
 
-    graded = docs.withColumn("__grade", grade(text_of(docs)))
-    return graded.withColumns({name: F.col("__grade")[name] for name in ("expected_grade", "tail_probability")}).drop("__grade")
+    return grade(text_of(docs))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.chunk_table import text_groups
-from sparkrec.llm.common import stored, text_of
+from sparkrec.llm.common import NO_ID, stored, text_of
 from sparkrec.llm.components import connected_components
 from sparkrec.operators.common import broadcast_if_small
 
@@ -99,16 +99,6 @@ def golay_keys(prints: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def _fingerprints(shingle_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in text_groups(batch):
-                prints = pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
-                yield pa.record_batch([part.column("doc_id"), prints], names=["doc_id", "print"])
-
-    return run
-
-
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     errors = golay_errors()
     for batch in batches:
@@ -137,6 +127,26 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     return pairs.select("a", "b").unionByName(stars).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, hash, print, component_id`` of every row; ``hash`` tells texts of one id apart."""
+    text = text_of(docs)
+    source = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("hash"), text.cast("binary").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_groups(batch):
+                prints = pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
+                yield pa.record_batch([part.column("doc_id"), part.column("hash"), prints], names=["doc_id", "hash", "print"])
+
+    prints = stored(source.mapInArrow(run, "doc_id bigint, hash bigint, print bigint"), "fingerprints")
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = stored(connected_components(close_pairs(distinct.select("print"))), "components").withColumnRenamed("node", "print")
+    linked = distinct.join(broadcast_if_small(roots), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    smallest = stored(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
+    groups = stored(linked.join(broadcast_if_small(smallest), "root").select("print", "root", "component_id"), "groups")
+    return prints.join(broadcast_if_small(groups), "print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per input row: ``doc_id, fingerprint, component_id``.
 
@@ -147,12 +157,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     two differing bits; null ids count only where a group has no other.
     Repeated rows are kept, and other columns are ignored.
     """
-    source = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).cast("binary").alias("text"))
-    prints = stored(source.mapInArrow(_fingerprints(shingle_words), "doc_id bigint, print bigint"), "fingerprints")
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = stored(connected_components(close_pairs(distinct.select("print"))), "components").withColumnRenamed("node", "print")
-    linked = distinct.join(broadcast_if_small(roots), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    smallest = stored(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
-    groups = stored(linked.join(broadcast_if_small(smallest), "root").select("print", "component_id"), "groups")
-    return prints.join(broadcast_if_small(groups), "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words).select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Rows without an id come last in their group, and rows of one id are ordered
+    by a hash of their text.  All columns stay as they are.
+    """
+    grouped = stored(_grouped(docs, shingle_words).select("root", F.coalesce("doc_id", F.lit(NO_ID)).alias("__id"), F.col("hash").alias("__hash")), "grouped-rows")
+    first = grouped.groupBy("root").agg(F.min("__id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
+    crowd = grouped.join(broadcast_if_small(stored(first, "group-heads")), "root")
+    # Only rows that carry their group's smallest id can stay; among several of them the smallest hash does.
+    heads = crowd.filter("__id = first_id").groupBy("root", "__id").agg(F.min("__hash").alias("__hash"), F.count("*").alias("rows"))
+    others = crowd.select("__id", "__hash").distinct().join(heads.select("__id", "__hash"), ["__id", "__hash"], "left_anti")
+    gone = broadcast_if_small(stored(others, "dropped-rows"))
+    repeated = broadcast_if_small(stored(heads.filter("rows > 1").select("__id", "__hash"), "repeated-rows"))
+
+    key = ["__id", "__hash"]
+    keyed = docs.withColumns({"__id": F.coalesce(docs["doc_id"].cast("bigint"), F.lit(NO_ID)), "__hash": F.xxhash64(text_of(docs))})
+    rest = keyed.join(gone, key, "left_anti")
+    once = rest.join(repeated, key, "left_semi").dropDuplicates(key)
+    return rest.join(repeated, key, "left_anti").unionByName(once).select(*docs.columns)

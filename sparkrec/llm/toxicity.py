@@ -9,13 +9,13 @@ step is taken back instead.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.chunk_table import TABLE_CHUNKS, text_groups
@@ -108,27 +108,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_positive_unlabelled(*features_of(docs, chosen, text_features), prior)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` for every row: the chance, from 0 to 1, that the whole text is toxic.
+def toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
+    """The chance, from 0 to 1, that the whole text of a row of ``docs`` is toxic.
 
-    Null and empty texts have no words and get the score of the bias alone.
-    Repeated rows are scored one by one; other columns are ignored.
+    Null and empty texts have no words and get the score of the bias alone;
+    repeated rows are scored one by one.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = sent.value.weights, sent.value.bias
-        known: dict[str, float] = {}
-        for batch in batches:
-            for part, texts in text_groups(batch):
-                logits = np.empty(len(texts))
-                for i, text in enumerate(texts):
-                    words = set(WORD.findall(text.lower()))
-                    for word in words.difference(known):
-                        known[word] = float(weights[word_features(word)].sum())
-                    logits[i] = bias + sum(map(known.__getitem__, sorted(words)))
-                    if len(known) > TABLE_CHUNKS:
-                        known.clear()
-                yield pa.record_batch([part.column("doc_id"), pa.array(_sigmoid(logits))], names=["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text")).mapInArrow(run, "doc_id bigint, score double")
+    known: dict[str, float] = {}
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        weights, logits = sent.value.weights, []
+        for _, part in text_groups(pa.record_batch([texts], names=["text"])):
+            if len(known) > TABLE_CHUNKS:
+                known.clear()
+            for text in part:
+                words = set(WORD.findall(text.lower()))
+                for word in words.difference(known):
+                    known[word] = float(weights[word_features(word)].sum())
+                logits.append(math.fsum(map(known.__getitem__, words)))
+        return pa.array(_sigmoid(np.array(logits) + sent.value.bias))
+
+    return score(text_of(docs))
