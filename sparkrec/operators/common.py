@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 # Above this estimated size a side is never hinted for broadcast; the join is
 # left to the planner (shuffle join with AQE skew splitting).
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Estimates of Parquet tables count compressed bytes, hence the headroom below
+# what executors could hold.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of the optimized plan of ``df``."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return 1 << 62
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
