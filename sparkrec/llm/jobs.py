@@ -29,7 +29,7 @@ QUERY_STEP = 50
 
 
 PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 TOXIC_FROM = 0.5
 GOOD_GRADE, GOOD_FROM = 1, 0.5

@@ -22,13 +22,14 @@ PARAGRAPH_CHARS = 300
 
 
 def _windows(lines: Column) -> Column:
-    """(first, last, text) of every two neighbouring lines, blank ones skipped, and of every long paragraph."""
-    filled = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("at"), line.alias("line"))), lambda x: F.trim(x["line"]) != "")
+    """(first, last, rolling hash) of every two neighbouring lines, blank ones skipped, and of every long paragraph."""
+    known = F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.length(line).alias("size"), F.xxhash64(line).alias("hash"), (F.trim(line) != "").alias("filled")))
+    filled = F.filter(known, lambda x: x["filled"])
     after = F.slice(filled, 2, F.greatest(F.size(filled) - 1, F.lit(0)))
-    window = lambda a, b, text: F.struct(a["at"].alias("first"), b["at"].alias("last"), text.alias("text"), F.xxhash64(F.xxhash64(a["line"]), F.xxhash64(b["line"])).alias("rolling"))
-    pairs = F.zip_with(F.slice(filled, 1, F.size(after)), after, lambda a, b: window(a, b, F.concat_ws("\n", a["line"], b["line"])))
-    paragraphs = F.transform(F.filter(filled, lambda x: F.length(x["line"]) >= PARAGRAPH_CHARS), lambda x: window(x, x, x["line"]))
-    return F.concat(F.filter(pairs, lambda w: F.length(w["text"]) >= PAIR_CHARS), paragraphs)
+    window = lambda a, b, size: F.struct(a["at"].alias("first"), b["at"].alias("last"), size.alias("size"), F.xxhash64(a["hash"], b["hash"]).alias("rolling"))
+    pairs = F.zip_with(F.slice(filled, 1, F.size(after)), after, lambda a, b: window(a, b, a["size"] + b["size"]))
+    paragraphs = F.transform(F.filter(filled, lambda x: x["size"] >= PARAGRAPH_CHARS), lambda x: window(x, x, x["size"]))
+    return F.concat(F.filter(pairs, lambda w: w["size"] >= PAIR_CHARS), paragraphs)
 
 
 def remove_shared_passages(docs: DataFrame) -> DataFrame:
@@ -41,22 +42,29 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
     stays null.  An input column named ``removed_lines`` is replaced; all other
     columns stay as they are.
     """
-    text = text_of(docs)
-    keyed = docs.select(F.coalesce(docs["doc_id"], F.lit(NO_ID)).alias("__id"), F.xxhash64(text).alias("__hash"), F.split(text, "\n").alias("lines"))
-    windows = keyed.select("__id", "__hash", F.explode(_windows(F.col("lines"))).alias("w")).select("__id", "__hash", "w.*")
-
+    keyed = docs.withColumns({"__id": F.coalesce(docs["doc_id"], F.lit(NO_ID)), "__hash": F.xxhash64(text_of(docs))})
+    lines = F.split(F.coalesce("text", F.lit("")), "\n").alias("__lines")
+    key = ["__id", "__hash"]
+    windows = keyed.select(*key, F.explode(_windows(lines)).alias("w")).select(*key, "w.first", "w.last", "w.rolling")
     shared = windows.groupBy("rolling").agg(F.min("__id").alias("owner"), F.max("__id").alias("other")).filter("owner < other").drop("other")
-    inside = stored(windows.join(broadcast_if_small(stored(shared, "shared-windows")), "rolling"), "shared-lines")
+    found = windows.join(broadcast_if_small(stored(shared, "shared-windows")), "rolling")
+    marks = found.groupBy(*key).agg(F.collect_set(F.struct("first", "last", "rolling", "owner")).alias("marks"))
+
+    # The text of shared windows alone is fetched and compared.
+    line = lambda at: F.col("__lines")[at]
+    with_text = F.transform("marks", lambda m: F.struct(
+        m["first"].alias("first"), m["last"].alias("last"), m["rolling"].alias("rolling"), m["owner"].alias("owner"), F.array(line(m["first"]), line(m["last"])).alias("text")))
+    inside = keyed.select(*key, "text").join(stored(marks, "marked-documents"), key).select(*key, "marks", lines)
+    inside = stored(inside.select(*key, F.explode(with_text).alias("w")).select(*key, "w.*"), "shared-lines")
     original = inside.filter("__id = owner").groupBy("rolling").agg(F.min("text").alias("original"))
-    copied = inside.filter("__id > owner").join(original, "rolling").filter("text = original")
-    spans = copied.groupBy("__id", "__hash").agg(F.array_distinct(F.flatten(F.collect_list(F.array("first", "last")))).alias("__gone"))
-
-    with_spans = docs.withColumns({"__id": F.coalesce(docs["doc_id"], F.lit(NO_ID)), "__hash": F.xxhash64(text)}).join(
-        broadcast_if_small(stored(spans, "removed-lines")), ["__id", "__hash"], "left")
-    lines = F.split("text", "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__gone")
-    cleaned = with_spans.withColumn("__lines", lines).withColumns({
-        "text": F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(rest, lambda i: F.col("__lines")[i]), "\n")),
-        "removed_lines": F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")),
+    copied = inside.filter("__id > owner").join(broadcast_if_small(stored(original, "original-lines")), "rolling").filter("text = original")
+    spans = copied.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list(F.array("first", "last")))).alias("__gone"))
+
+    marked = keyed.join(stored(spans, "removed-lines"), key, "left").withColumn("__lines", lines)
+    rest = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__gone")
+    untouched = F.col("__gone").isNull()
+    cleaned = marked.withColumns({
+        "text": F.when(untouched, F.col("text")).otherwise(F.array_join(F.transform(rest, line), "\n")),
+        "removed_lines": F.when(untouched, 0).otherwise(F.size("__gone")),
     })
     return cleaned.select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")

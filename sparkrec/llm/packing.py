@@ -9,14 +9,15 @@ so only the last sequence of a range is padded.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sparkrec.llm.chunk_table import ChunkTable, text_groups
 from sparkrec.llm.common import shuffle_partitions, text_of
@@ -30,8 +31,18 @@ SPREAD = 8.0
 TOKENS_SCHEMA = "doc_id bigint, key bigint, range int, ids binary"
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
+#: The usual split of byte-level BPE: contractions, then letters, digits or signs with one space before them, then spaces.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-def word_table(tokenizer: Tokenizer) -> ChunkTable:
+
+def byte_tokenizer(ranks_file: str) -> tiktoken.Encoding:
+    """The tokenizer of a file with one base64 token and its id per line; special tokens in a text are ordinary text."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def word_table(tokenizer: tiktoken.Encoding) -> ChunkTable:
     """A table of space-separated chunks for a byte-level BPE tokenizer.
 
     The split pattern of these tokenizers always starts a new token at a
@@ -44,14 +55,13 @@ def word_table(tokenizer: Tokenizer) -> ChunkTable:
         return [" " + first, *rest]
 
     def encode(chunks: list[str]) -> list[list[int]]:
-        plain = [chunk[1:] if chunk[0] == " " else " " + chunk for chunk in chunks]
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        return [tokenizer.encode_ordinary(chunk[1:] if chunk[0] == " " else " " + chunk) for chunk in chunks]
 
     def separable(chunk: str) -> bool:
         word = chunk[1:] if chunk[:1] == " " else chunk
         return word != "" and not word[0].isspace() and not word[-1].isspace()
 
-    return ChunkTable(split, encode, lambda text: tokenizer.encode(text, add_special_tokens=False).ids, separable)
+    return ChunkTable(split, encode, tokenizer.encode_ordinary, separable)
 
 
 def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -89,12 +99,11 @@ def curve_keys(ids: np.ndarray, sizes: np.ndarray, projection: np.ndarray) -> np
     return hilbert_key(cells, CELL_BITS)
 
 
-def _tokenise(tokenizer_file: str, borders: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenise(ranks_file: str, borders: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        tokenizer = byte_tokenizer(ranks_file)
         table = word_table(tokenizer)
-        projection = np.random.default_rng(0).standard_normal((tokenizer.get_vocab_size(), DIMENSIONS)).astype(np.float32)
+        projection = np.random.default_rng(0).standard_normal((tokenizer.n_vocab, DIMENSIONS)).astype(np.float32)
         for batch in batches:
             for part, texts in text_groups(batch):
                 ids, sizes = table.ids_of(texts)
@@ -130,7 +139,7 @@ def fill_sequences(batches: Iterator[pa.RecordBatch], length: int, first_sequenc
         position = end
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
@@ -144,8 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024) ->
     share = BORDER_SAMPLE * ranges / max(1, docs.count())
     sample = rows.sample(min(1.0, share), seed=0) if share < 1 else rows
     quantiles = F.percentile_approx("key", F.array(*[F.lit(i / ranges) for i in range(1, ranges)]), 100 * ranges)
-    borders = sample.mapInArrow(_tokenise(tokenizer_file, []), TOKENS_SCHEMA).agg(quantiles.alias("b")).first()["b"] if ranges > 1 else []
-    placed = rows.mapInArrow(_tokenise(tokenizer_file, list(borders or [])), TOKENS_SCHEMA).repartitionById(ranges, F.col("range"))
+    borders = sample.mapInArrow(_tokenise(ranks_file, []), TOKENS_SCHEMA).agg(quantiles.alias("b")).first()["b"] if ranges > 1 else []
+    placed = rows.mapInArrow(_tokenise(ranks_file, list(borders or [])), TOKENS_SCHEMA).repartitionById(ranges, F.col("range"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fill_sequences(batches, length, TaskContext.get().partitionId() << 32)
