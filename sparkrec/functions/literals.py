@@ -27,7 +27,8 @@ DECODED = T.StructType([
 def _text(value):
     if value is None:
         return None
-    return value if isinstance(value, str) else str(value)
+    # Escapes can spell UTF-16 halves: pairs become one character, lone halves a replacement mark.
+    return str(value).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def decode_cell(cell):

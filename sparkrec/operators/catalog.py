@@ -60,7 +60,7 @@ def clean_meta(raw_meta: DataFrame) -> DataFrame:
         F.coalesce("overview", F.lit("")).alias("overview"),
         release_year(F.col("release_date")).alias("year"),
         number_or_zero(F.col("vote_average")).alias("vote_average"),
-        number_or_zero(F.col("vote_count")).cast("long").alias("vote_count"),
+        F.coalesce(number_or_zero(F.col("vote_count")).try_cast("long"), F.lit(0)).alias("vote_count"),
         number_or_zero(F.col("popularity")).alias("popularity"),
         names_of(decode_entries(F.col("genres"))["entries"]).alias("genres"),
         F.struct("src_file", "src_row").alias("meta_order"),

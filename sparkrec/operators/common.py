@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 # Above this estimated size a side is never hinted for broadcast; the join is
 # left to the planner (shuffle join with AQE skew splitting).
 # Estimates of Parquet tables count compressed bytes, hence the headroom below
@@ -22,6 +24,18 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Dat
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared scratch folder and read back.
+
+    Later steps read the table instead of computing ``df`` again, a lost
+    executor costs no more than its own tasks, and the planner knows the size.
+    Unlike a cached frame it is never reused for a later job over changed input.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows per group under a total order, numbered from 1.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import WORD_TOKEN, ws_tokens
-from .common import broadcast_if_small, top_k_per_group
+from .common import broadcast_if_small, stored, top_k_per_group
 
 MAX_FEATURES = 20000
 MIN_DF = 2
@@ -114,10 +114,10 @@ class ContentIndex:
 def fit_content_index(
     documents: DataFrame, stop_words: list[str] | None = None, min_df: int = MIN_DF, max_features: int | None = MAX_FEATURES
 ) -> ContentIndex:
-    counts = document_terms(documents, stop_words).persist()
+    counts = stored(document_terms(documents, stop_words), "term-counts")
     n_docs = documents.count()
-    vocab = vocabulary(counts, n_docs, min_df, max_features).persist()
-    return ContentIndex(documents, vocab, tfidf_weights(counts, vocab).persist(), n_docs)
+    vocab = stored(vocabulary(counts, n_docs, min_df, max_features), "vocabulary")
+    return ContentIndex(documents, vocab, stored(tfidf_weights(counts, vocab), "tfidf"), n_docs)
 
 
 BLOCK_DOCS = 512

@@ -18,20 +18,22 @@ An unseen user or film contributes neither its bias nor the dot product.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import broadcast_if_small
+from .common import broadcast_if_small, stored
 from .ranking import dense_index
 
 RATING_MIN, RATING_MAX = 0.5, 5.0
 N_FACTORS, ITERATIONS, REG = 150, 30, 0.02
 BIAS_PASSES = 10
 SHRINK_GRID = (0.0, 0.25, 0.5, 0.75, 1.0)
-ROWS_PER_BLOCK = 500
+# ALS blocks of users and of films; the starting factors are drawn per block, so the model depends on it.
+ALS_BLOCKS = 10
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -82,16 +84,15 @@ def fit_biases(train: DataFrame, reg: float = REG, passes: int = BIAS_PASSES) ->
     """Global mean and alternating user and film biases (no factors).
 
     Passes are chained lazily and run as one job per ``CHECKPOINT_EVERY``
-    passes; at each cut the user biases are persisted and checkpointed to the
-    shared checkpoint folder, which bounds the lineage a lost executor replays.
+    passes; at each cut the user biases are written to the shared scratch
+    folder, which bounds the lineage a lost executor replays.
     """
-    t = train.select("user_id", "movie_id", "rating").persist()
+    t = stored(train.select("user_id", "movie_id", "rating"), "train")
     mu_row = t.agg(F.avg("rating").alias("mu")).first()
     mu = float(mu_row["mu"]) if mu_row and mu_row["mu"] is not None else 0.0
     users = t.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings")).withColumn("bias", F.lit(0.0))
     items = None
     shrink = 1.0 + reg
-    held: list[DataFrame] = []
     for p in range(passes):
         ub = broadcast_if_small(users.select("user_id", F.col("bias").alias("b_u")))
         items = t.join(ub, "user_id").groupBy("movie_id").agg(
@@ -99,15 +100,14 @@ def fit_biases(train: DataFrame, reg: float = REG, passes: int = BIAS_PASSES) ->
             F.count(F.lit(1)).alias("n_ratings"),
         )
         if p == passes - 1:
-            items = items.persist()
-            held.append(items)
+            items = stored(items, "film-biases")
         ib = broadcast_if_small(items.select("movie_id", F.col("bias").alias("b_i")))
         users = t.join(ib, "movie_id").groupBy("user_id").agg(
             (F.sum(F.col("rating") - F.lit(mu) - F.col("b_i")) / (F.count(F.lit(1)) * F.lit(shrink))).alias("bias"),
             F.count(F.lit(1)).alias("n_ratings"),
         )
         if (p + 1) % CHECKPOINT_EVERY == 0 or p == passes - 1:
-            users = _cut(users, held)
+            users = stored(users, "user-biases")
     if items is None:
         items = t.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings")).withColumn("bias", F.lit(0.0))
     none = F.lit(None).cast("array<double>")
@@ -118,14 +118,6 @@ def fit_biases(train: DataFrame, reg: float = REG, passes: int = BIAS_PASSES) ->
     )
 
 
-def _cut(df: DataFrame, held: list) -> DataFrame:
-    """Persist, then checkpoint (the checkpoint write reads the cache instead of recomputing)."""
-    cached = df.persist()
-    out = cached.checkpoint()
-    cached.unpersist()
-    return out
-
-
 def predict(pairs: DataFrame, model: FactorModel, out: str = "prediction") -> DataFrame:
     """Adds the clipped prediction; unseen ids drop their bias and the dot product."""
     u = model.users.select("user_id", F.col("bias").alias("_bu"), F.col("factors").alias("_pu"))
@@ -139,86 +131,83 @@ def predict(pairs: DataFrame, model: FactorModel, out: str = "prediction") -> Da
 
 @dataclass
 class Residuals:
-    """Training rows prepared for the latent stage: dense ids, bias residuals, a held-out flag."""
+    """Training rows prepared for the latent stage: dense ids and bias residuals."""
 
     base: FactorModel
     user_ids: DataFrame
     item_ids: DataFrame
-    rows: DataFrame  # user_id, movie_id, rating, u, i, _res, _hold
+    rows: DataFrame  # u, i, _res
 
 
-def residuals(train: DataFrame, reg: float = REG, seed: int = 42, bias_passes: int = BIAS_PASSES,
+def residuals(train: DataFrame, reg: float = REG, bias_passes: int = BIAS_PASSES,
               base: FactorModel | None = None) -> Residuals:
-    """Biases, id dictionaries and residuals of the training rows (persisted for reuse)."""
+    """Biases, id dictionaries and residuals of the training rows (stored for reuse)."""
     base = base or fit_biases(train, reg=reg, passes=bias_passes)
     t = train.select("user_id", "movie_id", "rating")
-    user_ids = dense_index(t, "user_id", "u").persist()
-    item_ids = dense_index(t, "movie_id", "i").persist()
+    user_ids = stored(dense_index(t, "user_id", "u"), "user-ids")
+    item_ids = stored(dense_index(t, "movie_id", "i"), "film-ids")
     ub = base.users.select("user_id", F.col("bias").alias("_bu"))
     ib = base.items.select("movie_id", F.col("bias").alias("_bi"))
     resid = t.join(ub, "user_id").join(broadcast_if_small(ib), "movie_id").withColumn(
         "_res", F.col("rating") - F.lit(base.mu) - F.col("_bu") - F.col("_bi")
     )
     resid = resid.join(user_ids, "user_id").join(broadcast_if_small(item_ids), "movie_id")
-    resid = resid.withColumn("_hold", F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id", "rating"), F.lit(10)) == 0)
-    return Residuals(base, user_ids, item_ids, resid.persist())
+    return Residuals(base, user_ids, item_ids, stored(resid.select("u", "i", "_res"), "residuals"))
 
 
 def fit_factor_model(
     train: DataFrame, n_factors: int = N_FACTORS, iterations: int = ITERATIONS, reg: float = REG,
-    seed: int = 42, bias_passes: int = BIAS_PASSES, base: FactorModel | None = None, prepared: Residuals | None = None,
+    seed: int = 42, bias_passes: int = BIAS_PASSES, base: FactorModel | None = None, prepared: Residuals | None = None, shrink: float | None = None,
 ) -> FactorModel:
-    """Biases on all training rows, ALS factors on their residuals, shrink chosen on a held-out tenth.
+    """Biases and ALS factors of their residuals, both fitted on all training rows.
 
-    ``base`` may pass an already fitted bias model of the same rows and reg, and
-    ``prepared`` the residuals of the same rows (both are reused by grid search).
+    The latent term is scaled by ``shrink``.  Without one, a trial model fitted
+    on nine tenths of the rows picks it on the last tenth, which neither the
+    trial's biases nor its factors have seen.  ``base`` may pass a bias model of
+    the same rows and reg, ``prepared`` their residuals (grid search reuses them).
     """
-    prep = prepared or residuals(train, reg, seed, bias_passes, base)
-    base, resid = prep.base, prep.rows
-    fit_rows = resid.filter(~F.col("_hold"))
-    # one ALS block per core (a single wave of tasks), but no more blocks than the data fills
-    n_rows = fit_rows.count()
-    blocks = max(2, min(train.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_BLOCK))
+    if shrink is None:
+        rows = train.select("user_id", "movie_id", "rating")
+        held = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id", "rating"), F.lit(10)) == 0
+        trial = fit_factor_model(rows.filter(~held), n_factors, iterations, reg, seed, bias_passes, shrink=1.0)
+        shrink = _choose_shrink(rows.filter(held), trial)
+    prep = prepared or residuals(train, reg, bias_passes, base)
+    base = prep.base
     als = ALS(
         rank=n_factors, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="_res",
         nonnegative=False, implicitPrefs=False, coldStartStrategy="nan", seed=seed,
-        numUserBlocks=blocks, numItemBlocks=blocks,
+        numUserBlocks=ALS_BLOCKS, numItemBlocks=ALS_BLOCKS,
         intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK",
     )
-    fitted = als.fit(fit_rows.select("u", "i", "_res"))
-    uf = fitted.userFactors.select(F.col("id").alias("u"), F.col("features").cast("array<double>").alias("pf"))
-    itf = fitted.itemFactors.select(F.col("id").alias("i"), F.col("features").cast("array<double>").alias("qf"))
-    users = base.users.drop("factors").join(prep.user_ids, "user_id").join(uf, "u", "left").drop("u")
-    items = base.items.drop("factors").join(prep.item_ids, "movie_id").join(itf, "i", "left").drop("i")
-
-    # ids whose rows all fell in the held-out tenth get a zero vector (no latent term)
-    zeros = F.array_repeat(F.lit(0.0), n_factors)
-    users = users.withColumn("pf", F.coalesce("pf", zeros))
-    items = items.withColumn("qf", F.coalesce("qf", zeros))
-    held = resid.filter(F.col("_hold")).select("user_id", "movie_id", "rating")
-    alpha = _choose_shrink(held, base.mu, users, items)
-    scale = lambda c: F.when(F.col(c).isNotNull(), F.transform(F.col(c), lambda x: x * F.lit(alpha)))
-    users = users.select("user_id", "bias", "n_ratings", F.col("pf").alias("factors")).persist()
-    items = items.select("movie_id", "bias", "n_ratings", scale("qf").alias("factors")).persist()
-    return FactorModel(base.mu, users, items)
-
-
-def _choose_shrink(held: DataFrame, mu: float, users: DataFrame, items: DataFrame) -> float:
-    if held.limit(1).count() == 0:
-        return 0.0
-    u = users.select("user_id", F.col("bias").alias("_bu"), F.col("pf").alias("_pu"))
-    i = items.select("movie_id", F.col("bias").alias("_bi"), F.col("qf").alias("_qi"))
-    j = held.join(u, "user_id", "left").join(i, "movie_id", "left")
+    fitted = als.fit(prep.rows)
+    uf = fitted.userFactors.select(F.col("id").alias("u"), F.col("features").cast("array<double>").alias("factors"))
+    itf = fitted.itemFactors.select(F.col("id").alias("i"), F.transform(F.col("features").cast("array<double>"), lambda x: x * F.lit(shrink)).alias("factors"))
+    users = base.users.drop("factors").join(prep.user_ids, "user_id").join(uf, "u")
+    items = base.items.drop("factors").join(prep.item_ids, "movie_id").join(itf, "i")
+    return FactorModel(
+        base.mu,
+        stored(users.select("user_id", "bias", "n_ratings", "factors"), "user-factors"),
+        stored(items.select("movie_id", "bias", "n_ratings", "factors"), "film-factors"),
+    )
+
+
+def _choose_shrink(held: DataFrame, trial: FactorModel) -> float:
+    """The scale of the latent term with the least squared error on ``held``, or 0.
+
+    A scale counts only if it beats the biases by more than the standard error
+    of the difference.
+    """
+    u = trial.users.select("user_id", F.col("bias").alias("_bu"), F.col("factors").alias("_pu"))
+    i = trial.items.select("movie_id", F.col("bias").alias("_bi"), F.col("factors").alias("_qi"))
+    j = held.join(u, "user_id", "left").join(broadcast_if_small(i), "movie_id", "left")
     latent = F.when(F.col("_pu").isNotNull() & F.col("_qi").isNotNull(), dot(F.col("_pu"), F.col("_qi"))).otherwise(0.0)
-    base = F.lit(mu) + F.coalesce("_bu", F.lit(0.0)) + F.coalesce("_bi", F.lit(0.0))
-    errs = []
-    for a in SHRINK_GRID:
-        pred = F.least(F.greatest(base + F.lit(a) * latent, F.lit(RATING_MIN)), F.lit(RATING_MAX))
-        errs.append(F.avg((pred - F.col("rating")) ** 2).alias(f"e{len(errs)}"))
-    row = j.agg(*errs).first()
-    scores = [row[f"e{k}"] for k in range(len(SHRINK_GRID))]
-    best = min(range(len(SHRINK_GRID)), key=lambda k: (scores[k], k))
-    return float(SHRINK_GRID[best])
+    base = F.lit(trial.mu) + F.coalesce("_bu", F.lit(0.0)) + F.coalesce("_bi", F.lit(0.0))
+    error = lambda scale: (F.least(F.greatest(base + F.lit(scale) * F.col("_latent"), F.lit(RATING_MIN)), F.lit(RATING_MAX)) - F.col("rating")) ** 2
+    gains = {scale: error(0.0) - error(scale) for scale in SHRINK_GRID if scale}
+    row = j.withColumn("_latent", latent).agg(F.count("*").alias("n"), *[
+        f(gain).alias(f"{name}{scale}") for scale, gain in gains.items() for name, f in (("mean", F.avg), ("spread", F.stddev))]).first()
+    sure = [(row[f"mean{s}"], s) for s in gains if row["n"] > 1 and row[f"mean{s}"] > row[f"spread{s}"] / math.sqrt(row["n"])]
+    return float(max(sure)[1]) if sure else 0.0
 
 
 def id_dictionary(df: DataFrame, col: str) -> DataFrame:

@@ -16,33 +16,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .prepare import PREPARED_RATINGS_SQL
+from .common import stored
 from .ranking import split_at
 
 ROW_COLS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def _timed(rows: DataFrame) -> DataFrame:
+    """``rated_at`` as microseconds since 1970, which no session time zone can shift on its way through a literal."""
+    return rows.withColumn("rated_at", F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, rated_at)"))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    """``rated_at`` as a time again."""
+    return rows.withColumn("rated_at", F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, cast(rated_at as decimal(24, 0)) / 1000000)"))
+
+
 def _exact(n: int, share: float) -> Fraction:
     return Fraction(str(share)) * n
 
 
 def random_split(prepared: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Rows with ``part``: exactly ceil(n * test_share) 'test' rows chosen by a seeded hash."""
-    rows = prepared.select(*ROW_COLS)
+    rows = stored(prepared.select(*ROW_COLS), "prepared")
     n = rows.count()
     n_test = math.ceil(_exact(n, test_share))
     keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *ROW_COLS))
-    out = split_at(keyed, ["_h"] + ROW_COLS, n_test, "test", "train")
-    return out.select(*ROW_COLS, "part")
+    out = split_at(_timed(keyed), ["_h"] + ROW_COLS, n_test, "test", "train")
+    return _dated(out).select(*ROW_COLS, "part")
 
 
 def temporal_split(prepared: DataFrame, test_ratio: float = 0.2) -> DataFrame:
     """Rows with ``part``: the first floor(n * (1 - test_ratio)) by (rated_at, user, film, rating) train."""
-    rows = prepared.select(*ROW_COLS)
+    rows = stored(prepared.select(*ROW_COLS), "prepared")
     n = rows.count()
     n_train = math.floor(_exact(n, 1) - _exact(n, test_ratio))
     order = ["rated_at", "user_id", "movie_id", "rating"]
-    out = split_at(rows, order, n_train, "train", "test")
-    return out.select(*ROW_COLS, "part")
+    out = split_at(_timed(rows), order, n_train, "train", "test")
+    return _dated(out).select(*ROW_COLS, "part")
 
 
 def fold_column(df: DataFrame, n_folds: int = 3, seed: int = 42, cols: list[str] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import title_key
 from ..operators import catalog as cat
 from ..session import ship_package
+from ..operators.common import stored
 from ..operators import content, fuzzy, prepare, profiles, title_recs
 from ..sources import ratings as rsrc
 from ..sources.tables import read_table
@@ -65,9 +66,9 @@ class Dataset:
 
     @cached_property
     def catalog_build(self) -> cat.CatalogBuild:
-        """The fused catalog, persisted: every catalog job reads it several times."""
+        """The fused catalog, stored: every catalog job reads it several times."""
         build = cat.build_catalog(self.raw_meta, self.raw_credits, self.raw_keywords)
-        build.fused = build.fused.persist()
+        build.fused = stored(build.fused, "catalog")
         return build
 
     @cached_property
@@ -122,13 +123,13 @@ class Dataset:
 
     @cached_property
     def fuzzy_matches(self) -> DataFrame:
-        """Close titles of unmatched requests, persisted: several jobs read them."""
-        return fuzzy.close_matches(title_recs.unmatched_queries(self.resolved_requests), self.title_index).persist()
+        """Close titles of unmatched requests, stored: several jobs read them."""
+        return stored(fuzzy.close_matches(title_recs.unmatched_queries(self.resolved_requests), self.title_index), "close-titles")
 
     @cached_property
     def title_choices(self) -> DataFrame:
-        """Match type and seed per request, persisted: answers read it twice."""
-        return title_recs.choose_seeds(self.resolved_requests, self.fuzzy_matches).persist()
+        """Match type and seed per request, stored: answers read it twice."""
+        return stored(title_recs.choose_seeds(self.resolved_requests, self.fuzzy_matches), "title-choices")
 
     # taste profiles
     @cached_property
@@ -137,8 +138,8 @@ class Dataset:
 
     @cached_property
     def history_rows(self) -> DataFrame:
-        """User history joined to the catalog, persisted for the breakdowns."""
-        return profiles.with_films(self.user_history, self.catalog).persist()
+        """User history joined to the catalog, stored for the breakdowns."""
+        return stored(profiles.with_films(self.user_history, self.catalog), "histories")
 
     @cached_property
     def profile_history(self) -> DataFrame:

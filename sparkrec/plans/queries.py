@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import popularity as pop
 from ..operators import content, evaluate, factors, hybrid, neighbours, prepare, profiles, sentiment, split, stats, title_recs
+from ..operators.common import stored
 from ..sources import ratings as rsrc
 from ..session import scratch_path
 from ..sources.tables import table_path
@@ -264,7 +265,7 @@ def _recommend_by_title(spark: SparkSession, data_dir: str, k: int) -> DataFrame
     ds = Dataset(spark, data_dir)
     choices = ds.title_choices
     seeds = choices.filter(F.col("seed_id").isNotNull()).select("seed_id").distinct()
-    lists = content.neighbours(ds.content_index, seeds, k).persist()
+    lists = stored(content.neighbours(ds.content_index, seeds, k), "neighbours")
     explained = content.explanations(lists, ds.documents)
     return title_recs.recommend_by_title(choices, lists, explained, ds.catalog, cat.trending(ds.catalog))
 
@@ -348,7 +349,7 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _temporal_parts(spark: SparkSession, data_dir: str):
-    parts = split.temporal_split(Dataset(spark, data_dir).prepared).persist()
+    parts = stored(split.temporal_split(Dataset(spark, data_dir).prepared), "split")
     train = parts.filter(F.col("part") == "train").drop("part")
     test = parts.filter(F.col("part") == "test").drop("part")
     return train, test
@@ -374,9 +375,14 @@ def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.precision_recall_at_k(score_pairs(spark, data_dir))
 
 
-def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trained model as rows; stages persist under the shared checkpoint folder."""
-    return training.training_job(spark, data_dir).model().rows()
+def train_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """The trained model as rows.
+
+    ``settings`` are those of ``TrainingJob``, such as tuned values of
+    ``n_factors``, ``iterations`` and ``reg``.  With an ``out_dir`` the stages
+    stay there, and a job that was stopped resumes after the last finished one.
+    """
+    return training.training_job(spark, data_dir, out_dir, **settings).model().rows()
 
 
 def evaluate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,10 +463,10 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | No
 def _hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     model = training.training_job(spark, data_dir).model()
-    scores = _sentiment(ds).score(ds.catalog).persist()
+    scores = stored(_sentiment(ds).score(ds.catalog), "sentiment")
     exact = ds.resolved_requests.filter(F.col("matched")).select("request_id", "user_id", F.col("content_id").alias("seed_id"))
     seeds = exact.select("seed_id").distinct()
-    cands = content.neighbours(ds.content_index, seeds, hybrid.CANDIDATES).persist()
+    cands = stored(content.neighbours(ds.content_index, seeds, hybrid.CANDIDATES), "candidates")
     id_map = title_recs.content_to_movie_ids(ds.catalog, ds.links)
     return hybrid.hybrid_rank(exact, cands, id_map, model, scores, ds.catalog)
 

@@ -20,7 +20,7 @@ def spark():
     builder = SparkSession.builder.master("local[*]").appName("sparkrec-tests")
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
-    session = builder.config("spark.sql.shuffle.partitions", "8").getOrCreate()
+    session = builder.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     ship_package(session)
     from sparkrec.session import checkpoint_root
