@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm import jobs
-from sparkrec.llm.common import stored
 from sparkrec.llm.line_dedup import remove_shared_passages
 from sparkrec.llm.packing import pack_documents
 from sparkrec.llm.quality import grades, train_quality
 from sparkrec.llm.simhash_dedup import drop_near_duplicates
 from sparkrec.llm.toxicity import toxicity, train_toxicity
+from sparkrec.operators.common import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

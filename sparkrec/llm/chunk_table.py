@@ -61,7 +61,7 @@ class ChunkTable:
         self._learn(set(chunks))
         at = np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))
         starts, lengths = np.array(self.starts)[at], np.array(self.lengths)[at]
-        ends = np.cumsum([len(part) for part in parts])
+        ends = np.cumsum(np.array([len(part) for part in parts], np.int64))
         odd = np.unique(np.searchsorted(ends, np.flatnonzero(lengths < 0), side="right"))
         if len(odd):
             return self._with_whole(texts, set(odd.tolist()))

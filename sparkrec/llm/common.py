@@ -1,27 +1,14 @@
-"""Helpers shared by the corpus operators."""
+"""Text, id and partition helpers of the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.session import scratch_path
-
 #: Stands for a missing document id where rows are ordered or joined by id.
 NO_ID = (1 << 63) - 1
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared scratch folder and read back.
-
-    Later steps read the table instead of computing ``df`` again, a lost
-    executor costs no more than its own tasks, and the planner knows the size.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_of(docs: DataFrame) -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(docs["text"], F.lit(""))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sparkrec.operators.common import stored
 
-from sparkrec.llm.common import stored
 
 
 def _with_least(links: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.common import shuffle_partitions, stored, text_of
-from sparkrec.operators.common import broadcast_if_small
+from sparkrec.llm.common import shuffle_partitions, text_of
+from sparkrec.operators.common import broadcast_if_small, stored
 
 FAN_IN = 8
 WHITE_SPACE = " \n\t\r\x0b\x0c"

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.common import NO_ID, stored, text_of
-from sparkrec.operators.common import broadcast_if_small
+from sparkrec.llm.common import NO_ID, text_of
+from sparkrec.operators.common import broadcast_if_small, stored
 
 #: Two neighbouring lines shorter than this together may repeat by chance and prove nothing.
 PAIR_CHARS = 40

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrec.llm.common import stored, text_of
-from sparkrec.operators.common import broadcast_if_small
+from sparkrec.llm.common import text_of
+from sparkrec.operators.common import broadcast_if_small, stored
 
 BUCKET_ROWS = 20_000
 COPY_BLOCK = 65_536

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.chunk_table import text_groups
-from sparkrec.llm.common import NO_ID, stored, text_of
+from sparkrec.llm.common import NO_ID, text_of
 from sparkrec.llm.components import connected_components
-from sparkrec.operators.common import broadcast_if_small
+from sparkrec.operators.common import broadcast_if_small, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2

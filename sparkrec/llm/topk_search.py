@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.common import shuffle_partitions, stored
-from sparkrec.operators.common import broadcast_if_small, top_k_per_group
+from sparkrec.llm.common import shuffle_partitions
+from sparkrec.operators.common import broadcast_if_small, stored, top_k_per_group
 
 SHARD_ROWS = 16_384
 TILE_ROWS = 512
