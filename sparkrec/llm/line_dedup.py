@@ -50,17 +50,18 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
     found = windows.join(broadcast_if_small(stored(shared, "shared-windows")), "rolling")
     marks = found.groupBy(*key).agg(F.collect_set(F.struct("first", "last", "rolling", "owner")).alias("marks"))
 
+    # These tables grow with the corpus, so documents meet them in merge joins at every size.
     # The text of shared windows alone is fetched and compared.
     line = lambda at: F.col("__lines")[at]
     with_text = F.transform("marks", lambda m: F.struct(
         m["first"].alias("first"), m["last"].alias("last"), m["rolling"].alias("rolling"), m["owner"].alias("owner"), F.array(line(m["first"]), line(m["last"])).alias("text")))
-    inside = keyed.select(*key, "text").join(stored(marks, "marked-documents"), key).select(*key, "marks", lines)
+    inside = keyed.select(*key, "text").join(stored(marks, "marked-documents").hint("merge"), key).select(*key, "marks", lines)
     inside = stored(inside.select(*key, F.explode(with_text).alias("w")).select(*key, "w.*"), "shared-lines")
     original = inside.filter("__id = owner").groupBy("rolling").agg(F.min("text").alias("original"))
     copied = inside.filter("__id > owner").join(broadcast_if_small(stored(original, "original-lines")), "rolling").filter("text = original")
     spans = copied.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list(F.array("first", "last")))).alias("__gone"))
 
-    marked = keyed.join(stored(spans, "removed-lines"), key, "left").withColumn("__lines", lines)
+    marked = keyed.join(stored(spans, "removed-lines").hint("merge"), key, "left").withColumn("__lines", lines)
     rest = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__gone")
     untouched = F.col("__gone").isNull()
     cleaned = marked.withColumns({
