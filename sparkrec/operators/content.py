@@ -7,10 +7,8 @@ then the ``max_features`` with the highest total count (ties by term).
 Weights are ``count * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per
 document, with N counting every document, termless ones included.
 
-Neighbour search never builds the N x N similarity matrix: the weights of
-the distinct seeds are joined to all weights on the term, products are
-summed per (seed, film) with map-side combine, and a per-seed top-k cuts the
-result.  AQE splits the join partitions of very common terms.
+Neighbour search never stores the N x N similarity matrix: blocks of seeds
+meet blocks of films, and each pairing keeps the best few films per seed.
 """
 
 from __future__ import annotations
@@ -28,6 +26,7 @@ MAX_FEATURES = 20000
 MIN_DF = 2
 TOP_K = 10
 NO_SHARED_TOKENS = "general thematic similarity"
+LEAST_SCORE = 0.1  # approximate search finds every film that scores this much
 SCORE_DIGITS = 9  # sums are rounded this far before ranking so ties do not depend on addition order
 
 
@@ -121,37 +120,19 @@ def fit_content_index(
 
 
 BLOCK_DOCS = 512
-# The term join is used while it emits fewer rows than this share of seeds x films.
-TERM_JOIN_SHARE = 0.05
 
 
-def neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K, method: str = "auto") -> DataFrame:
+def neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K) -> DataFrame:
     """(seed_id, rank, content_id, score): the k most similar other films per seed.
 
-    Two exact plans compute the positive scores.  The term join pairs the
-    seeds' postings with all postings of the same term; its output is
-    sum over terms of (seeds with the term) x (films with the term), which
-    per-term counts give before anything runs.  When that is a large share
-    of seeds x films (common terms), seed blocks meet film blocks instead and
-    each pairing is scored with one gather-and-sum in NumPy, keeping k per
-    seed and block.  Films sharing no term score 0 and fill short lists in
-    content_id order; the k + 1 smallest ids (a bounded list) are the only
-    fill candidates needed.
+    Seed blocks meet film blocks, each pairing is scored with one
+    gather-and-sum in NumPy, and only k films per seed leave a pairing.  Films
+    sharing no term score 0 and fill short lists in content_id order; the
+    k + 1 smallest ids (a bounded list) are the only fill candidates needed.
     """
     seed_ids = seeds.select(F.col("seed_id").cast("long")).distinct()
-    w = index.weights
-    seed_w = w.join(seed_ids, w.content_id == seed_ids.seed_id, "inner").select(
-        "seed_id", "term", F.col("weight").alias("ws")
-    )
-    if method == "auto":
-        method = _choose_method(index, seed_w)
     order = [F.desc("_s"), F.asc("content_id")]
-    if method == "terms":
-        pairs = seed_w.join(w, "term").filter(F.col("content_id") != F.col("seed_id"))
-        scores = pairs.groupBy("seed_id", "content_id").agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
-        best = top_k_per_group(scores.withColumn("_s", F.round("score", SCORE_DIGITS)), ["seed_id"], order, k).drop("rank")
-    else:
-        best = _blocked_scores(index, seed_ids, k).withColumn("_s", F.round("score", SCORE_DIGITS))
+    best = _blocked_scores(index, seed_ids, k).withColumn("_s", F.round("score", SCORE_DIGITS))
 
     fill_ids = [r["content_id"] for r in index.documents.select("content_id").orderBy("content_id").limit(k + 1).collect()]
     fill = seed_ids.select(
@@ -165,15 +146,6 @@ def neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K, method: st
     return ranked.select("seed_id", F.col("rank").cast("int").alias("rank"), "content_id", "score")
 
 
-def _choose_method(index: ContentIndex, seed_w: DataFrame) -> str:
-    per_term = seed_w.groupBy("term").agg(F.count(F.lit(1)).alias("s"))
-    est = per_term.join(broadcast_if_small(index.vocab.select("term", "df")), "term").agg(
-        F.sum(F.col("s") * F.col("df")).alias("rows"), F.countDistinct("term").alias("t")
-    ).first()["rows"] or 0
-    n_seeds = seed_w.select("seed_id").distinct().count()
-    return "terms" if est <= TERM_JOIN_SHARE * n_seeds * max(index.n_documents, 1) else "blocks"
-
-
 def _blocked_scores(index: ContentIndex, seed_ids: DataFrame, k: int) -> DataFrame:
     """(seed_id, content_id, score) for up to k positive-score films per seed and film block."""
     import math
@@ -254,17 +226,20 @@ def explanations(pairs: DataFrame, documents: DataFrame, top_terms: int = 6) ->
     )
 
 
-def approximate_neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K, seed_terms: int = 48) -> DataFrame:
-    """Neighbours from candidates sharing one of the seed's ``seed_terms`` heaviest terms.
+def approximate_neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K, least_score: float = LEAST_SCORE) -> DataFrame:
+    """Neighbours that are complete for every film scoring ``least_score`` or more.
 
-    Candidate generation probes only the seed's strongest postings; every
-    candidate is then scored with the exact cosine over all shared terms.
+    Terms of a seed are probed from the heaviest down until the norm of the
+    rest falls below ``least_score``.  Films have unit norm, so one that shares
+    only the rest scores less than that.  Every candidate is scored with the
+    exact cosine over all shared terms.
     """
     seed_ids = seeds.select(F.col("seed_id").cast("long")).distinct()
     w = index.weights
     seed_all = w.join(seed_ids, w.content_id == seed_ids.seed_id).select("seed_id", "term", F.col("weight").alias("ws"))
-    strongest = top_k_per_group(seed_all, ["seed_id"], [F.desc("ws"), F.asc("term")], seed_terms).drop("rank")
-    cands = strongest.join(w, "term").filter(F.col("content_id") != F.col("seed_id")).select("seed_id", "content_id").distinct()
+    lighter = Window.partitionBy("seed_id").orderBy("ws", F.desc("term")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    probed = seed_all.withColumn("_rest", F.sum(F.col("ws") * F.col("ws")).over(lighter)).filter(F.col("_rest") >= least_score**2)
+    cands = probed.join(w, "term").filter(F.col("content_id") != F.col("seed_id")).select("seed_id", "content_id").distinct()
     cand_w = cands.join(w, "content_id")
     exact = cand_w.join(seed_all, ["seed_id", "term"]).groupBy("seed_id", "content_id").agg(
         F.sum(F.col("ws") * F.col("weight")).alias("score")

@@ -2,23 +2,16 @@
 
 ratio(a, b) = 2M / (len(a) + len(b)), M the characters of the matching
 blocks (longest common substring, earliest in a then in b, recursively on
-both sides).  Candidate pairs come from lossless blocking, and every bound
-below is an upper bound of M, so no pair with ratio >= cutoff is lost:
+both sides).  Two upper bounds of M discard pairs without losing a match:
 
 1. Length: M <= min(la, lb).  Admissible partner lengths of a string of
-   length l lie in [c' l, l / c'] with c' = c / (2 - c).
-2. Prefix filter over character multisets: M is at most the multiset overlap
-   O, so ratio >= c needs O >= t(x) = ceil(c' |x|) for every admissible
-   partner.  Tagging characters with their occurrence number and sorting
-   them rarest first, two such strings share an entry within their first
-   |x| - t(x) + 1 entries, so pairs are an equi-join on prefix entries.
-   When the per-entry counts show this join would not prune (small
-   alphabets, low cutoffs), pairs come from an equi-join on admissible
-   lengths instead.
-3. Longest common subsequence: the matching blocks form a common
+   length l lie in [c' l, l / c'] with c' = c / (2 - c).  Blocks of queries
+   meet blocks of titles of one admissible length, so no table of pairs is
+   ever shuffled and only the best few titles per query leave a pairing.
+2. Longest common subsequence: the matching blocks form a common
    subsequence, so M <= LCS(a, b).  The LCS length is computed bit-parallel
-   (one 64-bit word per query, vectorised over that query's candidates in
-   NumPy) and rejects most pairs before the exact ratio.
+   (one 64-bit word per query of up to 64 characters, vectorised over the
+   block's titles in NumPy) and rejects most pairs before the exact ratio.
 
 Verification runs in Arrow batches with ``mapInPandas``, one reused matcher
 per query, exactly as ``difflib`` defines the ratio (no junk heuristic).
@@ -30,7 +23,7 @@ import difflib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import python_parallelism, top_k_per_group
@@ -38,6 +31,8 @@ from .common import python_parallelism, top_k_per_group
 CUTOFF = 0.6
 MAX_SUGGESTIONS = 5
 WORD_BITS = 64
+BLOCK_QUERIES = 64
+BLOCK_TITLES = 16_384
 
 
 def ratio(candidate: str, query: str) -> float:
@@ -82,91 +77,37 @@ def lcs_lengths(query: str, candidates: list[str]) -> np.ndarray:
     return codes.lcs(query, codes.inverse)
 
 
-def _verify(cutoff: float):
-    """mapInPandas body: exact ratios of candidate pairs at or above ``cutoff``."""
+def _best_matches(query: str, codes: CandidateCodes, n: int, cutoff: float) -> list[tuple[float, str]]:
+    """The ``n`` best (ratio, candidate) at or above ``cutoff``; ties put the larger candidate first."""
+    rows = np.arange(len(codes.strings))
+    if len(query) <= WORD_BITS:
+        rows = rows[2.0 * codes.lcs(query, rows) >= cutoff * (codes.lengths + len(query))]
+    matcher = difflib.SequenceMatcher(None, "", query, autojunk=False)
+    found = []
+    for candidate in codes.strings[rows]:
+        matcher.set_seq1(candidate)
+        if matcher.quick_ratio() >= cutoff and (r := matcher.ratio()) >= cutoff:
+            found.append((r, str(candidate)))
+    return sorted(found, reverse=True)[:n]
+
+
+def _match_blocks(n: int, cutoff: float):
+    """mapInPandas body: the best matches of each block of queries in its block of titles."""
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            codes = CandidateCodes(pdf["candidate_key"].to_numpy())
-            queries = pdf["query_key"].to_numpy()
-            out_q, out_c, out_r = [], [], []
-            starts = np.flatnonzero(np.r_[True, queries[1:] != queries[:-1]])
-            bounds = np.r_[starts, len(queries)]
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                query = queries[lo]
-                rows = codes.inverse[lo:hi]
-                lb = len(query)
-                if lb <= WORD_BITS:
-                    ok = 2.0 * codes.lcs(query, rows) >= cutoff * (codes.lengths[rows] + lb)
-                    rows = rows[ok]
-                matcher = difflib.SequenceMatcher(None, "", query, autojunk=False)
-                for cand in codes.strings[rows]:
-                    matcher.set_seq1(cand)
-                    if matcher.quick_ratio() < cutoff:
-                        continue
-                    r = matcher.ratio()
-                    if r >= cutoff:
-                        out_q.append(query)
-                        out_c.append(str(cand))
-                        out_r.append(r)
-            if out_q:
-                yield pd.DataFrame({
-                    "query_key": pd.Series(out_q, dtype="object"),
-                    "candidate_key": pd.Series(out_c, dtype="object"),
-                    "ratio": pd.Series(out_r, dtype="float64"),
-                })
+            for row in pdf.itertuples(index=False):
+                codes = CandidateCodes(np.asarray(row.titles, dtype=object))
+                out = [(query, title, r) for query in row.queries for r, title in _best_matches(query, codes, n, cutoff)]
+                yield pd.DataFrame(out, columns=["query_key", "candidate_key", "ratio"]).astype({"ratio": "float64"})
 
     return run
 
 
-def _tagged_chars(df: DataFrame, text: str) -> DataFrame:
-    """(text, entry) where entry is a character with its occurrence number."""
-    chars = df.select(text, F.posexplode(F.split(F.col(text), "(?!$)")).alias("pos", "ch")).filter(F.col("ch") != "")
-    occ = F.row_number().over(Window.partitionBy(text, "ch").orderBy("pos"))
-    return chars.select(text, F.concat(F.col("ch"), F.lit("\u0000"), occ.cast("string")).alias("entry"))
-
-
-def _prefixes(tagged: DataFrame, freq: DataFrame, text: str, cutoff: float) -> DataFrame:
-    """The first |x| - t(x) + 1 entries of each string in rarest-first order."""
-    c_prime = cutoff / (2.0 - cutoff)
-    length = F.length(F.col(text))
-    keep = length - F.ceil(length * F.lit(c_prime) - F.lit(1e-9)) + 1
-    order = F.row_number().over(Window.partitionBy(text).orderBy("n", "entry"))
-    return tagged.join(freq, "entry").withColumn("_o", order).filter(F.col("_o") <= keep).select(text, "entry")
-
-
-def _length_band_pairs(q: DataFrame, t: DataFrame, cutoff: float) -> DataFrame:
-    """Every (query, candidate) pair of admissible lengths, each emitted once."""
-    c_prime = cutoff / (2.0 - cutoff)
-    lb = F.length("query_key")
-    lo = F.greatest(F.lit(1), F.ceil(lb * F.lit(c_prime) - F.lit(1e-9)))
-    hi = F.floor(lb / F.lit(c_prime) + F.lit(1e-9))
-    wanted = q.select("query_key", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("len"))
-    by_len = t.select("candidate_key", F.length("candidate_key").alias("len"))
-    return wanted.join(by_len, "len").select("query_key", "candidate_key")
-
-
-def candidate_pairs(q: DataFrame, t: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """Lossless candidate pairs: prefix-filter join, or the length band when that prunes better."""
-    tq = _tagged_chars(q, "query_key")
-    tt = _tagged_chars(t.select("candidate_key"), "candidate_key")
-    freq = tq.select("entry").unionByName(tt.select("entry")).groupBy("entry").agg(F.count(F.lit(1)).alias("n"))
-    pq = _prefixes(tq, freq, "query_key", cutoff)
-    pt = _prefixes(tt, freq, "candidate_key", cutoff)
-    # Output of the prefix join from per-entry counts (one row per distinct entry).
-    per_entry = pq.groupBy("entry").agg(F.count(F.lit(1)).alias("a")).join(
-        pt.groupBy("entry").agg(F.count(F.lit(1)).alias("b")), "entry"
-    )
-    est = per_entry.agg(F.sum(F.col("a") * F.col("b")).alias("rows")).first()["rows"] or 0
-    band = _length_band_pairs(q, t, cutoff)
-    n_band = band.count()
-    if est < n_band:
-        pairs = pq.join(pt, "entry").select("query_key", "candidate_key").distinct()
-        la, lb = F.length("candidate_key"), F.length("query_key")
-        return pairs.filter(F.lit(2.0) * F.least(la, lb) >= F.lit(cutoff) * (la + lb))
-    return band
+def _blocks(keys: DataFrame, key: str, n_keys: int, block_rows: int, block: str, name: str) -> DataFrame:
+    """Lists ``name`` of about ``block_rows`` keys at most, each of one ``len``."""
+    number = F.pmod(F.xxhash64(key), F.lit(-(-n_keys // block_rows) or 1)).alias(block)
+    return keys.select(key, "len", number).groupBy("len", block).agg(F.collect_list(key).alias(name))
 
 
 def close_matches(queries: DataFrame, titles: DataFrame, n: int = MAX_SUGGESTIONS, cutoff: float = CUTOFF) -> DataFrame:
@@ -177,9 +118,15 @@ def close_matches(queries: DataFrame, titles: DataFrame, n: int = MAX_SUGGESTION
     """
     q = queries.select("query_key").filter(F.col("query_key") != "").distinct()
     t = titles.select(F.col("title_key").alias("candidate_key"), "content_id").filter(F.col("candidate_key") != "")
-    pairs = candidate_pairs(q, t, cutoff)
-    spread = pairs.repartition(python_parallelism(pairs), "query_key").sortWithinPartitions("query_key")
-    scored = spread.mapInPandas(_verify(cutoff), "query_key string, candidate_key string, ratio double")
+    share = cutoff / (2.0 - cutoff)
+    shortest = F.greatest(F.lit(1), F.ceil(F.length("query_key") * F.lit(share) - F.lit(1e-9))).cast("int")
+    longest = F.floor(F.length("query_key") / F.lit(share) + F.lit(1e-9)).cast("int")
+    wanted = q.select("query_key", F.explode(F.sequence(shortest, longest)).alias("len"))
+    query_blocks = _blocks(wanted, "query_key", q.count(), BLOCK_QUERIES, "query_block", "queries")
+    title_blocks = _blocks(t.withColumn("len", F.length("candidate_key")), "candidate_key", t.count(), BLOCK_TITLES, "title_block", "titles")
+    pairings = query_blocks.join(title_blocks, "len")
+    spread = pairings.repartition(python_parallelism(pairings), "len", "query_block", "title_block").select("queries", "titles")
+    scored = spread.mapInPandas(_match_blocks(n, cutoff), "query_key string, candidate_key string, ratio double")
     ranked = top_k_per_group(scored, ["query_key"], [F.desc("ratio"), F.desc("candidate_key")], n)
     return ranked.join(t, "candidate_key").select(
         "query_key", F.col("rank").cast("int").alias("rank"), "candidate_key", "content_id", "ratio"

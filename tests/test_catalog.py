@@ -51,7 +51,7 @@ def test_approximate_neighbours_recall(spark, sf001):
     from sparkrec.operators import content
 
     ds = Dataset(spark, sf001)
-    exact = content.neighbours(ds.content_index, ds.seeds, 10, "terms").filter("score > 0").collect()
+    exact = content.neighbours(ds.content_index, ds.seeds, 10).filter("score > 0").collect()
     approx = q.approx_content_neighbours(spark, sf001).collect()
     found = {(r.seed_id, r.content_id) for r in approx}
     per_seed = {}

@@ -158,7 +158,9 @@ def test_bit_parallel_lcs(query, cands):
     assert list(fuzzy.lcs_lengths(query, cands)) == [lcs(c, query) for c in cands]
 
 
-def test_fuzzy_both_blocking_paths(spark):
+def test_fuzzy_join_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "BLOCK_QUERIES", 4)
+    monkeypatch.setattr(fuzzy, "BLOCK_TITLES", 8)
     rng = random.Random(11)
     titles = {"".join(rng.choice("abcdefghij ") for _ in range(rng.randint(3, 14))): i for i in range(40)}
     queries = ["".join(rng.choice("abcdefghij ") for _ in range(rng.randint(3, 14))) for _ in range(15)] + list(titles)[:3]
@@ -167,22 +169,23 @@ def test_fuzzy_both_blocking_paths(spark):
     qdf = spark.createDataFrame([(q,) for q in queries], "query_key string")
     got = sorted((r.query_key, r.rank, r.candidate_key, r.content_id, round(r.ratio, 12)) for r in fuzzy.close_matches(qdf, tdf).collect())
     assert got == want
-    # the prefix-filter path on its own is lossless as well
-    q = qdf.select("query_key").distinct()
-    t = tdf.select(F.col("title_key").alias("candidate_key"), "content_id")
-    band = {tuple(r) for r in fuzzy._length_band_pairs(q, t, 0.6).collect()}
-    kept = {(a, c) for a, _, c, _, _ in want}
-    assert kept <= band
 
 
-def test_content_neighbour_plans_agree(spark, odd, monkeypatch):
+def test_content_neighbours_equal_brute_force(spark, odd, monkeypatch):
     from sparkrec.operators import content
     from sparkrec.plans.dataset import Dataset
 
     monkeypatch.setattr(content, "BLOCK_DOCS", 64)
     ds = Dataset(spark, odd)
     index = content.fit_content_index(ds.documents)
-    seeds = ds.seeds
-    a = sorted((r.seed_id, r.rank, r.content_id, round(r.score, 9)) for r in content.neighbours(index, seeds, 10, "terms").collect())
-    b = sorted((r.seed_id, r.rank, r.content_id, round(r.score, 9)) for r in content.neighbours(index, seeds, 10, "blocks").collect())
-    assert a == b and len(a) > 0
+    seeds = {r.seed_id for r in ds.seeds.collect()}
+    weights = {r.content_id: {} for r in index.documents.collect()}
+    for r in index.weights.collect():
+        weights[r.content_id][r.term] = r.weight
+    want = []
+    for seed in seeds:
+        scores = [(-round(sum(w * weights[other].get(t, 0.0) for t, w in weights.get(seed, {}).items()), 9), other) for other in weights if other != seed]
+        want += [(seed, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:10], 1)]
+    got = sorted((r.seed_id, r.rank, r.content_id, r.score) for r in content.neighbours(index, ds.seeds, 10).collect())
+    assert [r[:3] for r in got] == [r[:3] for r in sorted(want)] and len(got) > 0
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in sorted(want)], abs=1e-8)
