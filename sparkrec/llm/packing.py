@@ -107,9 +107,8 @@ def _tokenise(ranks_file: str, borders: list[int]) -> Callable[[Iterator[pa.Reco
         for batch in batches:
             for part, texts in text_groups(batch):
                 ids, sizes = table.ids_of(texts)
-                # Copies share a cell; a scrambled row number orders them, so that ranges can part anywhere among them.
-                tie = part.column("row").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TIE_BITS)
-                key = curve_keys(ids, sizes, projection) << TIE_BITS | tie.astype(np.int64)
+                # Copies share a cell; a hash of their ids orders them, so that ranges can part anywhere among them.
+                key = curve_keys(ids, sizes, projection) << TIE_BITS | part.column("hash").to_numpy() >> TIE_BITS & (1 << TIE_BITS) - 1
                 ids = np.insert(ids, np.cumsum(sizes), END_ID)
                 offsets = np.concatenate([[0], np.cumsum(sizes + 1)]) * 4
                 packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
@@ -146,17 +145,22 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 1024) -> Data
     numbers.  A document is its ids and one end id 0, so null and empty texts
     are a single id.  ``start`` counts the document's ids before the piece,
     ``offset`` those of the sequence before it.  Repeated rows are packed as
-    separate documents; other columns are ignored.
+    separate documents; other columns are ignored.  The result depends on the
+    rows and the number of shuffle partitions, not on how the input is stored;
+    only rows without an id are ordered by their place in it.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row"), text_of(docs).alias("text"))
+    doc_id = F.col("doc_id").cast("bigint")
+    unique = F.coalesce(doc_id, -1 - F.monotonically_increasing_id())
+    rows = docs.select(doc_id.alias("doc_id"), F.xxhash64(unique, text_of(docs)).alias("hash"), text_of(docs).alias("text"))
     ranges = shuffle_partitions(docs)
     share = BORDER_SAMPLE * ranges / max(1, docs.count())
-    sample = rows.sample(min(1.0, share), seed=0) if share < 1 else rows
-    quantiles = F.percentile_approx("key", F.array(*[F.lit(i / ranges) for i in range(1, ranges)]), 100 * ranges)
+    # The upper half of the hash orders copies, so the lower half draws the sample.
+    sample = rows.filter(F.col("hash").bitwiseAND((1 << TIE_BITS) - 1) < int(min(1.0, share) * (1 << TIE_BITS)))
+    quantiles = F.percentile("key", F.array(*[F.lit(i / ranges) for i in range(1, ranges)])).cast("array<bigint>")
     borders = sample.mapInArrow(_tokenise(ranks_file, []), TOKENS_SCHEMA).agg(quantiles.alias("b")).first()["b"] if ranges > 1 else []
     placed = rows.mapInArrow(_tokenise(ranks_file, list(borders or [])), TOKENS_SCHEMA).repartitionById(ranges, F.col("range"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fill_sequences(batches, length, TaskContext.get().partitionId() << 32)
 
-    return placed.sortWithinPartitions("key").select("doc_id", "ids").mapInArrow(pack, PIECE_SCHEMA)
+    return placed.sortWithinPartitions("key", "doc_id").select("doc_id", "ids").mapInArrow(pack, PIECE_SCHEMA)

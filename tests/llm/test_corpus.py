@@ -125,6 +125,14 @@ def test_packed_pieces_rebuild_every_document(docs, rows):
     assert by_doc == {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [0] for r in rows if r[0] is not None}
 
 
+def test_packing_does_not_depend_on_how_the_input_is_stored(docs, monkeypatch):
+    monkeypatch.setattr(packing, "BORDER_SAMPLE", 3)
+    ranks = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
+    known = docs.filter("doc_id is not null")
+    packed = [sorted(map(str, packing.pack_documents(known.repartition(n), ranks, 64).collect())) for n in (1, 6)]
+    assert packed[0] == packed[1]
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = packing.hilbert_key(cells, 3)
