@@ -1,29 +1,27 @@
-"""Distributed global positions without an unpartitioned window.
-
-Two building blocks:
+"""Global positions in ordered data without sorting it in one task.
 
 - ``dense_index``: number the distinct values of a column 0, 1, ... in
-  ascending order.  Values are cut into ranges at boundaries taken from a
-  bounded, sorted sample; each range is numbered by its own window and
-  shifted by the row count of the ranges before it (one small row per range).
+  ascending order.  Spark deals them into ranges; each range is numbered by its
+  own window and shifted by the size of the ranges before it.
 - ``ordered_cut``: find the key of the row at a given position of a total
-  order over all rows.  Rows are first collapsed to distinct keys with a
-  count, so a key repeated by a third of the data costs one row; then the
-  same range scheme locates the position.  A split only needs that cut: rows
+  order over all rows.  Each pass counts the rows in equal steps between the
+  smallest and largest value and goes on with the step that holds the position,
+  so no row is shuffled until few are left.  A split only needs that cut: rows
   before it go to one part, rows after it to the other, and the copies of the
   cut key itself are regenerated in exact numbers with ``spark.range``.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_ROWS = 1_000_000  # target rows per numbered range
-SAMPLE_PER_RANGE = 32
+from .common import broadcast_if_small, stored
+
+RANGE_ROWS = 1_000_000  # rows that one task numbers or orders
+STEPS = 1000
 
 
 def _key(cols: list[str]) -> Column:
@@ -34,49 +32,15 @@ def _lit_key(values: tuple, cols: list[str]) -> Column:
     return F.struct(*[F.lit(v).alias(c) for v, c in zip(values, cols)])
 
 
-def _range_of(key: Column, bounds: list[Column]) -> Column:
-    """Index of the range holding ``key``: the number of bounds <= key (a balanced CASE tree)."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= bounds[mid - 1], tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(bounds))
-
-
-def _bounds(df: DataFrame, cols: list[str], n_rows: int, seed: int = 7) -> list[tuple]:
-    n_ranges = max(1, math.ceil(n_rows / RANGE_ROWS))
-    if n_ranges == 1:
-        return []
-    fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / max(n_rows, 1))
-    sample = df.select(*cols).sample(False, fraction, seed).orderBy(*cols).collect()
-    if not sample:
-        return []
-    step = len(sample) / n_ranges
-    picked = sorted({tuple(sample[int(i * step)]) for i in range(1, n_ranges) if int(i * step) < len(sample)})
-    return picked
-
-
 def dense_index(df: DataFrame, col: str, out: str = "idx") -> DataFrame:
     """Distinct values of ``col`` with their 0-based position in ascending order."""
-    distinct = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    n = distinct.count()
-    bounds = _bounds(distinct, [col], n)
-    bound_cols = [_lit_key(b, [col]) for b in bounds]
-    ranged = distinct.withColumn("_r", _range_of(_key([col]), bound_cols) if bound_cols else F.lit(0))
-    counts = {r["_r"]: r["n"] for r in ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, acc = [], 0
-    for r in sorted(counts):
-        offsets.append((int(r), acc))
-        acc += counts[r]
-    spark = df.sparkSession
-    off = spark.createDataFrame(offsets, "_r int, _off bigint")
-    numbered = ranged.join(F.broadcast(off), "_r").withColumn(
-        out, F.col("_off") + F.row_number().over(Window.partitionBy("_r").orderBy(col)) - 1
-    )
-    return numbered.select(col, F.col(out).cast("long").alias(out))
+    distinct = stored(df.select(col).filter(F.col(col).isNotNull()).distinct(), "distinct-values")
+    ranges = distinct.count() // RANGE_ROWS + 1
+    ranged = stored(distinct.repartitionByRange(ranges, col).withColumn("_r", F.spark_partition_id()), "value-ranges")
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
+    starts = ranged.groupBy("_r").agg(F.count("*").alias("_n")).select("_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    position = F.col("_start") + F.row_number().over(Window.partitionBy("_r").orderBy(col)) - 1
+    return ranged.join(broadcast_if_small(starts), "_r").select(col, position.cast("long").alias(out))
 
 
 @dataclass
@@ -88,31 +52,33 @@ class Cut:
     copies: int
 
 
+def _narrowed(df: DataFrame, cols: list[str], position: int) -> tuple[DataFrame, int]:
+    """Few enough rows to order in one task, or copies of few keys, around ``position``, and its place among them."""
+    for col in cols:
+        while True:
+            low, high, n = df.agg(F.min(col).cast("double"), F.max(col).cast("double"), F.count("*")).first()
+            if n <= RANGE_ROWS:
+                return df, position
+            if low == high:
+                break
+            step = F.floor((F.col(col).cast("double") - low) / (high - low) * STEPS)
+            for at, size in df.groupBy(step).count().sort(step).collect():
+                if position <= size:
+                    break
+                position -= size
+            df = df.filter(step == at)
+    return df, position
+
+
 def ordered_cut(df: DataFrame, cols: list[str], position: int) -> Cut:
-    """The cut after the first ``position`` rows of ``df`` ordered by ``cols`` (all non-null)."""
-    weighted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    n_keys = weighted.count()
-    if position <= 0 or n_keys == 0:
-        return Cut(None, 0, 0)
-    bounds = _bounds(weighted, cols, n_keys)
-    bound_cols = [_lit_key(b, cols) for b in bounds]
-    ranged = weighted.withColumn("_r", _range_of(_key(cols), bound_cols) if bound_cols else F.lit(0))
-    sizes = sorted(ranged.groupBy("_r").agg(F.sum("_c").alias("n")).collect(), key=lambda r: r["_r"])
-    before = 0
-    target = None
-    for r in sizes:
-        if before + r["n"] >= position:
-            target = r["_r"]
-            break
-        before += r["n"]
-    if target is None:
+    """The cut after the first ``position`` rows of ``df`` ordered by ``cols`` (numbers, none null)."""
+    if position <= 0 or position > df.count():
         return Cut(None, 0, 0)
-    w = Window.partitionBy("_r").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = ranged.filter(F.col("_r") == target).withColumn("_cum", F.sum("_c").over(w) + F.lit(before))
-    row = inside.filter(F.col("_cum") >= position).orderBy(*cols).limit(1).collect()[0]
-    key = tuple(row[c] for c in cols)
-    take = position - (row["_cum"] - row["_c"])
-    return Cut(key, int(take), int(row["_c"]))
+    near, position = _narrowed(df, cols, position)
+    keys = near.groupBy(*cols).agg(F.count("*").alias("_c"))
+    upto = F.sum("_c").over(Window.orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    row = keys.withColumn("_upto", upto).filter(F.col("_upto") >= position).orderBy(*cols).first()
+    return Cut(tuple(row[c] for c in cols), int(position - row["_upto"] + row["_c"]), int(row["_c"]))
 
 
 def split_at(df: DataFrame, cols: list[str], position: int, first: str, second: str, part_col: str = "part") -> DataFrame:

@@ -472,25 +472,27 @@ def _hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streaming
-def _target(spark: SparkSession, name: str) -> stream_jobs.StreamTarget:
-    return stream_jobs.StreamTarget(scratch_path(spark, name))
+# With an ``out_dir`` a stream keeps its progress and its table there: the next run reads only
+# what has arrived since, also after a stop. Without one it reads its whole log into a new folder.
+def _target(spark: SparkSession, out_dir: str | None, name: str) -> stream_jobs.StreamTarget:
+    return stream_jobs.StreamTarget(_out(spark, out_dir, name))
 
 
-def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.rating_upserts(spark, table_path(data_dir, "rating_log"), _target(spark, "rating-upserts"))
+def stream_rating_upserts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return stream_jobs.rating_upserts(spark, table_path(data_dir, "rating_log"), _target(spark, out_dir, "rating-upserts"))
 
 
-def stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.monthly_volume(spark, table_path(data_dir, "rating_log"), _target(spark, "monthly-volume"))
+def stream_monthly_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return stream_jobs.monthly_volume(spark, table_path(data_dir, "rating_log"), _target(spark, out_dir, "monthly-volume"))
 
 
-def stream_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.movie_popularity(spark, table_path(data_dir, "rating_log"), _target(spark, "movie-popularity"))
+def stream_movie_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return stream_jobs.movie_popularity(spark, table_path(data_dir, "rating_log"), _target(spark, out_dir, "movie-popularity"))
 
 
-def stream_resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = Dataset(spark, data_dir)
-    return stream_jobs.resolve_requests(spark, table_path(data_dir, "rec_requests"), ds.title_index, _target(spark, "resolve-requests"))
+def stream_resolve_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    titles = Dataset(spark, data_dir).title_index
+    return stream_jobs.resolve_requests(spark, table_path(data_dir, "rec_requests"), titles, _target(spark, out_dir, "resolve-requests"))
 
 
 # ---------------------------------------------------------------- whole refresh

@@ -6,16 +6,16 @@ value of every key that changed.  ``ChangeLog`` writes each batch to its own
 replaces itself instead of duplicating rows; Spark's checkpoint (offsets and
 state) guarantees the replay has the same content.  The current table is the
 row of each key from its latest batch, which makes every batch a merge by key
-without rewriting the table; ``compact`` folds the log into one snapshot.
+without rewriting the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..session import scratch_path, ship_package
+from ..session import ship_package
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,14 +43,10 @@ class ChangeLog:
         batch.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """Latest row per key across all batches (and the compacted snapshot, if any)."""
+        """Latest row per key across all batches."""
         changes = spark.read.parquet(f"{self.path}/changes")
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        latest = changes.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-        return latest.drop("_n", "batch")
-
-    def compact(self, spark: SparkSession, out: str) -> None:
-        self.current(spark).write.mode("overwrite").parquet(out)
+        values = F.struct(*[c for c in changes.columns if c not in (*self.keys, "batch")])
+        return changes.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("_latest")).select(*self.keys, "_latest.*")
 
 
 def run_to_end(query_builder, checkpoint: str) -> StreamingQuery:
@@ -62,10 +58,6 @@ def run_to_end(query_builder, checkpoint: str) -> StreamingQuery:
     return q
 
 
-def fresh_target(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, name)
-
-
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed), not on the JVM heap."""
     key = "spark.sql.streaming.stateStore.providerClass"

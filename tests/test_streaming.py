@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from sparkrec.operators import stats
+from sparkrec.plans import queries as q
 from sparkrec.sources.ratings import VALID_RATINGS_SQL
 from sparkrec.streaming import jobs
 from sparkrec.streaming.jobs import RATING_UPSERTS_SQL
@@ -50,3 +51,18 @@ def test_monthly_volume_with_many_batches(spark, sf0001):
     out = jobs.monthly_volume(spark, source, jobs.StreamTarget(os.path.join(work, "t")), max_files=1)
     want = rows_of_duck(duck(sf0001), stats.MONTHLY_VOLUME_SQL, out.columns)
     assert diff(rows_of_spark(out), want) is None
+
+
+def test_jobs_resume_in_their_output_folder(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="sparkrec-stream-test-")
+    data, out = os.path.join(work, "tables"), os.path.join(work, "out")
+    log = os.path.join(data, "rating_log.parquet")
+    os.makedirs(log)
+    first, second = _chunks(os.path.join(sf0001, "rating_log.parquet"), 2)
+    pq.write_table(first, os.path.join(log, "part-0.parquet"))
+    q.stream_movie_popularity(spark, data, out)
+    pq.write_table(second, os.path.join(log, "part-1.parquet"))
+    result = q.stream_movie_popularity(spark, data, out)
+    assert len(os.listdir(os.path.join(out, "checkpoint", "commits"))) // 2 == 2  # each commit has a checksum file
+    want = rows_of_duck(duck(sf0001), jobs.MOVIE_POPULARITY_SQL, result.columns)
+    assert diff(rows_of_spark(result), want) is None
