@@ -86,7 +86,8 @@ def _model(spark, n_users, n_items, dim, seed):
 
 
 def test_recommend_all_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 6)
+    monkeypatch.setattr(neighbours, "HELD_ROWS", 20)
     model, P, Q, bu, bi = _model(spark, 40, 30, 3, 1)
     rng = random.Random(5)
     seen = [(u, m) for u in range(40) for m in range(30) if rng.random() < 0.3 and u != 7] + [(7, m) for m in range(33)]
@@ -111,7 +112,8 @@ def test_recommend_all_equals_brute_force(spark, monkeypatch):
 
 
 def test_similar_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 6)
+    monkeypatch.setattr(neighbours, "HELD_ROWS", 20)
     model, P, _, _, _ = _model(spark, 25, 5, 4, 2)
     seeds = spark.createDataFrame([(0,), (3,), (11,), (99,)], "user_id long")
     got = {(r.seed, r.rank): (r.other, r.similarity) for r in neighbours.similar(model.users, "user_id", seeds, 4).collect()}
