@@ -3,8 +3,8 @@
 A hash rolls over the hashes of neighbouring lines.  Where its value is known
 from an earlier document, the lines belong to a shared chunk, and the chunk
 ends where the value is new: boundaries depend on the lines around them alone,
-so they do not shift when text is inserted elsewhere.  A paragraph that is as
-long as several lines counts as a chunk by itself.  Lines are removed only
+so they do not shift when text is inserted elsewhere.  A line of more
+than fifty words counts as a chunk by itself.  Lines are removed only
 after their text was compared with that of the earlier document.
 """
 
@@ -18,17 +18,20 @@ from sparkrec.operators.common import broadcast_if_small, stored
 
 #: Two neighbouring lines shorter than this together may repeat by chance and prove nothing.
 PAIR_CHARS = 40
-PARAGRAPH_CHARS = 300
+#: A line of more words than this is a passage by itself, as is one of so many characters, for scripts that put no spaces between words.
+PARAGRAPH_WORDS, PARAGRAPH_CHARS = 50, 300
 
 
 def _windows(lines: Column) -> Column:
     """(first, last, rolling hash) of every two neighbouring lines, blank ones skipped, and of every long paragraph."""
-    known = F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.length(line).alias("size"), F.xxhash64(line).alias("hash"), (F.trim(line) != "").alias("filled")))
+    long = lambda line: (F.length(line) >= PARAGRAPH_CHARS) | (F.length(line) > 2 * PARAGRAPH_WORDS) & (F.regexp_count(line, F.lit(r"\S+")) > PARAGRAPH_WORDS)
+    known = F.transform(lines, lambda line, i: F.struct(
+        i.alias("at"), F.length(line).alias("size"), F.xxhash64(line).alias("hash"), (F.trim(line) != "").alias("filled"), long(line).alias("long")))
     filled = F.filter(known, lambda x: x["filled"])
     after = F.slice(filled, 2, F.greatest(F.size(filled) - 1, F.lit(0)))
     window = lambda a, b, size: F.struct(a["at"].alias("first"), b["at"].alias("last"), size.alias("size"), F.xxhash64(a["hash"], b["hash"]).alias("rolling"))
     pairs = F.zip_with(F.slice(filled, 1, F.size(after)), after, lambda a, b: window(a, b, a["size"] + b["size"]))
-    paragraphs = F.transform(F.filter(filled, lambda x: x["size"] >= PARAGRAPH_CHARS), lambda x: window(x, x, x["size"]))
+    paragraphs = F.transform(F.filter(filled, lambda x: x["long"]), lambda x: window(x, x, x["size"]))
     return F.concat(F.filter(pairs, lambda w: w["size"] >= PAIR_CHARS), paragraphs)
 
 

@@ -188,6 +188,13 @@ def test_shared_passages_go_from_later_documents(docs, rows):
     assert result.filter("text is null").count() == docs.filter("text is null").count()
 
 
+def test_a_shared_line_of_over_fifty_words_is_a_passage(spark):
+    line = lambda words: " ".join(["tree"] * (words - 1) + ["end"])
+    texts = [f"{i} before\n{line(51)}\n{i} between\n{line(50)}\n{i} after" for i in range(2)]
+    result = line_dedup.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in result] == [texts[0], texts[1].replace(line(51) + "\n", "")]
+
+
 def test_license_mentions_and_notices(spark):
     notice = license_scan.NOTICES["mit"].replace("free of charge", "free of any charge")
     texts = ["Under the MIT  license; CC-BY, mit license", f"x {notice} y", "the license of this", None]
