@@ -1,7 +1,8 @@
 """Removal of multi-line passages that other documents already hold.
 
-A hash rolls over the hashes of neighbouring lines.  Where its value is known
-from an earlier document, the lines belong to a shared chunk, and the chunk
+A hash rolls over the hashes of neighbouring lines, two of them or as many
+short ones as make up a provable length.  Where its value is known from an
+earlier document, the lines belong to a shared chunk, and the chunk
 ends where the value is new: boundaries depend on the lines around them alone,
 so they do not shift when text is inserted elsewhere.  A line of more
 than fifty words counts as a chunk by itself.  Lines are removed only
@@ -16,23 +17,40 @@ from pyspark.sql import functions as F
 from sparkrec.llm.common import NO_ID, text_of
 from sparkrec.operators.common import broadcast_if_small, stored
 
-#: Two neighbouring lines shorter than this together may repeat by chance and prove nothing.
-PAIR_CHARS = 40
+#: Neighbouring lines shorter than this together may repeat by chance and prove nothing; more lines are taken until they reach it.
+WINDOW_CHARS = 40
 #: A line of more words than this is a passage by itself, as is one of so many characters, for scripts that put no spaces between words.
 PARAGRAPH_WORDS, PARAGRAPH_CHARS = 50, 300
 
 
-def _windows(lines: Column) -> Column:
-    """(first, last, rolling hash) of every two neighbouring lines, blank ones skipped, and of every long paragraph."""
+def _filled(lines: Column) -> Column:
+    """Place, length and hash of every line that is not blank, and whether it is a passage by itself."""
     long = lambda line: (F.length(line) >= PARAGRAPH_CHARS) | (F.length(line) > 2 * PARAGRAPH_WORDS) & (F.regexp_count(line, F.lit(r"\S+")) > PARAGRAPH_WORDS)
     known = F.transform(lines, lambda line, i: F.struct(
         i.alias("at"), F.length(line).alias("size"), F.xxhash64(line).alias("hash"), (F.trim(line) != "").alias("filled"), long(line).alias("long")))
-    filled = F.filter(known, lambda x: x["filled"])
+    return F.filter(known, lambda x: x["filled"])
+
+
+def _windows(filled: Column) -> Column:
+    """(first, last, rolling hash) of the least neighbouring lines from each line on and up to each line that prove something, and of every long line.
+
+    Both directions are needed: the last lines of a passage are too short to
+    begin a window, and the first ones to end one.
+    """
+    window = lambda first, last, size, rolling: F.struct(first.alias("first"), last.alias("last"), size.alias("size"), rolling.alias("rolling"))
+    down = lambda w, x: window(w["first"], x["at"], w["size"] + x["size"], F.xxhash64(w["rolling"], x["hash"]))
+    up = lambda w, x: window(x["at"], w["last"], w["size"] + x["size"], F.xxhash64(x["hash"], w["rolling"]))
+    grown = lambda pair, lines, more: F.aggregate(lines, pair, lambda w, x: F.when(w["size"] >= WINDOW_CHARS, w).otherwise(more(w, x)))
+    # A line that is not blank has a character at least, which bounds the lines of a window.
+    most = WINDOW_CHARS - 2
+    below = lambda i: F.slice(filled, i + 3, F.lit(most))
+    above = lambda i: F.reverse(F.slice(filled, F.greatest(i - most, F.lit(0)) + 1, F.least(i, F.lit(most))))
+
     after = F.slice(filled, 2, F.greatest(F.size(filled) - 1, F.lit(0)))
-    window = lambda a, b, size: F.struct(a["at"].alias("first"), b["at"].alias("last"), size.alias("size"), F.xxhash64(a["hash"], b["hash"]).alias("rolling"))
-    pairs = F.zip_with(F.slice(filled, 1, F.size(after)), after, lambda a, b: window(a, b, a["size"] + b["size"]))
-    paragraphs = F.transform(F.filter(filled, lambda x: x["long"]), lambda x: window(x, x, x["size"]))
-    return F.concat(F.filter(pairs, lambda w: w["size"] >= PAIR_CHARS), paragraphs)
+    pairs = F.zip_with(F.slice(filled, 1, F.size(after)), after, lambda a, b: window(a["at"], b["at"], a["size"] + b["size"], F.xxhash64(a["hash"], b["hash"])))
+    enough = F.transform(pairs, lambda p, i: F.when(p["size"] >= WINDOW_CHARS, F.array(p)).otherwise(F.array(grown(p, below(i), down), grown(p, above(i), up))))
+    paragraphs = F.transform(F.filter(filled, lambda x: x["long"]), lambda x: window(x["at"], x["at"], x["size"], F.xxhash64(x["hash"])))
+    return F.concat(F.filter(F.flatten(enough), lambda w: w["size"] >= WINDOW_CHARS), paragraphs)
 
 
 def remove_shared_passages(docs: DataFrame) -> DataFrame:
@@ -48,7 +66,7 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumns({"__id": F.coalesce(docs["doc_id"], F.lit(NO_ID)), "__hash": F.xxhash64(text_of(docs))})
     lines = F.split(F.coalesce("text", F.lit("")), "\n").alias("__lines")
     key = ["__id", "__hash"]
-    windows = keyed.select(*key, F.explode(_windows(lines)).alias("w")).select(*key, "w.first", "w.last", "w.rolling")
+    windows = keyed.select(*key, _filled(lines).alias("filled")).select(*key, F.explode(_windows(F.col("filled"))).alias("w")).select(*key, "w.first", "w.last", "w.rolling")
     shared = windows.groupBy("rolling").agg(F.min("__id").alias("owner"), F.max("__id").alias("other")).filter("owner < other").drop("other")
     found = windows.join(broadcast_if_small(stored(shared, "shared-windows")), "rolling")
     marks = found.groupBy(*key).agg(F.collect_set(F.struct("first", "last", "rolling", "owner")).alias("marks"))
@@ -56,13 +74,14 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
     # These tables grow with the corpus, so documents meet them in merge joins at every size.
     # The text of shared windows alone is fetched and compared.
     line = lambda at: F.col("__lines")[at]
+    places = lambda m: F.filter(F.sequence(m["first"], m["last"]), lambda at: F.trim(line(at)) != "")
     with_text = F.transform("marks", lambda m: F.struct(
-        m["first"].alias("first"), m["last"].alias("last"), m["rolling"].alias("rolling"), m["owner"].alias("owner"), F.array(line(m["first"]), line(m["last"])).alias("text")))
+        places(m).alias("places"), m["rolling"].alias("rolling"), m["owner"].alias("owner"), F.transform(places(m), line).alias("text")))
     inside = keyed.select(*key, "text").join(stored(marks, "marked-documents").hint("merge"), key).select(*key, "marks", lines)
     inside = stored(inside.select(*key, F.explode(with_text).alias("w")).select(*key, "w.*"), "shared-lines")
     original = inside.filter("__id = owner").groupBy("rolling").agg(F.min("text").alias("original"))
     copied = inside.filter("__id > owner").join(broadcast_if_small(stored(original, "original-lines")), "rolling").filter("text = original")
-    spans = copied.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list(F.array("first", "last")))).alias("__gone"))
+    spans = copied.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("__gone"))
 
     marked = keyed.join(stored(spans, "removed-lines").hint("merge"), key, "left").withColumn("__lines", lines)
     rest = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__gone")

@@ -195,6 +195,13 @@ def test_a_shared_line_of_over_fifty_words_is_a_passage(spark):
     assert [r.text for r in result] == [texts[0], texts[1].replace(line(51) + "\n", "")]
 
 
+def test_a_shared_passage_of_short_lines_goes_as_a_whole(spark):
+    menu = [f"item {i}" for i in range(30)] + ["", "a", "b"]
+    texts = ["\n".join([f"{i} before", *menu, f"{i} after"]) for i in range(2)] + ["item 3\nitem 4\nother"]
+    result = line_dedup.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in result] == [texts[0], "1 before\n\n1 after", texts[2]]
+
+
 def test_license_mentions_and_notices(spark):
     notice = license_scan.NOTICES["mit"].replace("free of charge", "free of any charge")
     texts = ["Under the MIT  license; CC-BY, mit license", f"x {notice} y", "the license of this", None]
