@@ -2,7 +2,8 @@
 
 Rows are shuffled by a seeded hash within their source, ranked there, and
 sorted by fractional rank, which interleaves the sources in proportion to
-their sizes.  Cutting that order into equal runs gives shards whose row
+their sizes.  Each source starts at an offset of its own, drawn by a hash of its name,
+so that many small sources do not meet in the middle.  Cutting that order into equal runs gives shards whose row
 counts differ by at most one and whose mixture matches the corpus.
 
 Global ranks come from two-level counting instead of one sorted window: rows
@@ -61,7 +62,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     order = ["__place", "__hash", "doc_id", "size", "text_crc32"]
     in_source = _ranked(rows.withColumn("__place", F.shiftrightunsigned("__hash", 33)), ["source"], shuffled, order, "__rank")
     sizes = broadcast_if_small(stored(rows.groupBy("source").agg(F.count("*").alias("__of")), "source-sizes"))
-    mixed = in_source.join(sizes, "source").withColumn("__place", (F.col("__rank") + 0.5) / F.col("__of"))
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 33) / F.lit(2.0**31)
+    mixed = in_source.join(sizes, "source").withColumn("__place", (F.col("__rank") + offset) / F.col("__of"))
     mixed = _ranked(mixed.withColumn("__all", F.lit(0)), ["__all"], F.floor(F.col("__place") * buckets).cast("bigint"), order, "__position")
 
     shard = F.expr(f"cast(__position * {shards} div {max(total, 1)} as int)")

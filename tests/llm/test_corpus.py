@@ -74,6 +74,13 @@ def test_shards_have_equal_counts_and_one_mixture(docs, rows):
     assert sorted(map(str, result.collect())) == sorted(map(str, sharding.assign_shards(docs.repartition(7), 5, seed=1).collect()))
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    sources = F.when(F.col("id") < 300, F.concat(F.lit("site "), "id")).otherwise("large")
+    table = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), sources.alias("source"))
+    large = sharding.assign_shards(table, 10).filter("source = 'large'").groupBy("shard").count().collect()
+    assert len(large) == 10 and all(50 <= r["count"] <= 90 for r in large)
+
+
 def test_top_k_with_ties_and_unusable_vectors(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "SHARD_ROWS", 7)
     rng = np.random.default_rng(0)
