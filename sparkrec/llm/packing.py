@@ -10,6 +10,8 @@ so only the last sequence of a range is padded.
 from __future__ import annotations
 
 import base64
+import json
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,10 +38,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def byte_tokenizer(ranks_file: str) -> tiktoken.Encoding:
-    """The tokenizer of a file with one base64 token and its id per line; special tokens in a text are ordinary text."""
+    """The tokenizer of a file with one base64 token and its id per line.
+
+    The JSON file of the same name beside it lists the added tokens, each of
+    which is a single id wherever a text holds it.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def word_table(tokenizer: tiktoken.Encoding) -> ChunkTable:
@@ -54,14 +62,17 @@ def word_table(tokenizer: tiktoken.Encoding) -> ChunkTable:
         first, *rest = text.split(" ")
         return [" " + first, *rest]
 
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode(text, allowed_special="all")
+
     def encode(chunks: list[str]) -> list[list[int]]:
-        return [tokenizer.encode_ordinary(chunk[1:] if chunk[0] == " " else " " + chunk) for chunk in chunks]
+        return [whole(chunk[1:] if chunk[0] == " " else " " + chunk) for chunk in chunks]
 
     def separable(chunk: str) -> bool:
         word = chunk[1:] if chunk[:1] == " " else chunk
         return word != "" and not word[0].isspace() and not word[-1].isspace()
 
-    return ChunkTable(split, encode, tokenizer.encode_ordinary, separable)
+    return ChunkTable(split, encode, whole, separable)
 
 
 def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -117,6 +117,16 @@ def test_chunk_tables_equal_whole_texts(texts):
         assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
+def test_added_tokens_in_a_text_are_single_ids():
+    library = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    table = packing.word_table(packing.byte_tokenizer(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")))
+    end = "<|endoftext|>"
+    texts = [end, f"one{end}two", f"one {end} two", f"one  {end}\n{end} ", f"{end}{end} <|endof text|>"]
+    ids, sizes = table.ids_of(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sizes[0] == 1
+
+
 def test_packed_pieces_rebuild_every_document(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]), os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"), 64).collect()
