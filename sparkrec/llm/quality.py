@@ -2,10 +2,10 @@
 
 A cumulative-link model puts every text on one scale, shared by all grades,
 and ordered thresholds cut the scale into grades.  It gives the expected grade
-and the probability of at least a wanted grade.  The text features are hashed
-word shapes (letter case, digits and punctuation, not the letters themselves)
-and immediate repetition, averaged over the words, so that long and short
-texts compare.
+and the probability of at least a wanted grade.  The text features are the
+hashed words, their hashed shapes (letter case, digits and punctuation, not the
+letters themselves) and immediate repetition, averaged over the words, so that
+long and short texts compare.
 """
 
 from __future__ import annotations
@@ -22,37 +22,40 @@ from sparkrec.llm.chunk_table import TABLE_CHUNKS, text_groups
 from sparkrec.llm.common import text_of
 from sparkrec.llm.training_sample import Adam, Sums, features_of, hashed, held_out, sample_rows
 
-DIMENSIONS = 1 << 14
+SHAPE_DIMENSIONS, WORD_DIMENSIONS = 1 << 14, 1 << 16
+DIMENSIONS = SHAPE_DIMENSIONS + WORD_DIMENSIONS
 MAX_EXAMPLES = 16_000
 STEPS = 300
 RATE = 0.1
 DECAY = 1e-5
-REPEATED = hashed("repeated word", DIMENSIONS)
+REPEATED = hashed("repeated word", SHAPE_DIMENSIONS)
 SHAPES = ((re.compile(r"\d+"), "0"), (re.compile(r"[^\W\d_]+"), lambda run: "A" if run[0].isupper() and len(run[0]) > 1 else "a"), (re.compile(r"(.)\1+"), r"\1+"))
+SIGNS = re.compile(r"\W+")
 
 
 def shape(word: str) -> int:
     for pattern, symbol in SHAPES:
         word = pattern.sub(symbol, word)
-    return hashed(word, DIMENSIONS)
+    return hashed(word, SHAPE_DIMENSIONS)
 
 
-class Shapes(dict):
-    """Shape features of words, each computed once."""
+class WordFeatures(dict):
+    """Features of words, each computed once: the hash of the word without signs and case, times ``SHAPE_DIMENSIONS``, plus its shape."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > TABLE_CHUNKS:
             self.clear()
-        self[word] = found = shape(word)
+        self[word] = found = hashed(SIGNS.sub("", word.lower()), WORD_DIMENSIONS) * SHAPE_DIMENSIONS + shape(word)
         return found
 
 
-def text_features(text: str, shapes: Shapes | None = None) -> np.ndarray:
-    """One feature per word: its shape, or that it repeats the word before it."""
+def text_features(text: str, known: WordFeatures | None = None) -> np.ndarray:
+    """Two features per word: its shape, or that it repeats the word before it, and the word itself."""
     words = text.split()
-    found = np.fromiter(map((Shapes() if shapes is None else shapes).__getitem__, words), np.int64, len(words))
+    found = np.fromiter(map((WordFeatures() if known is None else known).__getitem__, words), np.int64, len(words))
+    terms, found = np.divmod(found, SHAPE_DIMENSIONS)
     found[1:][np.fromiter(map(str.__eq__, words[1:], words), bool, max(0, len(words) - 1))] = REPEATED
-    return found
+    return np.concatenate([found, SHAPE_DIMENSIONS + terms])
 
 
 @dataclass
@@ -109,13 +112,13 @@ def grades(docs: DataFrame, model: GradeModel, wanted: int) -> Column:
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
     cut = int(np.searchsorted(model.grades, wanted))
-    shapes = Shapes()
+    known = WordFeatures()
 
     @F.arrow_udf("struct<expected_grade: double, tail_probability: double>")
     def grade(texts: pa.Array) -> pa.Array:
         model, scale = sent.value, []
         for _, part in text_groups(pa.record_batch([texts], names=["text"])):
-            scale += [float(model.weights[f].mean()) if len(f) else 0.0 for f in (text_features(t, shapes) for t in part)]
+            scale += [float(model.weights[f].mean()) if len(f) else 0.0 for f in (text_features(t, known) for t in part)]
         above = model.above(np.array(scale))
         expected = (model.grades[0] if model.grades else 0) + above @ np.diff(model.grades)
         tail = np.hstack([np.ones((len(scale), 1)), above, np.zeros((len(scale), 1))])[:, min(cut, above.shape[1] + 1)]

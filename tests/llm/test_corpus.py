@@ -252,6 +252,17 @@ def test_grades_are_ordered():
     assert np.mean(np.rint(expected) == grade) > 0.85
 
 
+def test_grades_are_learned_from_ordinary_words():
+    rng = random.Random(7)
+    # Made-up advertising of the same letter case and signs as the other texts.
+    vocabulary = [["offer", "cheap", "order", "today"], ["river", "stone", "cloud", "grass"]]
+    grade = [i % 2 for i in range(200)]
+    parts = [quality.text_features(" ".join(rng.choice(vocabulary[g]) if i % 2 else "the" for i in range(20))) for g in grade]
+    model = quality.fit_cumulative_link(np.array(grade), np.concatenate(parts), np.array([len(p) for p in parts]))
+    above = model.above(np.array([model.weights[p].mean() for p in parts]))[:, 0]
+    assert np.mean((above > 0.5) == np.array(grade)) > 0.95
+
+
 def test_pipeline_on_odd_tables(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert 0 < packed.select("doc_id").distinct().count() < spark.read.parquet(f"{odd}/documents.parquet").count()
