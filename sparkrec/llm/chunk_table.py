@@ -77,12 +77,12 @@ class ChunkTable:
         return np.concatenate(each), np.array([len(x) for x in each])
 
 
-def text_groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """``batch`` in slices of bounded text length, with the texts of each."""
+def text_groups(batch: pa.RecordBatch, column: str = "text", as_texts: bool = True) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """``batch`` in slices of bounded text length, with the texts of each (none unless ``as_texts``)."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + GROUP_CHARS, side="right")))
         part = batch.slice(at, to - at)
-        yield part, part.column(column).to_pylist()
+        yield part, part.column(column).to_pylist() if as_texts else []
         at = to

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm.exact_dedup import exact_duplicates
+from sparkrec.llm.fill_middle import fill_in_middle, original_text, pieces_of
+from sparkrec.llm.lexical_search import search
 from sparkrec.llm.license_scan import LEAST_COVER, scan_licenses
 from sparkrec.llm.line_dedup import remove_shared_passages
+from sparkrec.llm.minmax_dedup import similar_documents
 from sparkrec.llm.packing import pack_documents
 from sparkrec.llm.quality import grades, train_quality
 from sparkrec.llm.sentence_pieces import decode_ids, encode_texts
@@ -25,6 +28,7 @@ from sparkrec.llm.training_sample import held_out
 
 SHARDS = 40
 NEIGHBOURS = 5
+FOUND_DOCUMENTS = 20
 QUERY_STEP = 50
 
 
@@ -109,3 +113,21 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("mentions").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join(F.array_sort(named), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(named, F.transform(covered, lambda span: span["label"]))), ",").alias("labels"), score.alias("score"))
+
+
+def search_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), FOUND_DOCUMENTS)
+
+
+def make_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents and the texts rebuilt from them, as digests."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"))
+    pieces = pieces_of(F.col("output"), F.col("form"))
+    return examples.select("doc_id", "n", "form", F.length(pieces["prefix"]).cast("bigint").alias("prefix_chars"), F.length(pieces["middle"]).cast("bigint").alias("middle_chars"),
+                           F.sha2("output", 256).alias("output_sha256"), F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that share four fifths of their word pairs."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
