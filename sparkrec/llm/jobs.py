@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkrec.llm.exact_dedup import exact_duplicates
 from sparkrec.llm.fill_middle import fill_in_middle, original_text, pieces_of
 from sparkrec.llm.lexical_search import search
-from sparkrec.llm.license_scan import LEAST_COVER, scan_licenses
+from sparkrec.llm.license_scan import scan_licenses
 from sparkrec.llm.line_dedup import remove_shared_passages
 from sparkrec.llm.minmax_dedup import similar_documents
 from sparkrec.llm.packing import pack_documents
@@ -107,7 +107,7 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document, with the best covered share of a template as score."""
     found = scan_licenses(read_table(spark, data_dir, "documents"))
     starts, named = F.col("mentions.first_word"), F.array_distinct("mentions.label")
-    covered = F.filter("spans", lambda span: span["covered"] >= LEAST_COVER)
+    covered = F.filter("spans", lambda span: span["named"])
     score = F.greatest(F.coalesce(F.array_max("spans.covered"), F.lit(0.0)), F.when(F.size("mentions") > 0, 1.0).otherwise(0.0))
     return found.select(
         "doc_id", "n_words", F.size("mentions").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),

@@ -28,23 +28,29 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Usual licence notices.
+#: Usual licence notices, several for licences whose headers have more than one sentence.
 NOTICES = {
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
-           " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
-    "apache": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0",
-    "all-rights-reserved": "All rights reserved",
+    "gpl": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+            " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",),
+    "lgpl": ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",),
+    "agpl": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",),
+    "apache": ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+               "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS,"
+               " WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    "mit": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+            "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
+    "cc-by-nc": ("Licensed under CC BY-NC 4.0",),
+    "cc-by-sa": ("Licensed under CC BY-SA 4.0",),
+    "all-rights-reserved": ("All rights reserved",),
 }
 LEAST_MATCH = 3
 MOST_GAP = 8
-LEAST_COVER = 0.7
+#: A notice of at least so many words may lack some of them; names of licences often differ in one word, so short ones must be complete.
+LONG_NOTICE, LEAST_COVER = 15, 0.7
 
 #: Letters, digits and all bytes of other alphabets form words; A-Z become a-z and everything else parts words.
 WORD_BYTES = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
@@ -68,9 +74,9 @@ class State:
 class TemplateAutomaton:
     """Generalised suffix automaton of word sequences."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]) -> None:
+    def __init__(self, phrases: dict[str, str], notices: dict[str, tuple[str, ...]]) -> None:
         self.phrases = [(tuple(words_of(p.encode())), label) for p, label in phrases.items()]
-        self.templates = self.phrases + [(tuple(words_of(n.encode())), label) for label, n in notices.items()]
+        self.templates = self.phrases + [(tuple(words_of(notice.encode())), label) for label, texts in notices.items() for notice in texts]
         self.codes = {w: i for i, w in enumerate(dict.fromkeys(w for words, _ in self.templates for w in words), 1)}
         self.states = [State(0)]
         for number, (words, _) in enumerate(self.templates):
@@ -86,6 +92,7 @@ class TemplateAutomaton:
             for word in words:
                 at = self.states[at].next[self.codes[word]]
             self.states[at].phrases.append((len(words), number))
+        self.single = np.array([self.codes[words[0]] for words, _ in self.phrases if len(words) == 1], np.int32)
         for s in reversed(by_length):
             self.states[s].phrases += self.states[self.states[s].link].phrases if self.states[s].link else []
 
@@ -124,6 +131,7 @@ class TemplateAutomaton:
         beside = known.copy()
         beside[1:] &= known[:-1]
         beside[:-1] |= known[:-1] & known[1:]
+        beside |= np.isin(codes, self.single)
         phrases, matches = [], []
         states, state, length, previous = self.states, 0, 0, -2
         for at, code in zip(np.flatnonzero(beside).tolist(), codes[beside].tolist()):
@@ -143,14 +151,15 @@ class TemplateAutomaton:
             matches.append((previous + 1, length, state))
         return phrases, matches
 
-    def spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chains of matches as (label, first word, end word, covered share of the template)."""
+    def spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float, bool]]:
+        """Chains of matches with notices as (label, first word, end word, covered share of the notice, whether that names the licence)."""
         open_chains: dict[int, list[int]] = {}  # template: [first word, end word, end in template, words covered]
         done = []
         for end, length, state in matches:
             begins: dict[int, list[int]] = {}
             for template, position in self.states[state].ends:
-                begins.setdefault(template, []).append(position)
+                if template >= len(self.phrases):
+                    begins.setdefault(template, []).append(position)
             for template, positions in begins.items():
                 chain = open_chains.get(template)
                 onward = [p for p in positions if chain and p > chain[2]]
@@ -163,19 +172,24 @@ class TemplateAutomaton:
                         done.append((template, *chain))
                     open_chains[template] = [end - length, end, min(positions), length]
         done += [(template, *chain) for template, chain in open_chains.items()]
-        return [(self.templates[t][1], first, end, min(1.0, covered / len(self.templates[t][0]))) for t, first, end, _, covered in done]
+        spans = []
+        for template, first, end, _, covered in done:
+            words, label = self.templates[template]
+            share = min(1.0, covered / len(words))
+            spans.append((label, first, end, share, share >= (LEAST_COVER if len(words) >= LONG_NOTICE else 1.0)))
+        return spans
 
 
 SCAN_SCHEMA = ("doc_id bigint, n_words bigint, mentions array<struct<first_word: bigint, label: string>>,"
-               " spans array<struct<label: string, first_word: bigint, end_word: bigint, covered: double>>")
+               " spans array<struct<label: string, first_word: bigint, end_word: bigint, covered: double, named: boolean>>")
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """One row per input row: ``doc_id, n_words, mentions, spans``.
 
     ``mentions`` lists every place of a phrase with its label, ``spans`` every
-    chained stretch of a template with the share of the template it covers,
-    however small.  Words are counted from 0.  Null and empty texts have no
+    chained stretch of a notice with the share of the notice it covers, however
+    small, and whether that is enough to name the licence.  Words are counted from 0.  Null and empty texts have no
     words and empty lists; other columns are ignored.
     """
 
@@ -190,9 +204,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                     found, matches = automaton.read(words)
                     counts.append(len(words))
                     mentions.append([{"first_word": first, "label": automaton.phrases[p][1]} for first, p in found])
-                    spans.append([dict(zip(("label", "first_word", "end_word", "covered"), s)) for s in automaton.spans(matches)])
+                    spans.append([dict(zip(("label", "first_word", "end_word", "covered", "named"), s)) for s in automaton.spans(matches)])
                 schema = schema or (pa.list_(pa.struct([("first_word", pa.int64()), ("label", pa.string())])),
-                                    pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("covered", pa.float64())])))
+                                    pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("covered", pa.float64()), ("named", pa.bool_())])))
                 yield pa.record_batch([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(mentions, schema[0]), pa.array(spans, schema[1])],
                                       names=["doc_id", "n_words", "mentions", "spans"])
 

@@ -166,17 +166,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     Rows without an id come last in their group, and rows of one id are ordered
     by a hash of their text.  All columns stay as they are.
     """
-    grouped = stored(_grouped(docs, shingle_words).select("root", F.coalesce("doc_id", F.lit(NO_ID)).alias("__id"), F.col("hash").alias("__hash")), "grouped-rows")
-    first = grouped.groupBy("root").agg(F.min("__id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
+    grouped = stored(_grouped(docs, shingle_words).select("root", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "hash"), "grouped-rows")
+    first = grouped.groupBy("root").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     crowd = grouped.join(broadcast_if_small(stored(first, "group-heads")), "root")
     # Only rows that carry their group's smallest id can stay; among several of them the smallest hash does.
-    heads = crowd.filter("__id = first_id").groupBy("root", "__id").agg(F.min("__hash").alias("__hash"), F.count("*").alias("rows"))
-    others = crowd.select("__id", "__hash").distinct().join(heads.select("__id", "__hash"), ["__id", "__hash"], "left_anti")
+    heads = crowd.filter("id = first_id").groupBy("root", "id").agg(F.min("hash").alias("hash"), F.count("*").alias("rows"))
+    others = crowd.select("id", "hash").distinct().join(heads.select("id", "hash"), ["id", "hash"], "left_anti")
     gone = broadcast_if_small(stored(others, "dropped-rows"))
-    repeated = broadcast_if_small(stored(heads.filter("rows > 1").select("__id", "__hash"), "repeated-rows"))
+    repeated = broadcast_if_small(stored(heads.filter("rows > 1").select("id", "hash"), "repeated-rows"))
 
-    key = ["__id", "__hash"]
-    keyed = docs.withColumns({"__id": F.coalesce(docs["doc_id"].cast("bigint"), F.lit(NO_ID)), "__hash": F.xxhash64(text_of(docs))})
+    key = ["id", "hash"]
+    keyed = docs.select(F.coalesce(docs["doc_id"].cast("bigint"), F.lit(NO_ID)).alias("id"), F.xxhash64(text_of(docs)).alias("hash"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     rest = keyed.join(gone, key, "left_anti")
     once = rest.join(repeated, key, "left_semi").dropDuplicates(key)
-    return rest.join(repeated, key, "left_anti").unionByName(once).select(*docs.columns)
+    return rest.join(repeated, key, "left_anti").unionByName(once).select("row.*")
