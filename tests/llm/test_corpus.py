@@ -19,7 +19,7 @@ from sparkrec.llm import components, exact_dedup, license_scan, line_dedup, pack
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, removed_lines string, size string"
-PASSAGE = "the first line of a passage that several documents share\nand its second line which follows it everywhere"
+PASSAGE = "the first line of a passage that several documents share\n" + "\n".join(f"and line {i} of it which follows everywhere and says a little more" for i in range(2, 6))
 
 
 def made_up_texts():
@@ -219,8 +219,62 @@ def test_a_shared_passage_of_short_lines_goes_as_a_whole(spark):
     assert [r.text for r in result] == [texts[0], "1 before\n\n1 after", texts[2]]
 
 
+def test_passages_equal_a_brute_force_search(spark):
+    rng = random.Random(11)
+    line = lambda: " ".join(rng.choices(["river", "stone", "a", "of", "cloud", "grass", "light"], k=rng.randint(1, 30)))
+    pool = [line() for _ in range(40)]
+    texts = []
+    for i in range(60):
+        lines = [f"{i} {line()}" if rng.random() < 0.4 else "" for _ in range(rng.randint(0, 4))]
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(pool))
+            lines += pool[at:at + rng.randint(1, 8)] + [f"{i} own {line()}"] * rng.randint(0, 1)
+        texts.append("\n".join(lines))
+    result = line_dedup.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+
+    def kept(number):
+        lines = texts[number].split("\n")
+        filled = [i for i, l in enumerate(lines) if l.strip()]
+        earlier = [[l for l in t.split("\n") if l.strip()] for t in texts[:number]]
+        gone = set()
+        for a in range(len(filled)):
+            for b in range(a, len(filled)):
+                part = [lines[i] for i in filled[a:b + 1]]
+                proven = sum(map(len, part)) >= line_dedup.WINDOW_CHARS and b > a or len(part) == 1 and len(part[0].split()) > 50
+                if proven and any(part == e[i:i + len(part)] for e in earlier for i in range(len(e))):
+                    gone.update(range(a, b + 1))
+        out, run = set(), []
+        for at in range(len(filled) + 1):
+            if at in gone:
+                run.append(at)
+                continue
+            if sum(len(lines[filled[i]].split()) for i in run) > 50:
+                out.update(filled[i] for i in run)
+            run = []
+        return "\n".join(l for i, l in enumerate(lines) if i not in out)
+
+    assert {r.doc_id: r.text for r in result} == {i: kept(i) for i in range(len(texts))}
+
+
+def test_short_dialogue_that_documents_share_stays(spark):
+    # Made-up dialogue.
+    talk = '"Where are you going?" she asked.\n"Home," he said.'
+    texts = [f"{i} before\n{talk}\n{i} after" for i in range(2)]
+    result = line_dedup.remove_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in result] == texts
+
+
+def test_similar_names_of_other_licenses_get_no_label(spark):
+    texts = ["GNU Affero General Public License", "the general public license of Norway", "Licensed under CC BY-NC-ND 4.0"]
+    texts += [" ".join(license_scan.NOTICES[label]) for label in ("apache", "mit", "bsd", "lgpl", "agpl", "gpl")]
+    result = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [sorted({s.label for s in r.spans if s.named}) for r in result] == [[], [], [], ["apache"], ["mit"], ["bsd"], ["lgpl"], ["agpl"], ["gpl"]]
+    single = license_scan.scan_licenses(spark.createDataFrame([(1, "the unlicense applies")], "doc_id long, text string"), {"unlicense": "free"}, {}).first()
+    assert [(m.first_word, m.label) for m in single.mentions] == [(1, "free")]
+
+
 def test_license_mentions_and_notices(spark):
-    notice = license_scan.NOTICES["mit"].replace("free of charge", "free of any charge")
+    notice = license_scan.NOTICES["mit"][0].replace("free of charge", "free of any charge")
     texts = ["Under the MIT  license; CC-BY, mit license", f"x {notice} y", "the license of this", None]
     result = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(m.first_word, m.label) for m in result[0].mentions] == [(2, "mit"), (4, "cc-by"), (6, "mit")]
@@ -236,7 +290,7 @@ def test_toxicity_is_learned_from_positive_and_unlabelled_text():
     truth = [i % 5 == 0 for i in range(600)]
     parts = [toxicity.text_features(text(t)) for t in truth]
     known = np.array([1 if t and i % 2 else 0 for i, t in enumerate(truth)])
-    model = toxicity.fit_positive_unlabelled(known, np.concatenate(parts), np.array([len(p) for p in parts]), 0.2)
+    model = toxicity.fit_positive_unlabelled(known, np.concatenate(parts), np.ones(sum(map(len, parts))), np.array([len(p) for p in parts]), 0.2)
     scores = [model.weights[toxicity.text_features(text(t))].sum() + model.bias > 0 for t in truth]
     assert np.mean(np.array(scores) == truth) > 0.95
 
@@ -245,7 +299,7 @@ def test_grades_are_ordered():
     rng = random.Random(6)
     grade = [i % 3 for i in range(600)]
     parts = [quality.text_features(" ".join("word" if rng.random() < 0.2 + 0.3 * g else "###" + str(i) for i in range(40))) for g in grade]
-    model = quality.fit_cumulative_link(np.array(grade), np.concatenate(parts), np.array([len(p) for p in parts]))
+    model = quality.fit_cumulative_link(np.array(grade), np.concatenate(parts), np.ones(sum(map(len, parts))), np.array([len(p) for p in parts]))
     above = model.above(np.array([model.weights[p].mean() for p in parts]))
     expected = above.sum(axis=1)
     assert model.thresholds[0] < model.thresholds[1] and (above[:, 0] >= above[:, 1]).all()
@@ -258,7 +312,7 @@ def test_grades_are_learned_from_ordinary_words():
     vocabulary = [["offer", "cheap", "order", "today"], ["river", "stone", "cloud", "grass"]]
     grade = [i % 2 for i in range(200)]
     parts = [quality.text_features(" ".join(rng.choice(vocabulary[g]) if i % 2 else "the" for i in range(20))) for g in grade]
-    model = quality.fit_cumulative_link(np.array(grade), np.concatenate(parts), np.array([len(p) for p in parts]))
+    model = quality.fit_cumulative_link(np.array(grade), np.concatenate(parts), np.ones(sum(map(len, parts))), np.array([len(p) for p in parts]))
     above = model.above(np.array([model.weights[p].mean() for p in parts]))[:, 0]
     assert np.mean((above > 0.5) == np.array(grade)) > 0.95
 
