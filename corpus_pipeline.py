@@ -32,7 +32,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, each without the passages that earlier ones hold; ``n_chars`` follows the text."""
-    cleaned = remove_shared_passages(docs).select(*docs.columns)
+    cleaned = remove_shared_passages(docs, counted=None)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
