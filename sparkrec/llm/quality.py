@@ -71,7 +71,7 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scale[:, None], -30, 30)))
 
 
-def fit_cumulative_link(target: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> GradeModel:
+def fit_cumulative_link(target: np.ndarray, features: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> GradeModel:
     """Maximum-likelihood weights and ordered thresholds; with fewer than two grades there is nothing to part."""
     grades = np.unique(target)
     model = GradeModel(np.zeros(DIMENSIONS), np.arange(len(grades) - 1, dtype=float), grades.tolist())
@@ -81,7 +81,7 @@ def fit_cumulative_link(target: np.ndarray, features: np.ndarray, sizes: np.ndar
     rows = np.arange(len(target))
     # Thresholds are a first cut and positive steps, which keeps them in order.
     cuts = np.concatenate([[0.0], np.zeros(len(grades) - 2)])
-    sums, move, shift = Sums(features, sizes, DIMENSIONS, mean=True), Adam(DIMENSIONS, RATE), Adam(len(cuts), RATE)
+    sums, move, shift = Sums(features, counts, sizes, DIMENSIONS, mean=True), Adam(DIMENSIONS, RATE), Adam(len(cuts), RATE)
     for _ in range(STEPS):
         model.thresholds = cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))])
         above = np.hstack([np.ones((len(target), 1)), model.above(sums.forward(model.weights)), np.zeros((len(target), 1))])

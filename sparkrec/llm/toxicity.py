@@ -54,16 +54,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_features(positive: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def telling_features(positive: np.ndarray, features: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Mask over all features: those common enough among confirmed documents to learn from."""
     confirmed = np.repeat(positive == 1, sizes)
-    toxic, rest = (np.bincount(features[rows], minlength=DIMENSIONS) for rows in (confirmed, ~confirmed))
+    toxic, rest = (np.bincount(features[rows], counts[rows], DIMENSIONS) for rows in (confirmed, ~confirmed))
     known = max(1, int((positive == 1).sum()))
     share = toxic / known
     return (toxic >= max(LEAST_SUPPORT, SUPPORT * known)) & (share >= LIFT * rest / max(1, len(positive) - known))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, features: np.ndarray, sizes: np.ndarray, prior: float) -> ToxicityModel:
+def fit_positive_unlabelled(positive: np.ndarray, features: np.ndarray, counts: np.ndarray, sizes: np.ndarray, prior: float) -> ToxicityModel:
     """Logistic weights that minimise the non-negative risk; ``positive`` is 1 for confirmed rows, else 0.
 
     Without any confirmed row every score is the prior.
@@ -72,9 +72,9 @@ def fit_positive_unlabelled(positive: np.ndarray, features: np.ndarray, sizes: n
     known, rest = positive == 1, positive == 0
     if not known.any() or not rest.any():
         return ToxicityModel(weights, float(bias[0]))
-    used = telling_features(positive, features, sizes)[features]
+    used = telling_features(positive, features, counts, sizes)[features]
     sizes = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[used], minlength=len(sizes))
-    sums, move, shift = Sums(features[used], sizes, DIMENSIONS), Adam(DIMENSIONS, RATE), Adam(1, RATE)
+    sums, move, shift = Sums(features[used], counts[used], sizes, DIMENSIONS), Adam(DIMENSIONS, RATE), Adam(1, RATE)
     for _ in range(STEPS):
         logit = sums.forward(weights) + bias
         chance = _sigmoid(logit)

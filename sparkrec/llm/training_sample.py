@@ -30,34 +30,36 @@ def sample_rows(rows: DataFrame, limit: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
-def features_of(docs: DataFrame, chosen: DataFrame, extract: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(target, features end to end, features per document) of the documents in ``chosen``.
+def features_of(docs: DataFrame, chosen: DataFrame, extract: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(target, features end to end, their counts, features per document) of the documents in ``chosen``.
 
     ``chosen`` holds a bounded number of ``doc_id, target`` rows; ``extract``
-    turns one text into an integer array.
+    turns one text into an integer array.  Repeats within a document are
+    counted where the text is, so each distinct feature travels once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_groups(batch):
-                yield pa.record_batch([part.column("doc_id"), part.column("target"), pa.array([extract(t).astype("<i4").tobytes() for t in texts], pa.binary())],
-                                      names=["doc_id", "target", "features"])
+                counted = [np.unique(extract(text), return_counts=True) for text in texts]
+                packed = [pa.array([pair[i].astype("<i4").tobytes() for pair in counted], pa.binary()) for i in range(2)]
+                yield pa.record_batch([part.column("doc_id"), part.column("target"), *packed], names=["doc_id", "target", "features", "counts"])
 
     texts = docs.select("doc_id", text_of(docs).alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("doc_id", "target", "text").mapInArrow(run, "doc_id bigint, target int, features binary").orderBy("doc_id", "target", "features").collect()
-    parts = [np.frombuffer(r["features"], "<i4") for r in rows]
-    flat = np.concatenate(parts) if parts else np.empty(0, np.int32)
-    return np.array([r["target"] for r in rows], np.int64), flat, np.array([len(p) for p in parts], np.int64)
+    found = texts.select("doc_id", "target", "text").mapInArrow(run, "doc_id bigint, target int, features binary, counts binary")
+    rows = found.orderBy("doc_id", "target", "features").select("target", "features", "counts").collect()
+    flat = lambda name: np.frombuffer(b"".join(row[name] for row in rows), "<i4")
+    sizes = np.array([len(row["features"]) // 4 for row in rows], np.int64)
+    return np.array([row["target"] for row in rows], np.int64), flat("features"), flat("counts"), sizes
 
 
 class Sums:
     """Sums (or means) of per-feature weights by document, and their gradient."""
 
-    def __init__(self, features: np.ndarray, sizes: np.ndarray, dimensions: int, mean: bool = False) -> None:
-        self.dimensions, self.documents = dimensions, len(sizes)
-        cells, counts = np.unique(np.repeat(np.arange(len(sizes)) * dimensions, sizes) + features, return_counts=True)
-        self.owner, self.features = cells // dimensions, cells % dimensions
-        self.values = counts / sizes[self.owner] if mean else counts
+    def __init__(self, features: np.ndarray, counts: np.ndarray, sizes: np.ndarray, dimensions: int, mean: bool = False) -> None:
+        self.dimensions, self.documents, self.features = dimensions, len(sizes), features
+        self.owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.values = counts / np.bincount(self.owner, counts, len(sizes))[self.owner] if mean else counts
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, weights[self.features] * self.values, self.documents)
