@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -65,8 +66,12 @@ def word_table(tokenizer: tiktoken.Encoding) -> ChunkTable:
     def whole(text: str) -> list[int]:
         return tokenizer.encode(text, allowed_special="all")
 
+    # Looking for added tokens costs a quarter of the time, and few chunks hold one.
+    added = re.compile("|".join(map(re.escape, tokenizer.special_tokens_set)) or r"(?!)")
+
     def encode(chunks: list[str]) -> list[list[int]]:
-        return [whole(chunk[1:] if chunk[0] == " " else " " + chunk) for chunk in chunks]
+        ids = lambda text: whole(text) if added.search(text) else tokenizer.encode_ordinary(text)
+        return [ids(chunk[1:] if chunk[0] == " " else " " + chunk) for chunk in chunks]
 
     def separable(chunk: str) -> bool:
         word = chunk[1:] if chunk[:1] == " " else chunk
