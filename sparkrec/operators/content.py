@@ -7,8 +7,8 @@ then the ``max_features`` with the highest total count (ties by term).
 Weights are ``count * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per
 document, with N counting every document, termless ones included.
 
-Neighbour search never stores the N x N similarity matrix: blocks of seeds
-meet blocks of films, and each pairing keeps the best few films per seed.
+Neighbour search never stores the N x N similarity matrix: seeds are looked up
+in inverted indexes that skip blocks of films which cannot reach their lists.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WORD_TOKEN, ws_tokens
 from .common import broadcast_if_small, stored, top_k_per_group
+from .term_search import best_by_terms, film_vectors
 
 MAX_FEATURES = 20000
 MIN_DF = 2
@@ -119,94 +120,15 @@ def fit_content_index(
     return ContentIndex(documents, vocab, stored(tfidf_weights(counts, vocab), "tfidf"), n_docs)
 
 
-BLOCK_DOCS = 512
-
-
 def neighbours(index: ContentIndex, seeds: DataFrame, k: int = TOP_K) -> DataFrame:
     """(seed_id, rank, content_id, score): the k most similar other films per seed.
 
-    Seed blocks meet film blocks, each pairing is scored with one
-    gather-and-sum in NumPy, and only k films per seed leave a pairing.  Films
-    sharing no term score 0 and fill short lists in content_id order; the
-    k + 1 smallest ids (a bounded list) are the only fill candidates needed.
+    Films sharing no term score 0 and fill short lists in content_id order.
     """
-    seed_ids = seeds.select(F.col("seed_id").cast("long")).distinct()
-    order = [F.desc("_s"), F.asc("content_id")]
-    best = _blocked_scores(index, seed_ids, k).withColumn("_s", F.round("score", SCORE_DIGITS))
-
-    fill_ids = [r["content_id"] for r in index.documents.select("content_id").orderBy("content_id").limit(k + 1).collect()]
-    fill = seed_ids.select(
-        "seed_id", F.explode(F.array(*[F.lit(i).cast("long") for i in fill_ids])).alias("content_id")
-    ).filter(F.col("content_id") != F.col("seed_id")).select(
-        "seed_id", "content_id", F.lit(0.0).alias("score"), F.lit(0.0).alias("_s")
-    ) if fill_ids else None
-    merged = best if fill is None else best.unionByName(fill)
-    merged = merged.groupBy("seed_id", "content_id").agg(F.max("score").alias("score"), F.max("_s").alias("_s"))
-    ranked = top_k_per_group(merged, ["seed_id"], order, k)
-    return ranked.select("seed_id", F.col("rank").cast("int").alias("rank"), "content_id", "score")
-
-
-def _blocked_scores(index: ContentIndex, seed_ids: DataFrame, k: int) -> DataFrame:
-    """(seed_id, content_id, score) for up to k positive-score films per seed and film block."""
-    import math
-
-    import numpy as np
-    import pandas as pd
-
-    from .common import python_parallelism
-
-    ids = broadcast_if_small(index.vocab.select("term", "term_id"))
-    docs = index.weights.join(ids, "term").groupBy("content_id").agg(
-        F.collect_list("term_id").alias("tids"), F.collect_list("weight").alias("ws")
-    )
-    n_db = max(1, math.ceil(index.n_documents / BLOCK_DOCS))
-    sd = docs.join(seed_ids.withColumnRenamed("seed_id", "content_id"), "content_id", "left_semi")
-    n_sb = max(1, math.ceil(sd.count() / BLOCK_DOCS))
-    blk = lambda n: F.pmod(F.xxhash64("content_id"), F.lit(n)).cast("int")
-    dblocks = docs.withColumn("db", blk(n_db)).groupBy("db").agg(
-        F.collect_list("content_id").alias("d_ids"), F.collect_list("tids").alias("d_t"), F.collect_list("ws").alias("d_w")
-    )
-    sblocks = sd.withColumn("sb", blk(n_sb)).groupBy("sb").agg(
-        F.collect_list("content_id").alias("s_ids"), F.collect_list("tids").alias("s_t"), F.collect_list("ws").alias("s_w")
-    )
-    pairs = sblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_db - 1))).alias("db")).join(dblocks, "db")
-    pairs = pairs.repartition(min(n_sb * n_db, python_parallelism(pairs)), "sb", "db")
-
-    def score(batches):
-        for pdf in batches:
-            out_s, out_d, out_v = [], [], []
-            for row in pdf.itertuples(index=False):
-                d_ids = np.asarray(row.d_ids, dtype=np.int64)
-                lengths = np.fromiter((len(t) for t in row.d_t), dtype=np.int64, count=len(row.d_t))
-                flat_t = np.concatenate([np.asarray(t, dtype=np.int64) for t in row.d_t]) if len(row.d_t) else np.zeros(0, np.int64)
-                flat_w = np.concatenate([np.asarray(x, dtype=np.float64) for x in row.d_w]) if len(row.d_w) else np.zeros(0)
-                local, col = np.unique(flat_t, return_inverse=True)
-                dense = np.zeros((len(d_ids), len(local) + 1))
-                dense[np.repeat(np.arange(len(d_ids)), lengths), col] = flat_w
-                for sid, st, sw in zip(row.s_ids, row.s_t, row.s_w):
-                    st = np.asarray(st, dtype=np.int64)
-                    pos = np.searchsorted(local, st)
-                    pos[pos >= len(local)] = len(local)
-                    hit = np.zeros(len(st), dtype=bool)
-                    ok = pos < len(local)
-                    hit[ok] = local[pos[ok]] == st[ok]
-                    pos[~hit] = len(local)
-                    sc = dense[:, pos] @ np.asarray(sw, dtype=np.float64)
-                    sc[d_ids == sid] = 0.0
-                    pos_idx = np.flatnonzero(sc > 0)
-                    if len(pos_idx) == 0:
-                        continue
-                    order = np.lexsort((d_ids[pos_idx], -np.round(sc[pos_idx], SCORE_DIGITS)))[:k]
-                    chosen = pos_idx[order]
-                    out_s.append(np.full(len(chosen), sid, dtype=np.int64))
-                    out_d.append(d_ids[chosen])
-                    out_v.append(sc[chosen])
-            if out_s:
-                yield pd.DataFrame({"seed_id": np.concatenate(out_s), "content_id": np.concatenate(out_d), "score": np.concatenate(out_v)})
-
-    cands = pairs.mapInPandas(score, "seed_id long, content_id long, score double")
-    ranked = top_k_per_group(cands.withColumn("_s", F.round("score", SCORE_DIGITS)), ["seed_id"], [F.desc("_s"), F.asc("content_id")], k)
-    return ranked.select("seed_id", "content_id", "score")
+    films = stored(film_vectors(index), "film-vectors")
+    asked = films.join(seeds.select(F.col("seed_id").cast("long").alias("id")).distinct(), "id", "left_semi").withColumn("barred", F.array("id"))
+    best = best_by_terms(asked, films, k, SCORE_DIGITS)
+    return best.select(F.col("id").alias("seed_id"), F.col("rank").cast("int").alias("rank"), F.col("other").alias("content_id"), "score")
 
 
 def explanations(pairs: DataFrame, documents: DataFrame, top_terms: int = 6) -> DataFrame:

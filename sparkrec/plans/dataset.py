@@ -22,9 +22,11 @@ from ..sources.tables import read_table
 
 
 class Dataset:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, min_rating: float = profiles.MIN_RATING, stop_words: list[str] | None = None):
+        """``min_rating`` is the least rating of a liked film, ``stop_words`` the list of the content index (None: the default one)."""
         self.spark = spark
         self.root = root
+        self.min_rating, self.stop_words = min_rating, stop_words
         ship_package(spark)
 
     def table(self, name: str, with_order: bool = False) -> DataFrame:
@@ -110,7 +112,7 @@ class Dataset:
     # content index and title resolution
     @cached_property
     def content_index(self) -> content.ContentIndex:
-        return content.fit_content_index(self.documents)
+        return content.fit_content_index(self.documents, self.stop_words)
 
     @cached_property
     def resolved_requests(self) -> DataFrame:
@@ -134,7 +136,7 @@ class Dataset:
     # taste profiles
     @cached_property
     def user_history(self) -> DataFrame:
-        return profiles.user_history(self.valid, self.links, self.catalog)
+        return profiles.user_history(self.valid, self.links, self.catalog, self.min_rating)
 
     @cached_property
     def history_rows(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import popularity as pop
-from ..operators import content, evaluate, factors, hybrid, neighbours, prepare, profiles, sentiment, split, stats, title_recs
+from ..operators import content, content_picks, evaluate, factors, hybrid, neighbours, prepare, profiles, sentiment, split, stats, title_recs
 from ..operators.common import stored
 from ..sources import ratings as rsrc
 from ..session import scratch_path
@@ -270,6 +270,19 @@ def _recommend_by_title(spark: SparkSession, data_dir: str, k: int) -> DataFrame
     return title_recs.recommend_by_title(choices, lists, explained, ds.catalog, cat.trending(ds.catalog))
 
 
+def recommend_for_profiles(spark: SparkSession, data_dir: str, k: int = content.TOP_K, min_rating: float = profiles.MIN_RATING, stop_words: list[str] | None = None) -> DataFrame:
+    """Ten films by content for every title-list profile, for people who name films but have no ratings."""
+    ds = Dataset(spark, data_dir, stop_words=stop_words)
+    return content_picks.recommend_for_profiles(ds.profile_history, ds.content_index, ds.catalog, k, min_rating)
+
+
+def explain_personal_picks(spark: SparkSession, data_dir: str, min_rating: float = profiles.MIN_RATING, stop_words: list[str] | None = None) -> DataFrame:
+    """The personal recommendations, each with the liked film that is closest to it in content."""
+    ds = Dataset(spark, data_dir, min_rating, stop_words)
+    linked = profiles.linked_catalog(ds.links, ds.catalog)
+    return content_picks.explain_picks(_recommend_for_all_users(spark, data_dir, neighbours.TOP_N), ds.user_history, linked, ds.content_index, ds.catalog)
+
+
 def content_to_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     return title_recs.content_to_movie_ids(ds.catalog, ds.links)
