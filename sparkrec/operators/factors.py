@@ -194,8 +194,8 @@ def fit_factor_model(
 def _choose_shrink(held: DataFrame, trial: FactorModel) -> float:
     """The scale of the latent term with the least squared error on ``held``, or 0.
 
-    A scale counts only if it beats the biases by more than the standard error
-    of the difference.
+    A scale counts only if it beats the biases by more than twice the standard
+    error of the difference, which little data seldom shows by chance.
     """
     u = trial.users.select("user_id", F.col("bias").alias("_bu"), F.col("factors").alias("_pu"))
     i = trial.items.select("movie_id", F.col("bias").alias("_bi"), F.col("factors").alias("_qi"))
@@ -206,7 +206,7 @@ def _choose_shrink(held: DataFrame, trial: FactorModel) -> float:
     gains = {scale: error(0.0) - error(scale) for scale in SHRINK_GRID if scale}
     row = j.withColumn("_latent", latent).agg(F.count("*").alias("n"), *[
         f(gain).alias(f"{name}{scale}") for scale, gain in gains.items() for name, f in (("mean", F.avg), ("spread", F.stddev))]).first()
-    sure = [(row[f"mean{s}"], s) for s in gains if row["n"] > 1 and row[f"mean{s}"] > row[f"spread{s}"] / math.sqrt(row["n"])]
+    sure = [(row[f"mean{s}"], s) for s in gains if row["n"] > 1 and row[f"mean{s}"] > 2 * row[f"spread{s}"] / math.sqrt(row["n"])]
     return float(max(sure)[1]) if sure else 0.0
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import popularity as pop
-from ..operators import content, content_picks, evaluate, factors, hybrid, neighbours, prepare, profiles, sentiment, split, stats, title_recs
+from ..operators import compare, content, content_picks, evaluate, factors, hybrid, links, neighbours, prepare, profiles, sentiment, split, stats, title_recs
 from ..operators.common import stored
 from ..sources import ratings as rsrc
 from ..session import scratch_path
@@ -58,8 +58,14 @@ def load_movie_list(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def load_movie_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the id bridge; null catalog ids stay null."""
-    links = Dataset(spark, data_dir).links.select("movie_id", "imdb_id", "tmdb_id")
-    return _written(spark, links, f"{_out(spark, out_dir, 'links')}/links")
+    bridge = Dataset(spark, data_dir).links.select("movie_id", "imdb_id", "tmdb_id")
+    return _written(spark, bridge, f"{_out(spark, out_dir, 'links')}/links")
+
+
+def repair_movie_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the id bridge checked and repaired by the IMDb numbers of both film lists."""
+    ds = Dataset(spark, data_dir)
+    return _written(spark, links.repair_links(ds.links, ds.catalog_full, ds.raw_meta), f"{_out(spark, out_dir, 'repaired-links')}/links")
 
 
 def prepare_training_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -407,6 +413,29 @@ def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.grid_search(Dataset(spark, data_dir).prepared)
 
 
+def train_tuned_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: dict | None = None) -> DataFrame:
+    """Searches the settings grid, fits the model with the best ones, saves it under ``out_dir`` and reports its test quality."""
+    return training.train_tuned(spark, data_dir, _out(spark, out_dir, "tuned-model"), grid)
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str, k: int = evaluate.K, threshold: float = evaluate.THRESHOLD, **settings) -> DataFrame:
+    """Popular, top-rated and personal lists of ``k`` unseen films against the ratings of the later fifth.
+
+    ``settings`` are those of ``fit_factor_model``.
+    """
+    ds = Dataset(spark, data_dir)
+    train, test = _temporal_parts(spark, data_dir)
+    users = stored(test.select("user_id").distinct(), "test-users")
+    films = stored(pop.film_stats(train).join(ds.movies.select("movie_id"), "movie_id", "left_semi"), "film-stats")
+    well_rated = films.filter(F.col("n_ratings") >= pop.TOP_RATED_SUPPORT)
+    lists = {
+        "popular": compare.first_unseen(users, train, compare.ranked_films(films, "n_ratings"), k),
+        "top_rated": compare.first_unseen(users, train, compare.ranked_films(well_rated, "mean_rating"), k),
+        "personal": neighbours.recommend_all(factors.fit_factor_model(train, **settings), users, ds.movies, train, k).select("user_id", "movie_id"),
+    }
+    return compare.compare_lists(lists, train, test, k, threshold)
+
+
 # ---------------------------------------------------------------- neighbours
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
@@ -429,6 +458,27 @@ def _recommend_for_all_users(spark: SparkSession, data_dir: str, k: int) -> Data
     return out.select("user_id", "rank", "movie_id", "title", "genres", F.round("prediction", 3).alias("predicted_rating"))
 
 
+def recommend_for_light_users(spark: SparkSession, data_dir: str, k: int = neighbours.TOP_N) -> DataFrame:
+    """Personal picks for users with too few ratings to be in the model, which stays as it is."""
+    ds = Dataset(spark, data_dir)
+    job = training.training_job(spark, data_dir)
+    light = ds.valid.join(job.prepared().select("user_id").distinct(), "user_id", "left_anti")
+    best = neighbours.recommend_light_users(stored(light.select("user_id", "movie_id", "rating"), "light-ratings"), job.model(), ds.movies, k)
+    shown = F.least(F.greatest("prediction", F.lit(factors.RATING_MIN)), F.lit(factors.RATING_MAX))
+    return best.join(ds.movies.select("movie_id", "title", "genres"), "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "genres", F.round(shown, 3).alias("predicted_rating"))
+
+
+def user_similar_taste_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The taste summaries of the users closest to every requesting user, next to their own."""
+    ds = Dataset(spark, data_dir)
+    summary = stored(profiles.user_report(ds.valid, profiles.taste_summary(ds.history_rows, "user_id")), "taste-summaries")
+    values = [c for c in summary.columns if c != "user_id"]
+    own = summary.select(F.col("user_id").alias("seed_user_id"), *[F.col(c).alias(f"own_{c}") for c in values])
+    close = stored(similar_users(spark, data_dir, k), "similar-users")
+    return close.join(summary, "user_id").join(own, "seed_user_id").select(*close.columns, *values, *[f"own_{c}" for c in values])
+
+
 def similar_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     ds = Dataset(spark, data_dir)
     model = training.training_job(spark, data_dir).model()
@@ -468,6 +518,12 @@ def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sentiment(Dataset(spark, data_dir)).report
 
 
+def cross_validated_sentiment(spark: SparkSession, data_dir: str, n_folds: int = sentiment.HOLDOUT_FOLDS, seed: int = 42) -> DataFrame:
+    """Accuracy of the sentiment classifier on each of five folds that it has not learned from."""
+    ds = Dataset(spark, data_dir)
+    return sentiment.cross_validate(ds.labels, ds.catalog, n_folds, seed)
+
+
 def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes five explained answers per exactly matched request."""
     return _written(spark, _hybrid(spark, data_dir), f"{_out(spark, out_dir, 'hybrid')}/answers")

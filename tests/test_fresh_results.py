@@ -1,5 +1,6 @@
 """Results follow the input tables and do not depend on the session's time zone."""
 
+import os
 import shutil
 import time
 
@@ -13,7 +14,9 @@ from sparkrec.plans.dataset import Dataset
 
 def test_replaced_table_gives_a_new_answer(spark, sf0001, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(sf0001, folder)
+    folder.mkdir()
+    for table in os.listdir(sf0001):
+        shutil.copyfile(f"{sf0001}/{table}", folder / table)  # contents alone: the originals may be read-only
     before = queries.index_statistics(spark, str(folder)).first().asDict()
     films = spark.read.parquet(f"{sf0001}/film_meta.parquet").limit(20).toPandas()
     films.to_parquet(folder / "film_meta.parquet", index=False)
