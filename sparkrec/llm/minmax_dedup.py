@@ -7,8 +7,9 @@ values.  Bands of the signature give candidate pairs, and every link is
 confirmed on the full sets.
 
 Equal sets are one node.  Within a band's bucket, nodes first meet one hub of
-the bucket; most groups of near copies become one component that way, and only
-nodes of different components are then compared with each other.
+the bucket, which makes most groups of near copies one component.  Nodes that
+share a bucket with another component then look for partners by their rarest
+shingles, so that no bucket is ever expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SHINGLE_WORDS = 2
 LEAST_PERCENT = 80
 #: A band holds both ends of three orders. At a similarity of 0.8 two sets miss all bands with a chance under one in ten million.
 BANDS, BAND_ORDERS = 56, 3
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 #: Shingles hashed at once, which bounds the memory for very long texts.
 HASH_ROWS = 16_384
 SEED = 42
@@ -119,7 +120,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
     return met.filter(both * 100 >= (F.size("one") + F.size("two") - both) * least_percent).select("a", "b")
 
 
-def _linked(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame], DataFrame], least_percent: int) -> DataFrame | None:
+def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Every member of a band's bucket with one hub of the bucket, where the two are of different components."""
+    hub = F.min_by(F.struct("node", "size", "root"), F.xxhash64(F.lit(turn), "node")).alias("hub")
+    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), hub).filter("low < high")
+    met = members.join(broadcast_if_small(stored(mixed.select("key", "hub"), "mixed-bands")), "key")
+    return met.select("node", "size", "root", F.col("hub.node").alias("other"), F.col("hub.size").alias("other_size"), F.col("hub.root").alias("other_root")).filter("root != other_root")
+
+
+def _rare_pairs(nodes: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """All pairs of nodes of different components that can still be similar enough.
+
+    With the rarest shingles first, two sets cannot reach the wanted overlap
+    unless enough of both is left from their first common shingle on.  Copies
+    that differ from their group in many places begin with shingles of their
+    own and meet nobody.
+    """
+    each = nodes.join(sets, "node").select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = stored(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle-counts")
+    ordered = each.join(broadcast_if_small(spread), "shingle").groupBy("node", "root", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    first = F.slice("ordered", 1, F.floor(F.col("size") * (100 - least_percent) / 100).cast("int") + 1)
+    starts = ordered.select("node", "root", "size", F.posexplode(first).alias("at", "s")).filter("s.n > 1")
+    starts = stored(starts.select("node", "root", "size", F.col("s.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("left")), "rarest-shingles")
+    # Of two components one is not the largest at a shingle, so its nodes alone need to look for partners.
+    parts = starts.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("shingle").agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("parts")).filter("parts > 1").select("shingle", "largest")
+    asking = starts.join(broadcast_if_small(stored(largest, "shared-shingles")), "shingle").filter("root != largest")
+    others = starts.select("shingle", *[F.col(c).alias("other" if c == "node" else f"other_{c}") for c in ("node", "root", "size", "left")])
+    reachable = F.least("left", "other_left") * (100 + least_percent) >= (F.col("size") + F.col("other_size")) * least_percent
+    on = (asking["shingle"] == others["shingle"]) & (F.col("root") != F.col("other_root")) & reachable
+    return asking.join(others, on).select("node", "size", "other", "other_size")
+
+
+def _linked(keys: DataFrame, sets: Callable[[DataFrame], DataFrame], least_percent: int) -> DataFrame | None:
     """``node, root`` of all linked nodes, or None without any candidate."""
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1").select("key")
     members = stored(keys.join(broadcast_if_small(stored(shared, "shared-bands")), "key"), "band-members")
@@ -127,22 +160,18 @@ def _linked(nodes: DataFrame, keys: DataFrame, sets: Callable[[DataFrame], DataF
         return None
     shingles = sets(members.select("node").distinct())
     links, roots = [], None
-    comparable = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * least_percent
     for turn in range(HUB_ROUNDS + 1):
         placed = members.withColumn("root", F.col("node"))
         if roots is not None:
             placed = members.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # Buckets within one component have nothing left to link.
-        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                          F.min_by(F.struct("node", "size", "root"), F.xxhash64(F.lit(turn), "node")).alias("hub")).filter("low < high")
-        open_members = placed.join(broadcast_if_small(stored(mixed.select("key", "hub"), "mixed-bands")), "key")
         if turn < HUB_ROUNDS:
-            pairs = open_members.select("node", "size", "root", F.col("hub.node").alias("other"), F.col("hub.size").alias("other_size"), F.col("hub.root").alias("other_root"))
+            pairs = _hub_pairs(placed, turn)
         else:
-            open_members = stored(open_members.select("key", "node", "size", "root"), "open-members")
-            others = open_members.select("key", *[F.col(c).alias(f"other_{c}" if c != "node" else "other") for c in ("node", "size", "root")])
-            pairs = open_members.join(others, "key").filter("node < other")
-        pairs = pairs.filter((F.col("root") != F.col("other_root")) & comparable)
+            # Buckets within one component have nothing left to link.
+            mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
+            open_nodes = placed.join(broadcast_if_small(stored(mixed, "mixed-bands")), "key").select("node", "root").distinct()
+            pairs = _rare_pairs(stored(open_nodes, "open-nodes"), shingles, least_percent)
+        pairs = pairs.filter(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * least_percent)
         pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
         links.append(stored(_confirmed(pairs, shingles, least_percent), "confirmed-links"))
         roots = stored(connected_components(reduce(DataFrame.unionByName, links)), "components")
@@ -173,7 +202,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least
         texts = source.join(broadcast_if_small(stored(first, "candidate-rows")), ["doc_id", "hash"])
         return stored(texts.select("node", "text").mapInArrow(_sets(shingle_words), "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "shingle-sets")
 
-    roots = _linked(nodes, keys, sets, least_percent)
+    roots = _linked(keys, sets, least_percent)
     placed = nodes.select("digest", "node", F.col("first.doc_id").alias("first_id"))
     if roots is None:
         groups = placed.select("digest", F.col("first_id").alias("component_id"))
