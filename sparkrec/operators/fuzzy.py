@@ -1,42 +1,33 @@
-"""Fuzzy title matching by Ratcliff-Obershelp ratio, as a blocked similarity join.
+"""Fuzzy title matching by Ratcliff-Obershelp ratio, as a join of queries with blocks of titles.
 
 ratio(a, b) = 2M / (len(a) + len(b)), M the characters of the matching
 blocks (longest common substring, earliest in a then in b, recursively on
-both sides).  Candidate pairs come from lossless blocking, and every bound
-below is an upper bound of M, so no pair with ratio >= cutoff is lost:
-
-1. Length: M <= min(la, lb).  Admissible partner lengths of a string of
-   length l lie in [c' l, l / c'] with c' = c / (2 - c).
-2. Prefix filter over character multisets: M is at most the multiset overlap
-   O, so ratio >= c needs O >= t(x) = ceil(c' |x|) for every admissible
-   partner.  Tagging characters with their occurrence number and sorting
-   them rarest first, two such strings share an entry within their first
-   |x| - t(x) + 1 entries, so pairs are an equi-join on prefix entries.
-   When the per-entry counts show this join would not prune (small
-   alphabets, low cutoffs), pairs come from an equi-join on admissible
-   lengths instead.
-3. Longest common subsequence: the matching blocks form a common
-   subsequence, so M <= LCS(a, b).  The LCS length is computed bit-parallel
-   (one 64-bit word per query, vectorised over that query's candidates in
-   NumPy) and rejects most pairs before the exact ratio.
-
-Verification runs in Arrow batches with ``mapInPandas``, one reused matcher
-per query, exactly as ``difflib`` defines the ratio (no junk heuristic).
+both sides).
+
+A task holds one block of titles and reads queries one after the other, so no
+shuffle holds query-title pairs.  The matching blocks form a common
+subsequence, hence M is at most the length of the longest one, which is
+computed for the whole block at once.  The exact ratio, as ``difflib`` defines
+it without junk heuristic, is taken in the order of that bound and ends where
+no title can still enter the query's best list.  Only these lists leave a task.
 """
 
 from __future__ import annotations
 
 import difflib
+import heapq
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import python_parallelism, top_k_per_group
+from .common import broadcast_if_small, python_parallelism, stored, top_k_per_group
 
 CUTOFF = 0.6
 MAX_SUGGESTIONS = 5
+HELD_TITLES = 16_384
 WORD_BITS = 64
 
 
@@ -45,143 +36,105 @@ def ratio(candidate: str, query: str) -> float:
     return difflib.SequenceMatcher(None, candidate, query, autojunk=False).ratio()
 
 
-class CandidateCodes:
-    """Distinct candidate strings of a batch as a padded code-point matrix with compact ids."""
-
-    def __init__(self, candidates: np.ndarray):
-        self.strings, self.inverse = np.unique(candidates.astype(str), return_inverse=True)
-        width = max(1, max((len(c) for c in self.strings), default=1))
-        points = np.asarray(self.strings, dtype=f"<U{width}").view(np.uint32).reshape(len(self.strings), width)
-        self.alphabet = np.unique(points)
-        self.grid = np.searchsorted(self.alphabet, points)
-        self.lengths = np.char.str_len(self.strings).astype(np.int64)
-
-    def lcs(self, query: str, rows: np.ndarray) -> np.ndarray:
-        """LCS length of ``query`` (at most 64 characters) with the candidates ``rows``, bit-parallel."""
-        masks = np.zeros(len(self.alphabet), dtype=np.uint64)
-        for pos, ch in enumerate(query):
-            at = np.searchsorted(self.alphabet, ord(ch))
-            if at < len(self.alphabet) and self.alphabet[at] == ord(ch):
-                masks[at] |= np.uint64(1) << np.uint64(pos)
-        if ord("\0") == self.alphabet[0]:
-            masks[0] = 0
-        grid = self.grid[rows]
-        v = np.full(len(rows), np.uint64(0xFFFFFFFFFFFFFFFF), dtype=np.uint64)
-        with np.errstate(over="ignore"):
-            for step in range(grid.shape[1]):
-                m = masks[grid[:, step]]
-                v = (v + (v & m)) | (v & ~m)
-        lb = len(query)
-        low = np.uint64((1 << lb) - 1) if lb < WORD_BITS else np.uint64(0xFFFFFFFFFFFFFFFF)
-        return lb - np.bitwise_count(v & low).astype(np.int64)
-
-
-def lcs_lengths(query: str, candidates: list[str]) -> np.ndarray:
-    """LCS length of ``query`` with each candidate (bit-parallel, query of at most 64 characters)."""
-    codes = CandidateCodes(np.asarray(candidates, dtype=object))
-    return codes.lcs(query, codes.inverse)
-
-
-def _verify(cutoff: float):
-    """mapInPandas body: exact ratios of candidate pairs at or above ``cutoff``."""
+class TitleBlock:
+    """Titles from the longest to the shortest, stored by character position."""
+
+    def __init__(self, titles: list[str]):
+        self.titles = sorted(titles, key=len, reverse=True)
+        self.lengths = np.array([len(t) for t in self.titles], np.int64)
+        points = np.frombuffer("".join(self.titles).encode("utf-32-le"), np.uint32)
+        alphabet, codes = np.unique(points, return_inverse=True)
+        self.code_of = {chr(point): code for code, point in enumerate(alphabet)}
+        starts = np.cumsum(self.lengths) - self.lengths
+        # Titles longer than a position come first, so each column is a prefix of the block.
+        reach = np.searchsorted(-self.lengths, -np.arange(self.lengths.max(initial=0)))
+        self.columns = [codes[starts[:n] + at] for at, n in enumerate(reach)]
+
+    def common_lengths(self, query: str, low: int, high: int) -> np.ndarray:
+        """Length of the longest common subsequence of ``query`` and each title from ``low`` to before ``high``.
+
+        One bit per query character in 64-bit words; sums carry from word to word.
+        """
+        masks = np.zeros((math.ceil(len(query) / WORD_BITS), len(self.code_of)), np.uint64)
+        for at, char in enumerate(query):
+            if char in self.code_of:
+                masks[at // WORD_BITS, self.code_of[char]] |= np.uint64(1 << at % WORD_BITS)
+        free = np.full((len(masks), high - low), np.iinfo(np.uint64).max, np.uint64)
+        for column in self.columns:
+            codes = column[low:high]
+            if not len(codes):
+                break
+            carry = np.uint64(0)
+            for mask, word in zip(masks, free[:, :len(codes)]):
+                hit = word & mask[codes]
+                partial = word + hit
+                total = partial + carry
+                carry = ((partial < word) | (total < partial)).astype(np.uint64)
+                word[:] = total | (word ^ hit)
+        unused = np.bitwise_count(free).sum(axis=0, dtype=np.int64)
+        return len(masks) * WORD_BITS - unused
+
+    def closest(self, query: str, n: int, cutoff: float) -> list[tuple[float, str]]:
+        """The ``n`` best ``(ratio, title)`` at or above ``cutoff``; of equal ratios the larger titles."""
+        sums = self.lengths + len(query)
+        fitting = np.flatnonzero(2.0 * np.minimum(self.lengths, len(query)) / sums >= cutoff)
+        if not len(fitting):
+            return []
+        low, high = fitting[0], fitting[-1] + 1
+        bounds = 2.0 * self.common_lengths(query, low, high) / sums[low:high]
+        matcher = difflib.SequenceMatcher(None, "", query, autojunk=False)
+        best, bar = [], cutoff
+        for at in np.argsort(-bounds):
+            if bounds[at] < bar:
+                break
+            matcher.set_seq1(self.titles[low + at])
+            found = matcher.ratio()
+            if found >= bar:
+                heapq.heappush(best, (found, self.titles[low + at]))
+                if len(best) > n:
+                    heapq.heappop(best)
+                if len(best) == n:
+                    bar = best[0][0]
+        return best
+
+
+def _closest_in_block(n: int, cutoff: float):
+    """mapInPandas body over one block: its titles come first, then the queries."""
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            codes = CandidateCodes(pdf["candidate_key"].to_numpy())
-            queries = pdf["query_key"].to_numpy()
-            out_q, out_c, out_r = [], [], []
-            starts = np.flatnonzero(np.r_[True, queries[1:] != queries[:-1]])
-            bounds = np.r_[starts, len(queries)]
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                query = queries[lo]
-                rows = codes.inverse[lo:hi]
-                lb = len(query)
-                if lb <= WORD_BITS:
-                    ok = 2.0 * codes.lcs(query, rows) >= cutoff * (codes.lengths[rows] + lb)
-                    rows = rows[ok]
-                matcher = difflib.SequenceMatcher(None, "", query, autojunk=False)
-                for cand in codes.strings[rows]:
-                    matcher.set_seq1(cand)
-                    if matcher.quick_ratio() < cutoff:
-                        continue
-                    r = matcher.ratio()
-                    if r >= cutoff:
-                        out_q.append(query)
-                        out_c.append(str(cand))
-                        out_r.append(r)
-            if out_q:
-                yield pd.DataFrame({
-                    "query_key": pd.Series(out_q, dtype="object"),
-                    "candidate_key": pd.Series(out_c, dtype="object"),
-                    "ratio": pd.Series(out_r, dtype="float64"),
-                })
+        titles, block = [], None
+        for batch in batches:
+            titles.extend(batch["key"][~batch["asks"]])
+            queries = batch["key"][batch["asks"]]
+            if len(queries) and block is None:
+                block = TitleBlock(titles)
+            rows = [(query, title, score) for query in queries for score, title in block.closest(query, n, cutoff)]
+            yield pd.DataFrame(rows, columns=["query_key", "candidate_key", "ratio"])
 
     return run
 
 
-def _tagged_chars(df: DataFrame, text: str) -> DataFrame:
-    """(text, entry) where entry is a character with its occurrence number."""
-    chars = df.select(text, F.posexplode(F.split(F.col(text), "(?!$)")).alias("pos", "ch")).filter(F.col("ch") != "")
-    occ = F.row_number().over(Window.partitionBy(text, "ch").orderBy("pos"))
-    return chars.select(text, F.concat(F.col("ch"), F.lit("\u0000"), occ.cast("string")).alias("entry"))
-
-
-def _prefixes(tagged: DataFrame, freq: DataFrame, text: str, cutoff: float) -> DataFrame:
-    """The first |x| - t(x) + 1 entries of each string in rarest-first order."""
-    c_prime = cutoff / (2.0 - cutoff)
-    length = F.length(F.col(text))
-    keep = length - F.ceil(length * F.lit(c_prime) - F.lit(1e-9)) + 1
-    order = F.row_number().over(Window.partitionBy(text).orderBy("n", "entry"))
-    return tagged.join(freq, "entry").withColumn("_o", order).filter(F.col("_o") <= keep).select(text, "entry")
-
-
-def _length_band_pairs(q: DataFrame, t: DataFrame, cutoff: float) -> DataFrame:
-    """Every (query, candidate) pair of admissible lengths, each emitted once."""
-    c_prime = cutoff / (2.0 - cutoff)
-    lb = F.length("query_key")
-    lo = F.greatest(F.lit(1), F.ceil(lb * F.lit(c_prime) - F.lit(1e-9)))
-    hi = F.floor(lb / F.lit(c_prime) + F.lit(1e-9))
-    wanted = q.select("query_key", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("len"))
-    by_len = t.select("candidate_key", F.length("candidate_key").alias("len"))
-    return wanted.join(by_len, "len").select("query_key", "candidate_key")
-
-
-def candidate_pairs(q: DataFrame, t: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """Lossless candidate pairs: prefix-filter join, or the length band when that prunes better."""
-    tq = _tagged_chars(q, "query_key")
-    tt = _tagged_chars(t.select("candidate_key"), "candidate_key")
-    freq = tq.select("entry").unionByName(tt.select("entry")).groupBy("entry").agg(F.count(F.lit(1)).alias("n"))
-    pq = _prefixes(tq, freq, "query_key", cutoff)
-    pt = _prefixes(tt, freq, "candidate_key", cutoff)
-    # Output of the prefix join from per-entry counts (one row per distinct entry).
-    per_entry = pq.groupBy("entry").agg(F.count(F.lit(1)).alias("a")).join(
-        pt.groupBy("entry").agg(F.count(F.lit(1)).alias("b")), "entry"
-    )
-    est = per_entry.agg(F.sum(F.col("a") * F.col("b")).alias("rows")).first()["rows"] or 0
-    band = _length_band_pairs(q, t, cutoff)
-    n_band = band.count()
-    if est < n_band:
-        pairs = pq.join(pt, "entry").select("query_key", "candidate_key").distinct()
-        la, lb = F.length("candidate_key"), F.length("query_key")
-        return pairs.filter(F.lit(2.0) * F.least(la, lb) >= F.lit(cutoff) * (la + lb))
-    return band
-
-
 def close_matches(queries: DataFrame, titles: DataFrame, n: int = MAX_SUGGESTIONS, cutoff: float = CUTOFF) -> DataFrame:
     """(query_key, rank, candidate_key, content_id, ratio): up to ``n`` candidates per query.
 
-    ``queries`` has ``query_key``; ``titles`` has ``title_key`` and ``content_id``.
-    Best ratio first; equal ratios put the larger candidate key first.
+    ``queries`` has ``query_key``; ``titles`` has ``title_key``, each once, and
+    ``content_id``.  Best ratio first; equal ratios put the larger candidate
+    key first.  Null and empty keys match nothing.
     """
-    q = queries.select("query_key").filter(F.col("query_key") != "").distinct()
-    t = titles.select(F.col("title_key").alias("candidate_key"), "content_id").filter(F.col("candidate_key") != "")
-    pairs = candidate_pairs(q, t, cutoff)
-    spread = pairs.repartition(python_parallelism(pairs), "query_key").sortWithinPartitions("query_key")
-    scored = spread.mapInPandas(_verify(cutoff), "query_key string, candidate_key string, ratio double")
+    asked = stored(queries.select(F.col("query_key").alias("key")).filter("key != ''").distinct(), "title-queries")
+    listed = stored(titles.select(F.col("title_key").alias("key"), "content_id").filter("key != ''"), "listed-titles")
+    n_blocks = max(1, math.ceil(listed.count() / HELD_TITLES))
+    # Each block is held by as many tasks as keep the cluster busy.
+    lanes = math.ceil(python_parallelism(asked) / n_blocks)
+    hashed = F.xxhash64("key")
+    first = F.pmod(hashed, F.lit(n_blocks)) * lanes
+    held = listed.select(F.explode(F.sequence(first, first + (lanes - 1))).alias("task"), F.lit(False).alias("asks"), "key")
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    asking = asked.select("key", blocks.alias("block")).select((F.col("block") * lanes + F.pmod(hashed, F.lit(lanes))).alias("task"), F.lit(True).alias("asks"), "key")
+    met = held.unionByName(asking).repartitionById(n_blocks * lanes, F.col("task").cast("int")).sortWithinPartitions("asks")
+    scored = met.mapInPandas(_closest_in_block(n, cutoff), "query_key string, candidate_key string, ratio double")
     ranked = top_k_per_group(scored, ["query_key"], [F.desc("ratio"), F.desc("candidate_key")], n)
-    return ranked.join(t, "candidate_key").select(
+    return ranked.join(broadcast_if_small(listed.withColumnRenamed("key", "candidate_key")), "candidate_key").select(
         "query_key", F.col("rank").cast("int").alias("rank"), "candidate_key", "content_id", "ratio"
     )
 

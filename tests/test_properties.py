@@ -146,8 +146,8 @@ def test_unseen_candidates_law(spark):
 
 
 @SETTINGS
-@given(st.text(alphabet="abcx ", min_size=1, max_size=20), st.lists(st.text(alphabet="abcx ", max_size=25), min_size=1, max_size=8))
-def test_bit_parallel_lcs(query, cands):
+@given(st.text(alphabet="abcx ", min_size=1, max_size=20), st.lists(st.text(alphabet="abcx ", max_size=25), min_size=1, max_size=8), st.sampled_from([1, 4, 9]))
+def test_common_lengths_of_a_title_block(query, titles, times):
     def lcs(a, b):
         prev = [0] * (len(b) + 1)
         for ch in a:
@@ -157,24 +157,26 @@ def test_bit_parallel_lcs(query, cands):
             prev = cur
         return prev[-1]
 
-    assert list(fuzzy.lcs_lengths(query, cands)) == [lcs(c, query) for c in cands]
+    query, block = query * times, fuzzy.TitleBlock([t * times for t in titles])  # repeated texts span several 64-bit words
+    assert list(block.common_lengths(query, 0, len(titles))) == [lcs(t, query) for t in block.titles]
 
 
-def test_fuzzy_both_blocking_paths(spark):
+def test_close_titles_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "HELD_TITLES", 7)
     rng = random.Random(11)
     titles = {"".join(rng.choice("abcdefghij ") for _ in range(rng.randint(3, 14))): i for i in range(40)}
+    titles |= {"é" * 70 + "ab" * 40: 98, "harbor " * 30: 99}
     queries = ["".join(rng.choice("abcdefghij ") for _ in range(rng.randint(3, 14))) for _ in range(15)] + list(titles)[:3]
+    queries += ["é" * 68 + "ba" * 40, "harbour " * 28]
     want = sorted((a, b, c, d, round(e, 12)) for a, b, c, d, e in fuzzy.brute_force_matches(queries, titles))
-    tdf = spark.createDataFrame(list(titles.items()), "title_key string, content_id long")
-    qdf = spark.createDataFrame([(q,) for q in queries], "query_key string")
-    got = sorted((r.query_key, r.rank, r.candidate_key, r.content_id, round(r.ratio, 12)) for r in fuzzy.close_matches(qdf, tdf).collect())
-    assert got == want
-    # the prefix-filter path on its own is lossless as well
-    q = qdf.select("query_key").distinct()
-    t = tdf.select(F.col("title_key").alias("candidate_key"), "content_id")
-    band = {tuple(r) for r in fuzzy._length_band_pairs(q, t, 0.6).collect()}
-    kept = {(a, c) for a, _, c, _, _ in want}
-    assert kept <= band
+    tdf = spark.createDataFrame([*titles.items(), ("", 1), (None, 2)], "title_key string, content_id long")
+    qdf = spark.createDataFrame([(q,) for q in [*queries, "", None, queries[0]]], "query_key string")
+
+    def found(queries, titles):
+        return sorted((r.query_key, r.rank, r.candidate_key, r.content_id, round(r.ratio, 12)) for r in fuzzy.close_matches(queries, titles).collect())
+
+    assert found(qdf, tdf) == want and {98, 99} <= {row[3] for row in want}
+    assert found(qdf, tdf.limit(0)) == found(qdf.limit(0), tdf) == []
 
 
 def test_content_neighbours_equal_brute_force(spark, odd, monkeypatch):
