@@ -1,11 +1,11 @@
 """Decoding of Python-literal list cells (cast, crew, keywords, genres).
 
 The catalog exports store lists of dicts as Python literals: single or double
-quotes, bare ``None``/``True``, ``\\x``/``\\u`` escapes.  ``from_json`` nulls a
-whole cell on any of those, silently, so cells are parsed exactly with
-``ast.literal_eval`` inside an Arrow-batched pandas UDF.  The UDF only turns
-one text cell into a typed list; everything around it (dedup, joins, token
-rules) stays in native Spark expressions.
+quotes, bare ``None``/``True``, ``\\x``/``\\u`` escapes.  Plain cells, lists of
+flat dicts with single-quoted texts and whole numbers, mean the same to
+``from_json`` and stay in the JVM.  On the others it would null a whole cell,
+silently, so these alone are parsed exactly with ``ast.literal_eval`` inside an
+Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -23,6 +23,12 @@ DECODED = T.StructType([
     T.StructField("ok", T.BooleanType()),
 ])
 
+# Possessive repeats keep the match linear and its stack flat on cells of any length.
+_STRING = r"""'[^'"\\\x00-\x1F]*+'"""
+_PAIR = rf"{_STRING}: (?:{_STRING}|0|[1-9][0-9]{{0,17}}+)"
+_DICT = rf"\{{{_PAIR}(?:, {_PAIR})*+\}}"
+PLAIN_CELL = rf"\A\[(?:{_DICT}(?:, {_DICT})*+)?+\]\z"
+
 
 def _text(value):
     if value is None:
@@ -55,9 +61,16 @@ def _decode_udf(cells: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"entries": [d[0] for d in decoded], "ok": [d[1] for d in decoded]})
 
 
+def is_plain(col: Column) -> Column:
+    """Whether a literal cell can be read as JSON with single quotes."""
+    return F.coalesce(col.rlike(PLAIN_CELL), F.lit(False))
+
+
 def decode_entries(col: Column) -> Column:
     """struct<entries: array<struct<name, job>>, ok: boolean> for a literal cell."""
-    return _decode_udf(col)
+    native = F.struct(F.from_json(col, T.ArrayType(ENTRY)).alias("entries"), F.lit(True).alias("ok"))
+    # Python sees a null in place of every plain cell.
+    return F.when(is_plain(col), native).otherwise(_decode_udf(F.when(~is_plain(col), col)))
 
 
 def names_of(entries: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sparkrec.functions.literals import decode_cell, decode_entries, first_director, names_of
+from sparkrec.functions.literals import decode_cell, decode_entries, first_director, is_plain, names_of
 from sparkrec.functions.numbers import finite_number, integer_part, release_year
 from sparkrec.functions.text import name_token, strip_ws, title_key, word_count
 
@@ -36,6 +36,21 @@ def test_names_and_director(spark):
     assert rows[2]["names"] == [] and rows[2]["director"] == ""
 
 
+def test_native_decoding_equals_python(spark, odd):
+    # made-up cells at the border between plain literals and the rest
+    plain = ["[]", "[{'name': 'A'}]", "[{'id': 7, 'name': 'Zoë: 😀, {x}'}, {'job': 'Director', 'name': ''}]", "[{'name': 12, 'job': 0}]",
+             "[{'name': 'A', 'name': 'B'}]", "[{'Name': 'A', 'names': 'B'}]", "[" + ", ".join(f"{{'id': {i}, 'name': 'N{i}'}}" for i in range(50_000)) + "]"]
+    other = [None, "", "[", "[{}]", "[{'name': 'A'},]", "[{'name': 'A'}, 'b': 2, {'c': 3}]", "[{'name': 007}]", "[{'name': 1.50}]", "[{'name': -1}]", "[{'name': None}]", "[{'name': null}]",
+             "[{'name': {'a': 1}}]", "['x', {'name': 'B'}]", "[{'name': 'a\\tb'}]", "[{'name': 'a\tb'}]", "[{'name': 'a\nb'}]", '[{"name": "O\'Brien"}]', "[{'name': 'A' 'B'}]", "{'name': 'A'}", "[{'name': 'A'}]\n"]
+    made_up = spark.createDataFrame([(c,) for c in plain + other], "cell string")
+    cells = made_up
+    for table, column in [("film_credits", "cast"), ("film_credits", "crew"), ("film_keywords", "keywords"), ("film_meta", "genres")]:
+        cells = cells.unionByName(spark.read.parquet(f"{odd}/{table}.parquet").select(F.col(column).alias("cell")))
+    for row in cells.select("cell", decode_entries(F.col("cell")).alias("d")).collect():
+        assert ([e.asDict() for e in row["d"]["entries"]], row["d"]["ok"]) == decode_cell(row["cell"]), (row["cell"] or "")[:200]
+    assert made_up.filter(is_plain(F.col("cell"))).count() == len(plain)
+
+
 def test_white_space_rules(spark):
     df = spark.createDataFrame([(" \tThe  Matrix  ",), ("Jean-Luc Picard",), ("",)], "t string")
     rows = df.select(title_key(F.col("t")).alias("k"), name_token(F.col("t")).alias("n"), strip_ws(F.col("t")).alias("s"),
