@@ -540,6 +540,29 @@ def _hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid.hybrid_rank(exact, cands, id_map, model, scores, ds.catalog)
 
 
+def tune_hybrid_weights(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """How often each set of hybrid weights finds the film a user likes next; ``settings`` are those of ``fit_factor_model``.
+
+    Only users whose film is among the candidates need predictions: for all
+    others no weights can find it.
+    """
+    ds = Dataset(spark, data_dir)
+    prepared = stored(ds.prepared, "prepared")
+    cases = stored(hybrid.last_two_liked(prepared, ds.links, ds.catalog, ds.min_rating), "next-films")
+    cands = stored(content.neighbours(ds.content_index, cases.select("seed_id").distinct(), hybrid.CANDIDATES), "candidates")
+    reached = stored(cases.join(cands.select("seed_id", F.col("content_id").alias("target_id")), ["seed_id", "target_id"], "left_semi"), "reached")
+    model = factors.fit_factor_model(hybrid.without_targets(prepared, cases, ds.links), **settings)
+    id_map = title_recs.content_to_movie_ids(ds.catalog, ds.links)
+    scored = hybrid.scored_candidates(reached, cands, id_map, model, _sentiment(ds).score(ds.catalog))
+    sets = hybrid.weight_sets()
+    hits = {tuple(row[:3]): row["hits"] for row in hybrid.weight_hits(scored, sets).collect()}  # one row per set
+    n_users, n_reached = cases.count(), reached.count()
+    share = lambda n: n / n_users if n_users else 0.0
+    best = max(sets, key=lambda s: (hits.get(s, 0), s))
+    rows = [(*s, n_users, share(n_reached), share(hits.get(s, 0)), s == best) for s in sets]
+    return spark.createDataFrame(rows, "content_pct int, taste_pct int, sentiment_pct int, n_users bigint, reach double, hit_rate double, is_best boolean")
+
+
 # ---------------------------------------------------------------- streaming
 # With an ``out_dir`` a stream keeps its progress and its table there: the next run reads only
 # what has arrived since, also after a stop. Without one it reads its whole log into a new folder.
