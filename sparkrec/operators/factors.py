@@ -19,6 +19,7 @@ An unseen user or film contributes neither its bias nor the dot product.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -33,7 +34,8 @@ N_FACTORS, ITERATIONS, REG = 150, 30, 0.02
 BIAS_PASSES = 10
 SHRINK_GRID = (0.0, 0.25, 0.5, 0.75, 1.0)
 # ALS blocks of users and of films; the starting factors are drawn per block, so the model depends on it.
-ALS_BLOCKS = 10
+# A large cluster wants about as many as it has cores.
+ALS_BLOCKS = 16
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -48,6 +50,11 @@ class FactorModel:
     users: DataFrame  # user_id, bias, n_ratings, factors (array<double> or null)
     items: DataFrame  # movie_id, bias, n_ratings, factors
 
+    def scaled(self, latent: float) -> FactorModel:
+        """The model with its latent term multiplied by ``latent``."""
+        factors = F.transform("factors", lambda x: x * F.lit(latent))
+        return FactorModel(self.mu, self.users, self.items.withColumn("factors", factors))
+
     def rows(self) -> DataFrame:
         """The model as (entity, id, bias, factors) rows; 'global' carries mu."""
         spark = self.users.sparkSession
@@ -158,6 +165,7 @@ def residuals(train: DataFrame, reg: float = REG, bias_passes: int = BIAS_PASSES
 def fit_factor_model(
     train: DataFrame, n_factors: int = N_FACTORS, iterations: int = ITERATIONS, reg: float = REG,
     seed: int = 42, bias_passes: int = BIAS_PASSES, base: FactorModel | None = None, prepared: Residuals | None = None, shrink: float | None = None,
+    blocks: int = ALS_BLOCKS,
 ) -> FactorModel:
     """Biases and ALS factors of their residuals, both fitted on all training rows.
 
@@ -169,14 +177,18 @@ def fit_factor_model(
     if shrink is None:
         rows = train.select("user_id", "movie_id", "rating")
         held = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id", "rating"), F.lit(10)) == 0
-        trial = fit_factor_model(rows.filter(~held), n_factors, iterations, reg, seed, bias_passes, shrink=1.0)
-        shrink = _choose_shrink(rows.filter(held), trial)
+        trial = lambda: fit_factor_model(rows.filter(~held), n_factors, iterations, reg, seed, bias_passes, shrink=1.0, blocks=blocks)
+        # Neither fit needs the other, and their many short stages leave cores idle.
+        with ThreadPoolExecutor(1) as pool:
+            scale = pool.submit(lambda: _choose_shrink(rows.filter(held), trial()))
+            model = fit_factor_model(train, n_factors, iterations, reg, seed, bias_passes, base, prepared, shrink=1.0, blocks=blocks)
+            return model.scaled(scale.result())
     prep = prepared or residuals(train, reg, bias_passes, base)
     base = prep.base
     als = ALS(
         rank=n_factors, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="_res",
         nonnegative=False, implicitPrefs=False, coldStartStrategy="nan", seed=seed,
-        numUserBlocks=ALS_BLOCKS, numItemBlocks=ALS_BLOCKS,
+        numUserBlocks=blocks, numItemBlocks=blocks,
         intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK",
     )
     fitted = als.fit(prep.rows)
