@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import passing_folder
 
 # Above this estimated size a side is never hinted for broadcast; the join is
 # left to the planner (shuffle join with AQE skew splitting).
@@ -30,8 +32,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the table instead of computing ``df`` again, a lost
     executor costs no more than its own tasks, and the planner knows the size.
     Unlike a cached frame it is never reused for a later job over changed input.
+    The table is deleted when the application ends.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = f"{passing_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

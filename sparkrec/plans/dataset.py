@@ -18,7 +18,8 @@ from ..session import ship_package
 from ..operators.common import stored
 from ..operators import content, fuzzy, prepare, profiles, title_recs
 from ..sources import ratings as rsrc
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
+from .shared import input_state, shared
 
 
 class Dataset:
@@ -66,12 +67,21 @@ class Dataset:
     def raw_keywords(self) -> DataFrame:
         return self.table("film_keywords", with_order=True)
 
+    @cached_property
+    def catalog_state(self) -> tuple:
+        """Changes whenever one of the catalog exports does."""
+        return self.root, *(input_state(self.spark, table_path(self.root, name)) for name in ("film_meta", "film_credits", "film_keywords"))
+
     @cached_property
     def catalog_build(self) -> cat.CatalogBuild:
-        """The fused catalog, stored: every catalog job reads it several times."""
-        build = cat.build_catalog(self.raw_meta, self.raw_credits, self.raw_keywords)
-        build.fused = stored(build.fused, "catalog")
-        return build
+        """The fused catalog, stored: all catalog jobs over the same exports read it."""
+
+        def build() -> cat.CatalogBuild:
+            made = cat.build_catalog(self.raw_meta, self.raw_credits, self.raw_keywords)
+            made.fused = stored(made.fused, "catalog")
+            return made
+
+        return shared(self.spark, ("catalog", self.catalog_state), build)
 
     @cached_property
     def catalog_full(self) -> DataFrame:
@@ -112,7 +122,8 @@ class Dataset:
     # content index and title resolution
     @cached_property
     def content_index(self) -> content.ContentIndex:
-        return content.fit_content_index(self.documents, self.stop_words)
+        words = None if self.stop_words is None else tuple(self.stop_words)
+        return shared(self.spark, ("content index", self.catalog_state, words), lambda: content.fit_content_index(self.documents, self.stop_words))
 
     @cached_property
     def resolved_requests(self) -> DataFrame:

@@ -57,6 +57,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/sparkrec/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def passing_folder(spark: SparkSession) -> str:
+    """The application's own folder under the checkpoint root for tables that no later application reads.
+
+    It is made on first use and deleted when the driver's JVM ends, so results
+    that still read such tables stay valid until then.
+    """
+    sc = spark.sparkContext
+    if not hasattr(sc, "_sparkrec_passing"):
+        path = scratch_path(spark, "passing")
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+        sc._sparkrec_passing = path
+    return sc._sparkrec_passing
+
+
 _SHIPPED_FLAG = "spark.sparkrec.packageShipped"
 
 
