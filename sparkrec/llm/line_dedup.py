@@ -92,6 +92,7 @@ def remove_shared_passages(docs: DataFrame, counted: str | None = "removed_lines
     keyed = docs.select(doc_id, text_hash, text_of(docs).alias("text"))
     lines = F.split("text", "\n").alias("lines")
     windows = keyed.select(*key, _filled(lines).alias("filled")).select(*key, F.explode(_windows(F.col("filled"))).alias("w")).select(*key, "w.first", "w.last", "w.number", "w.rolling")
+    windows = stored(windows, "line-windows")  # read twice, and much smaller than the texts
     shared = windows.groupBy("rolling").agg(F.min("id").alias("owner"), F.max("id").alias("other")).filter("owner < other").drop("other")
     found = windows.join(broadcast_if_small(stored(shared, "shared-windows")), "rolling")
     marks = found.groupBy(*key).agg(F.collect_set(F.struct("first", "last", "number", "rolling", "owner")).alias("marks"))
