@@ -179,6 +179,23 @@ def test_close_titles_over_several_blocks(spark, monkeypatch):
     assert found(qdf, tdf.limit(0)) == found(qdf.limit(0), tdf) == []
 
 
+def test_unseen_candidates_shuffle_no_film_lists(spark):
+    seen = spark.createDataFrame([(1, 10), (2, 11), (2, 12)], "user_id long, movie_id long")
+    films = spark.createDataFrame([(i,) for i in range(10, 40)], "movie_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = neighbours.unseen_candidates(seen, films, seen, block_rows=5)
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        shuffles = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The root comes first: films join after the last shuffle, so their lists stay where they are.
+    assert "BroadcastHashJoin [fb" in plan
+    assert shuffles.index("BroadcastHashJoin [fb") < shuffles.index("Exchange hashpartitioning")
+    assert rows.count() == 2 * 30 - 3
+
+
 def test_content_neighbours_equal_brute_force(spark, odd, monkeypatch):
     from sparkrec.operators import content
     from sparkrec.plans.dataset import Dataset
