@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparkrec.operators import evaluate, factors, split
+from sparkrec.operators import evaluate, factors, least_squares, split
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -52,3 +52,25 @@ def test_training_job_resumes(spark, sf0001, tmp_path):
     users, movies = job.dictionaries()
     ids = sorted(r.id for r in users.collect())
     assert [r.idx for r in users.orderBy("id").collect()] == list(range(len(ids)))
+
+
+def test_vectors_minimise_the_regularised_error():
+    """Members with fewer and with more ratings than factors, against the plain normal equations."""
+    rng = np.random.default_rng(3)
+    vectors, sizes, reg = rng.normal(size=(40, 6)).astype(np.float32), np.array([1, 4, 9, 4, 30]), 0.1
+    places, ratings = rng.integers(0, 40, sizes.sum()), rng.normal(size=sizes.sum()).astype(np.float32)
+    got = least_squares.solved(vectors, places, ratings, sizes, reg)
+    for member, rows in enumerate(np.split(np.arange(sizes.sum()), np.cumsum(sizes)[:-1])):
+        known = vectors[places[rows]].astype(float)
+        want = np.linalg.solve(known.T @ known + reg * len(rows) * np.eye(6), known.T @ ratings[rows])
+        np.testing.assert_allclose(got[member], want, atol=1e-4)
+
+
+def test_one_fit_gives_the_model_of_every_stage(spark):
+    train = _planted(spark, n_users=60, n_items=40)
+    prep = factors.residuals(train, reg=0.05, bias_passes=2)
+    stages = factors.fit_stages(prep, 4, [2, 5], 0.05, blocks=3)
+    alone = factors.fit_stages(prep, 4, [2], 0.05, blocks=3)[2]
+    vectors = lambda model: np.array([r.factors for r in model.users.orderBy("user_id").collect()])
+    np.testing.assert_allclose(vectors(stages[2]), vectors(alone), atol=1e-5)
+    assert vectors(stages[5]).shape == (60, 4) and np.abs(vectors(stages[5]) - vectors(alone)).max() > 1e-3
