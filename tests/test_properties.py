@@ -197,10 +197,10 @@ def test_unseen_candidates_shuffle_no_film_lists(spark):
 
 
 def test_content_neighbours_equal_brute_force(spark, odd, monkeypatch):
-    from sparkrec.operators import content
+    from sparkrec.operators import content, term_search
     from sparkrec.plans.dataset import Dataset
 
-    monkeypatch.setattr(content, "BLOCK_DOCS", 64)
+    monkeypatch.setattr(term_search, "HELD_FILMS", 64)
     ds = Dataset(spark, odd)
     index = content.fit_content_index(ds.documents)
     seeds = {r.seed_id for r in ds.seeds.collect()}
@@ -214,3 +214,30 @@ def test_content_neighbours_equal_brute_force(spark, odd, monkeypatch):
     got = sorted((r.seed_id, r.rank, r.content_id, r.score) for r in content.neighbours(index, ds.seeds, 10).collect())
     assert [r[:3] for r in got] == [r[:3] for r in sorted(want)] and len(got) > 0
     assert [r[3] for r in got] == pytest.approx([r[3] for r in sorted(want)], abs=1e-8)
+
+
+def test_approximate_neighbours_join_no_film_pairs(spark):
+    """Lists equal those of all films that share a heavy term, and no plan step pairs films by a join."""
+    import random
+
+    from sparkrec.operators import content
+
+    draw = random.Random(3)
+    films = [(i, " ".join(draw.choices([f"word{n}" for n in range(40)], k=12) + ["always", f"pair{i // 2}"])) for i in range(150)]
+    index = content.fit_content_index(spark.createDataFrame(films, "content_id long, document string"))
+    seeds = spark.createDataFrame([(i,) for i in range(0, 150, 7)], "seed_id long")
+    weights = {i: {} for i, _ in films}
+    for r in index.weights.collect():
+        weights[r.content_id][r.term] = r.weight
+    for least in (0.1, 0.6):
+        want = []
+        for (seed,) in seeds.collect():
+            rest, heavy = 0.0, set()
+            for term, weight in sorted(sorted(weights[seed].items(), reverse=True), key=lambda x: x[1]):
+                rest += weight**2
+                heavy |= {term} if rest >= least**2 else set()
+            scores = [(-round(sum(w * weights[f].get(t, 0.0) for t, w in weights[seed].items()), 9), f) for f in weights if f != seed and heavy & set(weights[f])]
+            want += [(seed, rank, f) for rank, (_, f) in enumerate(sorted(scores)[:10], 1)]
+        found = content.approximate_neighbours(index, seeds, 10, least)
+        assert sorted((r.seed_id, r.rank, r.content_id) for r in found.collect()) == sorted(want)
+        assert "Join Inner" not in found._jdf.queryExecution().optimizedPlan().toString()
