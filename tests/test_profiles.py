@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrec.operators import catalog as cat
 from sparkrec.operators import profiles, title_recs
@@ -71,3 +72,17 @@ def test_title_belongs_to_the_film_that_comes_first(spark):
     asked = spark.createDataFrame([(1, 7, T0, "red sea"), (2, 7, T0, "blue")], "request_id long, user_id long, requested_at timestamp_ntz, title_key string")
     got = title_recs.resolve_requests(asked, titles).select("request_id", "content_id", "matched")
     assert sorted(map(tuple, got.collect())) == [(1, 6, True), (2, None, False)]
+
+
+def test_history_parts_follow_the_number_of_rows(spark, odd, monkeypatch):
+    """However few bytes the stored histories take, no part has many more rows than a task should group."""
+    from sparkrec.operators import profiles
+    from sparkrec.plans.dataset import Dataset
+
+    monkeypatch.setattr(profiles, "TASK_ROWS", 100, raising=False)
+    rows = Dataset(spark, odd).history_rows
+    parts = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.collect_set("user_id").alias("users")).collect()
+    n = sum(p.n for p in parts)
+    assert rows.rdd.getNumPartitions() >= n / 100 > 8
+    assert sum(len(p.users) for p in parts) == rows.select("user_id").distinct().count()
+    assert profiles.genre_affinity(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
