@@ -95,11 +95,12 @@ def fit_positive_unlabelled(positive: np.ndarray, features: np.ndarray, counts:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on at most ``MAX_EXAMPLES`` confirmed toxic and as many unlabelled documents outside the held-out fifth.
 
-    The class prior is the toxic share of the labelled rows.  A document with
-    conflicting labels counts as toxic.
+    The class prior is the toxic share of the labelled rows of ``docs``; labels
+    of other documents, such as ones that an earlier filter dropped, say nothing
+    about it.  A document with conflicting labels counts as toxic.
     """
     rated = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-    rated = rated.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    rated = rated.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
     toxic = sample_rows(rated.filter("toxic = 1").select("doc_id"), MAX_EXAMPLES)
     anything = sample_rows(docs.select("doc_id").filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct(), MAX_EXAMPLES)
     chosen = toxic.withColumn("target", F.lit(1)).unionByName(anything.withColumn("target", F.lit(0)))

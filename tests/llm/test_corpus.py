@@ -320,3 +320,15 @@ def test_grades_are_learned_from_ordinary_words():
 def test_pipeline_on_odd_tables(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert 0 < packed.select("doc_id").distinct().count() < spark.read.parquet(f"{odd}/documents.parquet").count()
+
+
+def test_toxicity_ignores_labels_of_absent_documents(spark):
+    """After a filter, the toxic share comes from the documents that are left."""
+    rng = random.Random(5)
+    # Made-up insults mark the toxic texts.
+    text = lambda toxic: " ".join(rng.choices(["calm", "river", "stone", "cloud", "light", "grass"], k=12) + ["vexling"] * (2 * toxic))
+    docs = spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    dropped = spark.createDataFrame([(i, 0) for i in range(400, 6000)], "doc_id long, toxic int")
+    alone, among = (toxicity.train_toxicity(docs, known) for known in (labels, labels.unionByName(dropped)))
+    assert among.bias == pytest.approx(alone.bias) and np.allclose(among.weights, alone.weights)
