@@ -86,3 +86,14 @@ def test_history_parts_follow_the_number_of_rows(spark, odd, monkeypatch):
     assert rows.rdd.getNumPartitions() >= n / 100 > 8
     assert sum(len(p.users) for p in parts) == rows.select("user_id").distinct().count()
     assert profiles.genre_affinity(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_taste_summary_groups_the_histories_once(spark):
+    """Joining separate groupings of the same rows held several tables of all users in one task."""
+    rows = spark.createDataFrame(
+        [(1, 6.0, 1994, ["Drama", "War"]), (1, 8.0, 0, ["drama", None]), (2, 5.0, 1990, None), (3, None, None, [])],
+        "user_id long, vote_average double, year int, genres array<string>")
+    summary = profiles.taste_summary(rows, "user_id")
+    assert _rows(summary.fillna(0.0)) == [(1, 2, 7.0, 1994, 2), (2, 1, 5.0, 1990, 0), (3, 1, 0.0, 0, 0)]
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
