@@ -74,3 +74,12 @@ def test_one_fit_gives_the_model_of_every_stage(spark):
     vectors = lambda model: np.array([r.factors for r in model.users.orderBy("user_id").collect()])
     np.testing.assert_allclose(vectors(stages[2]), vectors(alone), atol=1e-5)
     assert vectors(stages[5]).shape == (60, 4) and np.abs(vectors(stages[5]) - vectors(alone)).max() > 1e-3
+
+
+def test_vectors_travel_in_short_rows(spark):
+    """The JVM handles one row with all vectors of a block far more slowly than many short ones."""
+    rows = spark.range(1000).select(F.col("id").alias("u"), (F.col("id") % 7).alias("i"), F.lit(0.5).alias("_res"))
+    plan = least_squares._plan(rows, "u", "i", "_res", 2)
+    sent = least_squares._started(plan, 3, seed=1).collect()
+    assert max(len(r.vectors) for r in sent) <= 400 * 3 * 4 and {r.block for r in sent} == {0, 1}
+    assert sorted(np.concatenate([np.frombuffer(r.ids, np.int64) for r in sent])) == list(range(1000))
