@@ -76,6 +76,14 @@ def test_one_fit_gives_the_model_of_every_stage(spark):
     assert vectors(stages[5]).shape == (60, 4) and np.abs(vectors(stages[5]) - vectors(alone)).max() > 1e-3
 
 
+def test_model_does_not_depend_on_the_blocks(spark, monkeypatch):
+    """Their number follows the cores, and a larger cluster must not give another model."""
+    monkeypatch.setattr(least_squares, "LEAST_RATINGS", 10)
+    prep = factors.residuals(_planted(spark, n_users=60, n_items=40), reg=0.05, bias_passes=2)
+    one, three = ([r.factors for r in factors.fit_stages(prep, 4, [2], 0.05, blocks=n)[2].users.orderBy("user_id").collect()] for n in (1, 3))
+    np.testing.assert_allclose(one, three, atol=1e-3)
+
+
 def test_vectors_travel_in_short_rows(spark):
     """The JVM handles one row with all vectors of a block far more slowly than many short ones."""
     rows = spark.range(1000).select(F.col("id").alias("u"), (F.col("id") % 7).alias("i"), F.lit(0.5).alias("_res"))
