@@ -75,3 +75,24 @@ def test_links_are_repaired_only_where_they_lead_nowhere(spark):
     assert {r.movie_id: (r.imdb_content_id, r.content_id, r.status) for r in found} == {
         1: (100, 100, "confirmed"), 2: (100, 101, "conflict"), 3: (101, 102, "unchecked"), 4: (103, 103, "repaired"),
         5: (103, 103, "repaired"), 6: (None, None, "unlinked"), 7: (None, None, "unlinked"), 8: (None, 104, "unchecked")}
+
+
+def test_best_columns_equal_brute_force_and_skip_hopeless_ones():
+    rng = np.random.default_rng(5)
+    asked = rng.normal(size=300), rng.normal(scale=0.1, size=(300, 8))
+    held = np.round(rng.normal(size=5000), 1), np.where(rng.random((5000, 1)) < 0.5, 0, rng.normal(scale=0.5, size=(5000, 8)))
+    barred = rng.integers(0, 300, 900), rng.integers(0, 5000, 900)
+    for highest in (np.inf, 2.0):
+        scored = []
+
+        def score(bias, factors, other_bias, other_factors):
+            scored.append(len(bias) * len(other_bias))
+            return np.minimum(bias[:, None] + other_bias + factors @ other_factors.T, highest)
+
+        rows, columns, scores = neighbours.best_columns(asked, held, 10, score, lambda bias, most: np.minimum(bias + most, highest), barred)
+        assert sum(scored) < 300 * 5000 / 2
+        every = score(*asked, *held)
+        every[barred] = -np.inf
+        want = np.argsort(-np.round(every, 9), axis=1, kind="stable")[:, :10]
+        order = np.lexsort((columns, -np.round(scores, 9), rows))
+        assert (columns[order].reshape(300, 10) == want).all()
